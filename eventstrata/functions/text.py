@@ -7,9 +7,11 @@ callers apply it to distinct values only, after an aggregation has shrunk the da
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,3 +25,7 @@ def normal_type_text(value: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def normal_event_type(values: pd.Series) -> pd.Series:
     return values.map(normal_type_text, na_action="ignore")
+
+
+# Executors run this module's functions without the package installed: ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
