@@ -18,9 +18,24 @@ from eventstrata.functions.text import normal_event_type
 CONTENT_COLUMNS = ["event_id", "event_type", "event_ts", "payload"]
 
 
+def _micros_of_day(ts: Column) -> Column:
+    second = F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)
+    return (
+        F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + second.cast("bigint")
+    )
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in microseconds for zone-less timestamps, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """``end - start`` in microseconds for zone-less timestamps, independent of the session zone.
+
+    Built from calendar days and time of day, both of which Spark reads from a TIMESTAMP_NTZ
+    value without any zone; built-in timestamp differences go through the session zone and
+    gain or lose an hour across daylight saving changes.
+    """
+    days = F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * F.lit(86_400_000_000) + _micros_of_day(end) - _micros_of_day(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
