@@ -252,46 +252,34 @@ def event_volume_anomalies(bronze: DataFrame, threshold: float = 3.5, min_days:
     """Flag days whose distinct-event volume of a type lies far from that type's usual level.
 
     The usual level is the median daily volume of the type over the days on which it occurs,
-    and the spread is the median absolute deviation (scaled by 1.4826 to match a standard
-    deviation under normal noise). A day is flagged when its robust z-score exceeds
-    ``threshold`` in either direction; types seen on fewer than ``min_days`` days are not
-    judged. Medians come from mergeable quantile sketches, so no group is gathered whole.
+    and the spread is the median absolute deviation, scaled by 1.4826 to match a standard
+    deviation under normal noise. A day is flagged when its robust z-score exceeds
+    ``threshold`` in either direction, or, for a type whose spread is zero, when it differs
+    from the median at all. Types seen on fewer than ``min_days`` days are not judged.
+    Medians come from mergeable quantile sketches, so no group is gathered whole.
     """
     daily = daily_type_volumes(bronze)
-    level = daily.groupBy("event_type").agg(
+    level = daily.groupBy(F.col("event_type").alias("level_type")).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.percentile_approx("n_events", 0.5, 10_000).cast("double").alias("median_events"),
     )
-    with_level = daily.join(level, daily["event_type"].eqNullSafe(level["event_type"])).select(
-        daily["event_date"], daily["event_type"], "n_events", "n_days", "median_events"
-    )
-    spread = with_level.groupBy("event_type").agg(
+    with_level = daily.join(level, daily["event_type"].eqNullSafe(level["level_type"])).drop("level_type")
+    spread = with_level.groupBy(F.col("event_type").alias("spread_type")).agg(
         F.percentile_approx(F.abs(F.col("n_events") - F.col("median_events")), 0.5, 10_000)
         .cast("double")
         .alias("mad")
     )
-    scored = with_level.join(spread, with_level["event_type"].eqNullSafe(spread["event_type"])).select(
-        with_level["event_date"],
-        with_level["event_type"],
-        "n_events",
-        "n_days",
-        "median_events",
-        (F.col("mad") * F.lit(1.4826)).alias("scale"),
-    )
-    z = F.when(
-        F.col("scale") > 0, (F.col("n_events") - F.col("median_events")) / F.col("scale")
+    scored = with_level.join(spread, with_level["event_type"].eqNullSafe(spread["spread_type"])).drop(
+        "spread_type"
     )
+    scale = F.col("mad") * F.lit(1.4826)
+    z = F.when(scale > 0, (F.col("n_events") - F.col("median_events")) / scale)
+    far = F.when(scale > 0, F.abs(z) > threshold).otherwise(F.col("n_events") != F.col("median_events"))
     return scored.select(
         "event_date",
         "event_type",
-        F.col("n_events").cast("bigint"),
-        F.col("median_events"),
+        F.col("n_events").cast("bigint").alias("n_events"),
+        "median_events",
         z.alias("robust_z"),
-        (
-            (F.col("n_days") >= min_days)
-            & (
-                (F.abs(z) > threshold)
-                | (F.col("scale").isin(0) & (F.col("n_events") != F.col("median_events")))
-            )
-        ).alias("is_anomaly"),
+        ((F.col("n_days") >= min_days) & far).alias("is_anomaly"),
     )
