@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventstrata.operators.audits import micros_between
 from eventstrata.operators.sequence import running_max
 from eventstrata.sinks.tables import VersionedTable
 
@@ -44,10 +45,32 @@ def hourly_counts_replay(bronze: DataFrame, delay_hours: int = 6) -> DataFrame:
     )
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(ts: Column) -> Column:
+    """The TIMESTAMP whose UTC reading is the zone-less wall clock ``ts``.
+
+    Watermarks need a zone-aware TIMESTAMP. Mapping the wall clock to the instant with the
+    same UTC reading keeps hours aligned to the wall clock in every session zone.
+    """
+    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """Inverse of :func:`as_instant`."""
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def hourly_counts_stream(bronze_stream: DataFrame) -> DataFrame:
     """Streaming aggregation: running counts per (hour window, exact event_type)."""
-    rows = bronze_stream.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", WATERMARK_DELAY)
-    return rows.groupBy(F.window("event_ts", WINDOW), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    rows = (
+        bronze_stream.where(F.col("event_ts").isNotNull())
+        .withColumn("event_time", as_instant(F.col("event_ts")))
+        .withWatermark("event_time", WATERMARK_DELAY)
+    )
+    return rows.groupBy(F.window("event_time", WINDOW), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
 def start_hourly_counts(bronze_stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
@@ -55,13 +78,16 @@ def start_hourly_counts(bronze_stream: DataFrame, table: VersionedTable, checkpo
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
-            F.col("window.start").alias("window_start"), "event_type", F.col("event_count").cast("bigint")
+            as_wall_clock(F.col("window.start")).alias("window_start"),
+            "event_type",
+            F.col("event_count").cast("bigint").alias("event_count"),
         )
         if table.exists():
-            kept = table.read().join(
-                changed.select("window_start", "event_type"),
-                (table.read()["window_start"] == changed["window_start"])
-                & table.read()["event_type"].eqNullSafe(changed["event_type"]),
+            current = table.read()
+            keys = changed.select(F.col("window_start").alias("k_start"), F.col("event_type").alias("k_type"))
+            kept = current.join(
+                keys,
+                (current["window_start"] == keys["k_start"]) & current["event_type"].eqNullSafe(keys["k_type"]),
                 "left_anti",
             )
             table.replace(kept.unionByName(changed), partitions=1)
