@@ -6,17 +6,18 @@ atomic create-if-absent. Readers resolve the highest entry, so they see the old
 version, never a mix, and a failed write leaves the previous version readable.
 
 The bronze table is append-only. Each append writes a chunk in a staging folder, including a
-ledger of the delivered files whose rows it holds, then renames the folder into ``chunks/``.
-The rename is the commit: an interrupted append leaves only an uncommitted staging folder,
-never partial rows, and the ledgers tell a restarted job which files are already loaded.
+parquet ledger of the delivered files whose rows it holds, then renames the folder into
+``chunks/``. The rename is the commit: an interrupted append leaves only an uncommitted
+staging folder, never partial rows, and the ledgers tell a restarted job, through an anti
+join, which files are already loaded.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from eventstrata.sinks.filesystem import HadoopFiles
@@ -63,10 +64,10 @@ class VersionedTable:
         return version
 
 
-def chunk_id_for(file_ids: list[int]) -> str:
-    """A deterministic chunk name for a set of delivered files."""
-    text = ",".join(str(i) for i in sorted(file_ids))
-    return hashlib.sha256(text.encode("ascii")).hexdigest()[:24]
+# Folder inside each bronze chunk listing the delivered files whose rows the chunk holds. Its
+# leading underscore hides it from the parquet reader of the chunk's rows.
+LEDGER = "_files"
+LEDGER_SCHEMA = "file_id BIGINT"
 
 
 class BronzeTable:
@@ -84,31 +85,37 @@ class BronzeTable:
     def chunk_paths(self) -> list[str]:
         return [f"{self._chunks()}/{n}" for n in self.files.list_names(self._chunks()) if not n.startswith((".", "_"))]
 
-    def loaded_files(self) -> set[int]:
-        """Delivered file ids whose rows are committed in some chunk."""
-        loaded: set[int] = set()
-        for chunk in self.chunk_paths():
-            text = self.files.read_text(f"{chunk}/_files").strip()
-            loaded.update(int(x) for x in text.split(",") if x)
-        return loaded
+    def loaded_files(self) -> DataFrame:
+        """Delivered file ids (one column, file_id) whose rows are committed in some chunk.
 
-    def append(self, rows: DataFrame, file_ids: list[int], before_commit=None) -> bool:
-        """Append the rows of ``file_ids`` as one chunk; False when that chunk is already in.
+        Every chunk carries a parquet ledger of its files, so the answer is a distributed
+        dataset however many files have been loaded; nothing is gathered on the driver.
+        """
+        ledgers = [f"{chunk}/{LEDGER}" for chunk in self.chunk_paths()]
+        if not ledgers:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers)
+
+    def append(self, rows: DataFrame, file_ids: DataFrame, before_commit=None) -> bool:
+        """Append the rows of the files listed in ``file_ids`` as one chunk.
 
+        The ledger of files is written first and the rows are selected by a semi join against
+        the stored ledger, so a chunk holds exactly the rows of the files its ledger names.
         ``before_commit`` is called after the staging folder is complete and before it is
-        renamed into the table; a stop at that point leaves the table unchanged.
+        renamed into the table; a stop at that point leaves the table unchanged. Returns False
+        when there is nothing to append.
         """
-        chunk = chunk_id_for(file_ids)
-        target = f"{self._chunks()}/{chunk}"
-        if self.files.exists(target):
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        file_ids.select(F.col("file_id").cast("bigint")).distinct().write.parquet(f"{staging}/{LEDGER}")
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{staging}/{LEDGER}")
+        if ledger.isEmpty():
             return False
-        staging = f"{self.path}/_staging/{chunk}-{uuid.uuid4().hex[:8]}"
-        rows.select(*BRONZE_COLUMNS).write.parquet(staging)
-        self.files.create_exclusive(f"{staging}/_files", ",".join(str(i) for i in sorted(file_ids)))
+        chunk_rows = rows.join(ledger, ["file_id"], "left_semi").select(*BRONZE_COLUMNS)
+        chunk_rows.write.mode("append").parquet(staging)
         if before_commit is not None:
             before_commit()
         self.files.mkdirs(self._chunks())
-        return self.files.rename(staging, target)
+        return self.files.rename(staging, f"{self._chunks()}/{uuid.uuid4().hex}")
 
     def appended(self) -> DataFrame:
         """Only the rows committed by appends, without the base dataset."""
