@@ -10,6 +10,7 @@ from eventstrata.sinks.tables import BronzeTable, VersionedTable
 from eventstrata.operators.deliveries import with_raw_keys
 
 FILES_SCHEMA = "file_id BIGINT, file_name STRING, target STRING, run_id STRING, arrived_at TIMESTAMP_NTZ, body BINARY"
+# Made-up delivered files for these tests: one good body and one with a bad timestamp.
 GOOD = b"event_id,event_type,event_ts,payload\n1,click,2026-01-02 03:04:05,{}\n2,view,2026-1-2 3:4:5,\n"
 BAD = b"event_id,event_type,event_ts,payload\n3,click,2026-01-02T03:04:05,{}\n"
 
