@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventstrata.operators import models as m
 from eventstrata.operators.quality import default_data_tests, run_configured_tests
 from eventstrata.plans.ingest import ingest_files
-from eventstrata.plans.medallion import run_models, test_models
+from eventstrata.plans.medallion import run_models, store_models, test_models
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from eventstrata.session import new_run_dir
 from eventstrata.sinks.tables import VersionedTable
@@ -36,8 +36,10 @@ def daily_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    silver = m.silver_events(src.bronze_events(spark, tables_dir))
-    return default_data_tests(silver, m.event_type_metrics(silver))
+    """The default test suite over silver and gold, built from bronze and stored first."""
+    run = new_run_dir(spark, "data-tests")
+    silver, gold = store_models(spark, src.bronze_events(spark, tables_dir), f"{run}/warehouse")
+    return default_data_tests(silver, gold)
 
 
 def run_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,10 +99,11 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every configured data test on bronze, silver and gold; one verdict per test."""
+    """Run every configured data test on bronze and the stored silver and gold; one verdict per test."""
+    run = new_run_dir(spark, "tests-task")
     bronze = src.bronze_events(spark, tables_dir)
-    silver = m.silver_events(bronze)
-    models = {BRONZE_TABLE: bronze, SILVER_TABLE: silver, GOLD_TABLE: m.event_type_metrics(silver)}
+    silver, gold = store_models(spark, bronze, f"{run}/warehouse")
+    models = {BRONZE_TABLE: bronze, SILVER_TABLE: silver, GOLD_TABLE: gold}
     specs = [r.asDict() for r in src.test_specs(spark, tables_dir).collect()]
     return run_configured_tests(specs, models)
 

@@ -7,7 +7,7 @@ type) never concentrates its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.functions.fingerprints import multiset_fingerprint_aggs
@@ -259,18 +259,20 @@ def event_volume_anomalies(bronze: DataFrame, threshold: float = 3.5, min_days:
     Medians come from mergeable quantile sketches, so no group is gathered whole.
     """
     daily = daily_type_volumes(bronze)
-    level = daily.groupBy(F.col("event_type").alias("level_type")).agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.percentile_approx("n_events", 0.5, 10_000).cast("double").alias("median_events"),
+    # One row per (day, type) remains, so a window per type holds at most one row per calendar
+    # day; both windows share one shuffle by event_type and bronze is read once.
+    by_type = Window.partitionBy("event_type")
+    with_level = daily.withColumns(
+        {
+            "n_days": F.count(F.lit(1)).over(by_type),
+            "median_events": F.percentile_approx("n_events", 0.5, 10_000).over(by_type).cast("double"),
+        }
     )
-    with_level = daily.join(level, daily["event_type"].eqNullSafe(level["level_type"])).drop("level_type")
-    spread = with_level.groupBy(F.col("event_type").alias("spread_type")).agg(
+    scored = with_level.withColumn(
+        "mad",
         F.percentile_approx(F.abs(F.col("n_events") - F.col("median_events")), 0.5, 10_000)
-        .cast("double")
-        .alias("mad")
-    )
-    scored = with_level.join(spread, with_level["event_type"].eqNullSafe(spread["spread_type"])).drop(
-        "spread_type"
+        .over(by_type)
+        .cast("double"),
     )
     scale = F.col("mad") * F.lit(1.4826)
     z = F.when(scale > 0, (F.col("n_events") - F.col("median_events")) / scale)

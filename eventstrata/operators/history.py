@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.operators.models import version_struct
 from eventstrata.operators.quality import DEFAULT_TESTS
-from eventstrata.operators.sequence import number_rows
+from eventstrata.operators.sequence import number_rows, running_sums
 
 BATCH = ["ingested_at", "raw_object_key"]
 
@@ -105,10 +105,9 @@ def test_history(bronze: DataFrame) -> DataFrame:
         F.sum("d_null_ts").alias("d_null_ts"),
     )
     steps = batches.join(deltas, BATCH, "left").na.fill(0, ["d_null_id", "d_null_type", "d_null_ts"])
-    from eventstrata.operators.sequence import running_sum
-
-    for d, out in (("d_null_id", "null_id"), ("d_null_type", "null_type"), ("d_null_ts", "null_ts")):
-        steps = running_sum(steps, ["batch_seq"], d, out)
+    steps = running_sums(
+        steps, ["batch_seq"], {"d_null_id": "null_id", "d_null_type": "null_type", "d_null_ts": "null_ts"}
+    )
     results = {
         "not_null_silver_event_id": F.col("null_id"),
         "not_null_silver_event_type": F.col("null_type"),

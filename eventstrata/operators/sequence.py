@@ -18,27 +18,43 @@ def _with_partition(df: DataFrame, order: list[str]) -> DataFrame:
     return df.orderBy(*order).withColumn(_PART, F.spark_partition_id())
 
 
-def running_sum(df: DataFrame, order: list[str], value: str, out: str, exclusive: bool = False) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows up to this one in ``order``.
+def running_sums(df: DataFrame, order: list[str], columns: dict[str, str], exclusive: bool = False) -> DataFrame:
+    """Add, for every ``value: out`` pair of ``columns``, ``out``: the sum of ``value`` over all
+    rows up to this one in ``order``.
 
     ``order`` must be a total order (no ties). With ``exclusive`` the row's own value is left
-    out.
+    out. All sums share one sort and one offsets table, so the input is ordered once however
+    many running sums are asked for.
     """
     parted = _with_partition(df, order)
     local_window = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumn("_local", F.sum(value).over(local_window))
-    totals = parted.groupBy(_PART).agg(F.sum(value).alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select(_PART, "_offset")
+    offset_window = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    names = list(columns.items())
+    local = parted.withColumns({f"_local{i}": F.sum(v).over(local_window) for i, (v, _) in enumerate(names)})
+    totals = parted.groupBy(_PART).agg(*[F.sum(v).alias(f"_total{i}") for i, (v, _) in enumerate(names)])
+    offsets = totals.select(
+        _PART,
+        *[
+            F.coalesce(F.sum(f"_total{i}").over(offset_window), F.lit(0)).alias(f"_offset{i}")
+            for i in range(len(names))
+        ],
+    )
     result = local.join(F.broadcast(offsets), [_PART])
-    total = F.col("_offset") + F.col("_local")
-    if exclusive:
-        total = total - F.col(value)
-    return result.withColumn(out, total).drop(_PART, "_local", "_offset")
+    outs = {}
+    for i, (value, out) in enumerate(names):
+        total = F.col(f"_offset{i}") + F.col(f"_local{i}")
+        outs[out] = total - F.col(value) if exclusive else total
+    helpers = [_PART] + [f"_{kind}{i}" for kind in ("local", "offset") for i in range(len(names))]
+    return result.withColumns(outs).drop(*helpers)
+
+
+def running_sum(df: DataFrame, order: list[str], value: str, out: str, exclusive: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to this one in ``order``.
+
+    ``order`` must be a total order (no ties). With ``exclusive`` the row's own value is left
+    out.
+    """
+    return running_sums(df, order, {value: out}, exclusive)
 
 
 def running_max(df: DataFrame, order: list[str], value: str, out: str, exclusive: bool = False) -> DataFrame:

@@ -11,17 +11,24 @@ from eventstrata.schemas import GOLD_TABLE, SILVER_TABLE
 from eventstrata.sinks.tables import VersionedTable
 
 
-def run_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> DataFrame:
+def store_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> tuple[DataFrame, DataFrame]:
     """Replace silver from the whole of bronze, then gold from the stored silver.
 
-    Returns (model, row_count) of the stored tables. Each replacement is committed at once;
-    if building gold fails, the new silver is in place and the previous gold stays readable.
+    Returns the stored (silver, gold). Each replacement is committed at once; if building gold
+    fails, the new silver is in place and the previous gold stays readable. Reading the models
+    back from storage lets any number of tests share them without rebuilding silver.
     """
     silver = VersionedTable(spark, f"{warehouse}/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{warehouse}/{GOLD_TABLE}")
     silver.replace(silver_events(bronze))
     gold.replace(event_type_metrics(silver.read()), partitions=1)
-    counts = [(SILVER_TABLE, silver.read().count()), (GOLD_TABLE, gold.read().count())]
+    return silver.read(), gold.read()
+
+
+def run_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> DataFrame:
+    """The models task: store silver and gold rebuilt from ``bronze``; (model, row_count) each."""
+    silver, gold = store_models(spark, bronze, warehouse)
+    counts = [(SILVER_TABLE, silver.count()), (GOLD_TABLE, gold.count())]
     return spark.createDataFrame(counts, "model STRING, row_count BIGINT")
 
 

@@ -67,3 +67,30 @@ def test_event_type_variants_match_python(spark, small):
     expected = sorted((t, normal[t], counts[t]) for t in counts if len(groups[normal[t]]) >= 2)
     got = sorted(tuple(r) for r in audits.event_type_variants(spark, small).collect())
     assert got == expected
+
+
+def _lower_median(values):
+    ordered = sorted(values)
+    return float(ordered[math.ceil(0.5 * len(ordered)) - 1])
+
+
+def test_event_volume_anomalies_match_python(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    bronze = spark.read.parquet(os.path.join(folder, "bronze_events.parquet")).where("event_ts IS NOT NULL")
+    daily = {}
+    for r in bronze.select("event_id", "event_type", "event_ts").collect():
+        daily.setdefault((r.event_ts.date(), r.event_type), set()).add(r.event_id)
+    per_type = {}
+    for (day, etype), ids in daily.items():
+        per_type.setdefault(etype, []).append(len({i for i in ids if i is not None}))
+    got = {(r.event_date, r.event_type): r for r in audits.event_volume_anomalies(spark, folder).collect()}
+    assert set(got) == set(daily)
+    for (day, etype), ids in daily.items():
+        counts = per_type[etype]
+        median = _lower_median(counts)
+        mad = _lower_median([abs(c - median) for c in counts]) * 1.4826
+        n = len({i for i in ids if i is not None})
+        far = abs(n - median) / mad > 3.5 if mad > 0 else n != median
+        row = got[(day, etype)]
+        assert (row.n_events, row.median_events) == (n, median)
+        assert row.is_anomaly == (len(counts) >= 7 and far)
