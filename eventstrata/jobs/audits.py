@@ -95,3 +95,8 @@ def runs_to_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_bronze_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.run_bronze_reconcile(src.task_runs(spark, tables_dir), src.bronze_events(spark, tables_dir))
+
+
+def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type: null, empty and 'NULL' payloads and payload sizes over bronze."""
+    return a.payload_size_profile(src.bronze_events(spark, tables_dir))

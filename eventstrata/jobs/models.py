@@ -27,6 +27,11 @@ def gold_event_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.event_type_metrics(m.silver_events(src.bronze_events(spark, tables_dir)))
 
 
+def gold_normalized_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold metrics with spelling variants of an event type added together."""
+    return m.normalized_type_metrics(m.silver_events(src.bronze_events(spark, tables_dir)))
+
+
 def silver_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.silver_as_of(src.bronze_events(spark, tables_dir), AS_OF_CUTOFF)
 

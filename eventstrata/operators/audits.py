@@ -239,6 +239,25 @@ def event_type_variants(bronze: DataFrame) -> DataFrame:
     )
 
 
+def payload_size_profile(bronze: DataFrame) -> DataFrame:
+    """Per exact event_type: rows, null, empty and 'NULL' payloads, and payload sizes in bytes.
+
+    Payloads are opaque text and never parsed; their sizes drive the size of bronze and show
+    producers that send empty bodies. One partial aggregation; a null event_type forms its own
+    group. avg_bytes and max_bytes are over non-null payloads and null when there are none.
+    """
+    size = F.octet_length("payload")
+    return bronze.groupBy("event_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(F.col("payload").isNull()).cast("bigint").alias("null_payloads"),
+        F.count_if(F.col("payload") == "").cast("bigint").alias("empty_payloads"),
+        F.count_if(F.col("payload") == "NULL").cast("bigint").alias("null_text_payloads"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.avg(size).cast("double").alias("avg_bytes"),
+        F.max(size).cast("bigint").alias("max_bytes"),
+    )
+
+
 def daily_type_volumes(bronze: DataFrame) -> DataFrame:
     """Distinct event ids per calendar day of event time and exact event type."""
     return (

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventstrata.functions.text import normal_event_type
 from eventstrata.schemas import BRONZE_COLUMNS
 
 # Ranking of bronze versions of one event_id, most significant first (all descending).
@@ -99,3 +100,21 @@ def refresh_gold(
     )
     untouched = gold.join(affected, gold[key].eqNullSafe(affected[key]), "left_anti")
     return untouched.unionByName(recomputed)
+
+
+def normalized_type_metrics(silver: DataFrame) -> DataFrame:
+    """Gold metrics per normal form of event_type (NFKC, trimmed, case-folded).
+
+    Spelling variants of one type (' Click ', 'CLICK', full-width forms) split gold into
+    several rows; this view adds them back together. Gold per exact type is aggregated first,
+    so only one row per distinct spelling reaches the normalisation, and the result is a sum
+    of counts and a min and max of time bounds per normal form. ``n_spellings`` counts the
+    distinct raw spellings merged; a null event_type forms its own group with 0 spellings.
+    """
+    per_spelling = event_type_metrics(silver).withColumn("normal_type", normal_event_type(F.col("event_type")))
+    return per_spelling.groupBy("normal_type").agg(
+        F.count("event_type").cast("bigint").alias("n_spellings"),
+        F.sum("event_count").cast("bigint").alias("event_count"),
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.max("last_event_ts").alias("last_event_ts"),
+    )

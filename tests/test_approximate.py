@@ -94,3 +94,24 @@ def test_event_volume_anomalies_match_python(spark, data_root):
         row = got[(day, etype)]
         assert (row.n_events, row.median_events) == (n, median)
         assert row.is_anomaly == (len(counts) >= 7 and far)
+
+
+def test_normalized_gold_adds_spellings_together(spark, data_root):
+    from eventstrata.jobs.models import gold_event_type_metrics, gold_normalized_type_metrics
+
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        expected = {}
+        for r in gold_event_type_metrics(spark, tables).collect():
+            key = None if r.event_type is None else unicodedata.normalize("NFKC", r.event_type).strip().casefold()
+            n, count, first, last = expected.get(key, (0, 0, None, None))
+            firsts = [t for t in (first, r.first_event_ts) if t is not None]
+            lasts = [t for t in (last, r.last_event_ts) if t is not None]
+            expected[key] = (
+                n + (r.event_type is not None),
+                count + r.event_count,
+                min(firsts) if firsts else None,
+                max(lasts) if lasts else None,
+            )
+        got = {r.normal_type: tuple(r)[1:] for r in gold_normalized_type_metrics(spark, tables).collect()}
+        assert got == expected
