@@ -3,7 +3,7 @@
 Silver keeps, for every exact event_id, the bronze row that ranks first by ingested_at, then
 event_ts, raw_object_key, dag_run_id, event_type and payload, all descending with nulls after
 all values. That is the maximum of a struct of those columns (Spark orders a null field below
-every value), so the winner is found with ``max`` in a hash-partitioned aggregation: each
+every value), so the winner is found with ``max`` in an aggregation with a partial step: each
 task reduces its rows to one candidate per id before the shuffle. A hot id that holds a large
 share of bronze therefore costs one partial row per task, not one giant group in one task.
 """
