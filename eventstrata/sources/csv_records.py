@@ -1,126 +1,128 @@
-"""Scan delivered CSV bodies into records bound by header name, entirely on the JVM.
+"""Scan delivered CSV bodies into records bound by header name.
 
-The dialect is the one the ingest task reads: comma separator, double-quote quoting with
-doubled quotes inside, no escape character, quoted fields that may hold commas and line
+The dialect is the one the ingest task reads, which is that of Python's ``csv`` module with
+its default settings: comma separator, double-quote quoting with doubled quotes inside, no
+escape character (backslashes are ordinary), quoted fields that may hold commas and line
 breaks (kept byte for byte), spaces kept, records ending at LF or CRLF, empty lines skipped.
-A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary
-character, and text after a closing quote is appended to the field. A quote left open runs
-to the end of the body.
-
-Each body is one row, so a file is scanned by one task without any shuffle. The records of
-a file are built as one array column; exploding it gives one row per record, and counting
-over it (validation) needs no aggregation across rows.
-
-The patterns below use only possessive quantifiers, so matching is linear and never
-recurses per character, whatever the size of a quoted field.
+A quote opens a quoted field only at the start of a field, and text after a closing quote is
+appended to the field.
+
+Each body is one row, so a file is scanned by one task without any shuffle. Bodies reach
+Python in Arrow batches (``mapInArrow``) and are split by the standard library's C tokenizer,
+which is several times faster per core than splitting with regular expressions on the JVM.
+The records of a file come back as one array column, built column by column in Arrow;
+exploding it gives one row per record, and counting over it (validation) stays inside the
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventstrata.schemas import REQUIRED_FIELDS
 
-# A quoted field closed by a quote, then any ordinary characters up to the next delimiter.
-_CLOSED = r'"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+'
-# A quoted field never closed: it runs to the end of the input.
-_UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+\z'
-# An unquoted, non-empty field.
-_PLAIN = r'[^",\r\n][^,\r\n]*+'
-FIELD_PATTERN = f"(?:{_CLOSED}|{_UNCLOSED}|{_PLAIN})?+"
-# One record: fields separated by commas, up to a line break outside quotes.
-RECORD_PATTERN = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
-# Every field after the first, each with the comma that precedes it.
-NEXT_FIELD_PATTERN = f",({FIELD_PATTERN})"
-FIRST_FIELD_PATTERN = f"^{FIELD_PATTERN}"
-# Splits a quoted field into its quoted part and the text after the closing quote.
-QUOTED_PARTS_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?+(.*)\z'
-
-
-def _decode_field(raw: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(raw, QUOTED_PARTS_PATTERN, 1), '""', '"')
-    tail = F.regexp_extract(raw, QUOTED_PARTS_PATTERN, 2)
-    return F.when(raw.startswith('"'), F.concat(inner, tail)).otherwise(raw)
-
-
-def split_fields(record: Column) -> Column:
-    """ARRAY<STRING> of the decoded fields of one record text."""
-    first = F.regexp_extract(record, FIRST_FIELD_PATTERN, 0)
-    rest = F.substring(record, F.length(first) + 1, 1 << 30)
-    others = F.regexp_extract_all(rest, F.lit(NEXT_FIELD_PATTERN), 1)
-    return F.transform(F.concat(F.array(first), others), _decode_field)
-
-
-def split_records(text: Column) -> Column:
-    """ARRAY<STRING> of the non-empty record texts of a decoded body, in file order."""
-    return F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0), lambda r: r != "")
-
-
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
-
-    Optimizer rules may copy a projected column into every expression that reads it; binding
-    an expensive value to a lambda variable keeps it computed exactly once per row.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _last_position(header: Column, name: str) -> Column:
-    """1-based position of the last header field equal to ``name``; 0 when absent."""
-    from_end = F.array_position(F.reverse(header), F.lit(name))
-    return F.when(from_end > 0, F.size(header) - from_end + 1).otherwise(F.lit(0)).cast("int")
-
-
-def _bind_records(lines: Column) -> Column:
-    """Records of a file from its split lines: the first line is the header."""
-    header = F.element_at(lines, 1)
-    positions = F.struct(*[_last_position(header, n).alias(n) for n in REQUIRED_FIELDS])
-
-    def bind_all(pos: Column) -> Column:
-        def bind(fields: Column, index: Column) -> Column:
-            values = [
-                F.when(
-                    (pos[n] > 0) & (pos[n] <= F.size(fields)),
-                    F.try_element_at(fields, pos[n]),
-                ).alias(n)
-                for n in REQUIRED_FIELDS
-            ]
-            return F.struct((index + 1).cast("bigint").alias("record_no"), *values)
-
-        return F.transform(F.filter(lines, lambda _line, i: i > 0), lambda f, i: bind(f, i))
-
-    return F.when(F.size(lines) > 0, let(positions, bind_all)).otherwise(
-        F.array().cast(RECORDS_TYPE)
-    )
-
-
-RECORDS_TYPE = (
-    "array<struct<record_no:bigint,event_id:string,event_type:string,"
-    "event_ts:string,payload:string>>"
+RECORD_TYPE = T.StructType(
+    [T.StructField("record_no", T.LongType())] + [T.StructField(n, T.StringType()) for n in REQUIRED_FIELDS]
 )
-
-
-def records_of(body: Column) -> Column:
-    """ARRAY<STRUCT<record_no, event_id, event_type, event_ts, payload>> of one body.
-
-    One element per data record, numbered from 1 in file order. A field present but empty is
-    ''; a field past the end of its record, or a column missing from the header, is null;
-    surplus fields are ignored. A body that is not valid UTF-8 has no records.
-    """
-    text = body.cast("string")
-    lines = F.transform(split_records(F.when(F.is_valid_utf8(text), text).otherwise(F.lit(""))), split_fields)
-    return let(lines, _bind_records)
+RECORDS_TYPE = T.ArrayType(RECORD_TYPE)
+
+_ARROW_RECORD = pa.struct([pa.field("record_no", pa.int64())] + [pa.field(n, pa.string()) for n in REQUIRED_FIELDS])
+
+# Input bytes after which a batch's output is cut, to bound the memory of one output batch.
+_SLICE_BYTES = 32 << 20
+
+
+def _positions(header: list[str]) -> list[int]:
+    """0-based position of the last header field named like each required field; -1 if absent."""
+    last = {name: i for i, name in enumerate(header)}
+    return [last.get(name, -1) for name in REQUIRED_FIELDS]
+
+
+def _scan_body(body: bytes | None, columns: list[list]) -> bool:
+    """Append the records of one body to ``columns``; False when it is not valid UTF-8."""
+    if body is None:
+        return False
+    try:
+        text = body.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+    record_nos, fields = columns[0], columns[1:]
+    positions = None
+    number = 0
+    for row in csv.reader(io.StringIO(text, newline="")):
+        if not row:
+            continue
+        if positions is None:
+            positions = _positions(row)
+            continue
+        number += 1
+        record_nos.append(number)
+        width = len(row)
+        for values, position in zip(fields, positions):
+            values.append(row[position] if 0 <= position < width else None)
+    return True
+
+
+def _records_batch(bodies: list, start: int, stop: int):
+    """(utf8_ok, records) Arrow arrays for bodies[start:stop]."""
+    columns: list[list] = [[] for _ in range(len(REQUIRED_FIELDS) + 1)]
+    offsets = [0]
+    valid = []
+    for body in bodies[start:stop]:
+        valid.append(_scan_body(body, columns))
+        offsets.append(len(columns[0]))
+    records = pa.StructArray.from_arrays(
+        [pa.array(columns[0], pa.int64())] + [pa.array(v, pa.string()) for v in columns[1:]],
+        fields=list(_ARROW_RECORD),
+    )
+    return pa.array(valid, pa.bool_()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), records)
+
+
+def _scanner(body_col: str, names: list[str]):
+    def scan(batches):
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            bodies = batch.column(body_col).to_pylist()
+            start = 0
+            while start < len(bodies):
+                stop, size = start, 0
+                while stop < len(bodies) and (stop == start or size < _SLICE_BYTES):
+                    size += len(bodies[stop] or b"")
+                    stop += 1
+                valid, records = _records_batch(bodies, start, stop)
+                part = batch.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(n) for n in names] + [valid, records], names=names + ["utf8_ok", "records"]
+                )
+                start = stop
+
+    return scan
 
 
 def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``utf8_ok`` and ``records`` (see :func:`records_of`) to a DataFrame of bodies."""
-    return files.withColumns(
-        {
-            "utf8_ok": F.is_valid_utf8(F.col(body_col).cast("string")),
-            "records": records_of(F.col(body_col)),
-        }
+    """Add ``utf8_ok`` and ``records`` to a DataFrame of bodies, keeping its other columns.
+
+    ``records`` is ARRAY<STRUCT<record_no, event_id, event_type, event_ts, payload>>: one
+    element per data record, numbered from 1 in file order. A field present but empty is '';
+    a field past the end of its record, or a column missing from the header, is null; surplus
+    fields are ignored; when a header name repeats, its last position wins. A byte-order mark
+    stays part of the first header name. A body that is not valid UTF-8 has no records and
+    ``utf8_ok`` false.
+    """
+    names = files.columns
+    schema = T.StructType(
+        list(files.schema.fields)
+        + [T.StructField("utf8_ok", T.BooleanType()), T.StructField("records", RECORDS_TYPE)]
     )
+    return files.mapInArrow(_scanner(body_col, names), schema)
 
 
 def explode_records(files_with_records: DataFrame, keep: list[str]) -> DataFrame:
@@ -131,3 +133,7 @@ def explode_records(files_with_records: DataFrame, keep: list[str]) -> DataFrame
 def scan_csv(files: DataFrame) -> DataFrame:
     """Records of every delivered file: file_id, record_no and the four text fields."""
     return explode_records(with_records(files.select("file_id", "body")), ["file_id"])
+
+
+# Executors run this module's functions without the package installed: ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
