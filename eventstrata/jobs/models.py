@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventstrata.operators import models as m
-from eventstrata.operators.quality import default_data_tests, run_configured_tests
+from eventstrata.operators.quality import DataTestFailure, default_data_tests
 from eventstrata.plans.ingest import ingest_files
-from eventstrata.plans.medallion import run_models, store_models, test_models
+from eventstrata.plans.medallion import REPORT_SCHEMA, VERDICT_SCHEMA, run_dag, run_models, store_models, tests_task
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from eventstrata.session import new_run_dir
 from eventstrata.sinks.tables import VersionedTable
@@ -56,18 +55,16 @@ def run_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def medallion_dag_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivered file, rebuild the models of each touched target, then test prod.
 
-    Models are rebuilt from the whole of bronze, so rebuilding once after all files have
-    been ingested stores the same tables as rebuilding after each file.
+    Returns the prod test report, also when a test fails: the run then stops with the
+    failure, and its report is what the run left behind.
     """
     run = new_run_dir(spark, "dag-run")
     tables = _tables(spark, tables_dir, run)
-    results = ingest_files(spark, src.batch_files(spark, tables_dir), tables)
-    touched = {r.target_is_dev for r in results.where(F.col("accepted")).select("target_is_dev").distinct().collect()}
-    prod_warehouse = f"{run}/warehouse/prod"
-    run_models(spark, tables.prod.read(), prod_warehouse)
-    if True in touched:
-        run_models(spark, tables.dev.read(), f"{run}/warehouse/dev")
-    return test_models(spark, prod_warehouse)
+    try:
+        rows = run_dag(spark, src.batch_files(spark, tables_dir), tables, f"{run}/warehouse")
+    except DataTestFailure as failure:
+        rows = failure.rows
+    return spark.createDataFrame([(r["test_name"], r["failures"]) for r in rows], REPORT_SCHEMA)
 
 
 def _merge_inputs(spark: SparkSession, tables_dir: str, run: str):
@@ -104,13 +101,20 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every configured data test on bronze and the stored silver and gold; one verdict per test."""
+    """Run every configured data test on bronze and the stored silver and gold; one verdict per test.
+
+    The task fails when a test has status 'fail'; the verdicts are returned either way.
+    """
     run = new_run_dir(spark, "tests-task")
     bronze = src.bronze_events(spark, tables_dir)
     silver, gold = store_models(spark, bronze, f"{run}/warehouse")
     models = {BRONZE_TABLE: bronze, SILVER_TABLE: silver, GOLD_TABLE: gold}
     specs = [r.asDict() for r in src.test_specs(spark, tables_dir).collect()]
-    return run_configured_tests(specs, models)
+    try:
+        rows = tests_task(specs, models)
+    except DataTestFailure as failure:
+        rows = failure.rows
+    return spark.createDataFrame([(r["test_id"], r["failures"], r["status"]) for r in rows], VERDICT_SCHEMA)
 
 
 def bronze_compact(spark: SparkSession, tables_dir: str) -> DataFrame:

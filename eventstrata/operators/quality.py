@@ -110,24 +110,45 @@ def _resolve(columns: list[str], name: str) -> str:
     raise ValueError(f"Unknown column {name!r}; columns are {columns}")
 
 
+def _status(failures, severity):
+    """'pass' when there are no failures, else 'warn' for severity 'warn', else 'fail'."""
+    return (
+        F.when(failures == 0, F.lit("pass"))
+        .when(F.lit(severity == "warn"), F.lit("warn"))
+        .otherwise(F.lit("fail"))
+    )
+
+
+def _verdict(test_id, failures, severity):
+    return F.struct(
+        F.lit(test_id).cast("bigint").alias("test_id"),
+        failures.cast("bigint").alias("failures"),
+        _status(failures, severity).alias("status"),
+    )
+
+
 def run_configured_tests(specs: list[dict], models: dict[str, DataFrame]) -> DataFrame:
     """Run test specifications against named models; one row of (test_id, failures, status).
 
     ``specs`` are the rows of a test specification table: test_id, model, column_name, kind,
-    arg and severity. The table is small and fixed, so it is read on the driver and each test
-    becomes one aggregation job over its model. Model and column names match ignoring case.
-    status is 'pass' when failures is 0, else 'warn' for severity 'warn', else 'fail'.
+    arg and severity. The table is small and fixed, so it is read on the driver. All not-null
+    tests of one model share a single aggregation pass; every other test is one aggregation
+    job over its model. Model and column names match ignoring case. status is 'pass' when
+    failures is 0, else 'warn' for severity 'warn', else 'fail'. A test listed twice runs twice.
     """
     lowered = {k.lower(): v for k, v in models.items()}
     spark = next(iter(models.values())).sparkSession
     parts = []
+    not_null: dict[str, list[tuple[dict, str]]] = {}
     for spec in specs:
-        table = lowered[spec["model"].strip().lower()]
+        model = spec["model"].strip().lower()
+        table = lowered[model]
         column = _resolve(table.columns, spec["column_name"])
         kind = spec["kind"]
         if kind == "not_null":
-            result = not_null_failures(table, column)
-        elif kind == "unique":
+            not_null.setdefault(model, []).append((spec, column))
+            continue
+        if kind == "unique":
             result = unique_failures(table, column)
         elif kind == "relationships":
             ref_model, ref_column = spec["arg"].rsplit(".", 1)
@@ -137,19 +158,17 @@ def run_configured_tests(specs: list[dict], models: dict[str, DataFrame]) -> Dat
             result = reconcile_failures(table, column, lowered[spec["arg"].strip().lower()])
         else:
             raise ValueError(f"Unknown test kind {kind!r}")
-        severity = spec.get("severity")
-        status = (
-            F.when(F.col("failures") == 0, F.lit("pass"))
-            .when(F.lit(severity == "warn"), F.lit("warn"))
-            .otherwise(F.lit("fail"))
-        )
-        parts.append(
-            result.select(
-                F.lit(spec["test_id"]).cast("bigint").alias("test_id"),
-                F.col("failures").cast("bigint").alias("failures"),
-                status.alias("status"),
-            )
+        parts.append(result.select(F.inline(F.array(_verdict(spec["test_id"], F.col("failures"), spec.get("severity"))))))
+    for model, tests in not_null.items():
+        columns = sorted({column for _, column in tests})
+        counts = lowered[model].agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(columns)]
         )
+        verdicts = [
+            _verdict(spec["test_id"], F.col(f"nulls_{columns.index(column)}"), spec.get("severity"))
+            for spec, column in tests
+        ]
+        parts.append(counts.select(F.inline(F.array(*verdicts))))
     if not parts:
         return spark.createDataFrame([], "test_id BIGINT, failures BIGINT, status STRING")
     report = parts[0]
@@ -158,18 +177,29 @@ def run_configured_tests(specs: list[dict], models: dict[str, DataFrame]) -> Dat
     return report
 
 
+def _fails(row: dict) -> bool:
+    """A report row fails: status 'fail', or, in a report without status, any failures."""
+    if row.get("status") is not None:
+        return row["status"] == "fail"
+    return (row.get("failures") or 0) > 0
+
+
 class DataTestFailure(RuntimeError):
     """Raised when a test run has a failing test; carries the materialised report rows."""
 
     def __init__(self, rows):
         self.rows = rows
-        failing = [r for r in rows if r["status"] == "fail"]
+        failing = [r for r in rows if _fails(r)]
         super().__init__(f"{len(failing)} data test(s) failed: {failing}")
 
 
 def require_passing(report: DataFrame) -> list:
-    """Collect a (small) test report and raise DataTestFailure when any status is 'fail'."""
+    """Collect a (small) test report and raise DataTestFailure when any test fails.
+
+    A row fails when its status is 'fail' ('warn' does not fail a run) or, for a report
+    without a status column, when its failure count is above zero.
+    """
     rows = [r.asDict() for r in report.collect()]
-    if any(r.get("status") == "fail" for r in rows):
+    if any(_fails(r) for r in rows):
         raise DataTestFailure(rows)
     return rows

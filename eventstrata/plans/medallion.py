@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstrata.operators.models import event_type_metrics, silver_events
-from eventstrata.operators.quality import default_data_tests
+from eventstrata.operators.quality import default_data_tests, require_passing, run_configured_tests
+from eventstrata.plans.ingest import IngestTables, ingest_files
 from eventstrata.schemas import GOLD_TABLE, SILVER_TABLE
 from eventstrata.sinks.tables import VersionedTable
 
@@ -48,3 +49,37 @@ def test_models(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def failing_tests(report: DataFrame) -> list[str]:
     return [r.test_name for r in report.where(F.col("failures") > 0).select("test_name").collect()]
+
+
+# Columns of the default test report.
+REPORT_SCHEMA = "test_name STRING, failures BIGINT"
+
+
+def run_dag(spark: SparkSession, files: DataFrame, tables: IngestTables, warehouse: str) -> list[dict]:
+    """The whole run: ingest ``files``, rebuild the models of each touched target, test prod.
+
+    Stages run in order and a failed stage stops the later ones. Models are rebuilt from the
+    whole of bronze, so rebuilding once after all files have been ingested stores the same
+    tables as rebuilding after each file. Returns the prod test report rows; raises
+    DataTestFailure, carrying the report, when a test fails, and leaves every table in place.
+    """
+    results = ingest_files(spark, files, tables)
+    touched = {r.target_is_dev for r in results.where(F.col("accepted")).select("target_is_dev").distinct().collect()}
+    prod_warehouse = f"{warehouse}/prod"
+    run_models(spark, tables.prod.read(), prod_warehouse)
+    if True in touched:
+        run_models(spark, tables.dev.read(), f"{warehouse}/dev")
+    return require_passing(test_models(spark, prod_warehouse))
+
+
+# Columns of the configured test verdicts.
+VERDICT_SCHEMA = "test_id BIGINT, failures BIGINT, status STRING"
+
+
+def tests_task(specs: list[dict], models: dict[str, DataFrame]) -> list[dict]:
+    """The tests task: run every configured test; raise DataTestFailure when one has status 'fail'.
+
+    Returns the verdict rows (test_id, failures, status) when no test fails; tests with
+    severity 'warn' report 'warn' without failing the task.
+    """
+    return require_passing(run_configured_tests(specs, models))

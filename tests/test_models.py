@@ -52,3 +52,52 @@ def test_replay_with_later_load_wins_without_new_rows(spark):
     replay = [bronze_row(f"e{i}", "t", "2026-01-01 00:00:00", "p", K2, "2026-01-03 10:00:00") for i in range(5)]
     silver = m.silver_events(bronze(spark, rows + replay))
     assert silver.count() == 5 and silver.where(F.col("raw_object_key") == K2).count() == 5
+
+
+def test_failing_rule_of_reports(spark):
+    import pytest
+
+    from eventstrata.operators.quality import DataTestFailure, require_passing
+
+    with_status = "test_id BIGINT, failures BIGINT, status STRING"
+    assert len(require_passing(spark.createDataFrame([(1, 0, "pass"), (2, 3, "warn")], with_status))) == 2
+    with pytest.raises(DataTestFailure) as failure:
+        require_passing(spark.createDataFrame([(1, 0, "pass"), (2, 1, "fail")], with_status))
+    assert [r["test_id"] for r in failure.value.rows] == [1, 2]
+    plain = "test_name STRING, failures BIGINT"
+    assert require_passing(spark.createDataFrame([("a", 0)], plain)) == [{"test_name": "a", "failures": 0}]
+    with pytest.raises(DataTestFailure):
+        require_passing(spark.createDataFrame([("a", 0), ("b", 2)], plain))
+
+
+def test_failed_test_stops_the_run_and_keeps_the_tables(spark, workdir):
+    import datetime
+
+    import pytest
+
+    from eventstrata.operators.quality import DataTestFailure
+    from eventstrata.plans.ingest import IngestTables
+    from eventstrata.plans.medallion import run_dag, stored_models
+    from eventstrata.sinks.tables import BronzeTable
+
+    # Made-up bronze holding a row without event time, which the not-null test of silver catches.
+    base = bronze(spark, [bronze_row("1", "click", None, "{}", K1, "2026-01-01 10:00:00")])
+    tables = IngestTables(
+        raw_root=f"{workdir}/storage",
+        prod=BronzeTable(spark, f"{workdir}/prod", base=base),
+        dev=BronzeTable(spark, f"{workdir}/dev"),
+        work_dir=f"{workdir}/work",
+    )
+    # A made-up delivered file with one good record.
+    body = b"event_id,event_type,event_ts,payload\n2,view,2026-01-02 03:04:05,x\n"
+    files = spark.createDataFrame(
+        [(1, "a.csv", "prod", "r1", datetime.datetime(2026, 3, 30, 12), body)],
+        "file_id BIGINT, file_name STRING, target STRING, run_id STRING, arrived_at TIMESTAMP_NTZ, body BINARY",
+    )
+    with pytest.raises(DataTestFailure) as failure:
+        run_dag(spark, files, tables, f"{workdir}/warehouse")
+    report = {r["test_name"]: r["failures"] for r in failure.value.rows}
+    assert report["not_null_silver_event_ts"] == 1 and report["unique_silver_event_id"] == 0
+    silver, gold = stored_models(spark, f"{workdir}/warehouse/prod")
+    assert sorted(r.event_id for r in silver.collect()) == ["1", "2"]
+    assert gold.count() == 2
