@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventstrata.sinks.tables import VersionedTable
 
@@ -13,8 +14,17 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Size of the files a DataFrame scans, from the optimizer's statistics (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Total size of the files a DataFrame reads.
+
+    The file list comes from ``inputFiles()`` and the sizes from Spark's binary file source,
+    which lists lengths without reading the contents; the sum is one distributed job.
+    """
+    files = df.inputFiles()
+    if not files:
+        return 0
+    spark = df.sparkSession
+    lengths = spark.read.format("binaryFile").load(files).select("length")
+    return int(lengths.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
 def compact(df: DataFrame, table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> str:
