@@ -29,11 +29,19 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+# Hadoop's names for object-store schemes, and the names pyarrow's filesystems use for them.
+HADOOP_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+
+
 def _filesystem(root: str):
+    """The pyarrow filesystem and base path of a local path or URI (Hadoop S3 names accepted)."""
     from pyarrow import fs
 
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
+    for hadoop, arrow in HADOOP_SCHEMES.items():
+        if root.startswith(hadoop):
+            root = arrow + root[len(hadoop):]
     if "://" in root:
         filesystem, path = fs.FileSystem.from_uri(root)
         return filesystem, path.rstrip("/")
