@@ -66,3 +66,46 @@ def test_silver_stream_equals_rebuild(spark, workdir):
     everything = spark.createDataFrame([r for b in BATCHES for r in b], BRONZE_SCHEMA)
     assert rows_of(silver.read()) == rows_of(silver_events(everything))
     assert silver.read().where(F.col("event_id") == "a").collect()[0].payload == "q"
+
+
+def test_file_ingest_stream_restarted_between_arrivals(spark, workdir):
+    import datetime
+
+    from eventstrata.plans.ingest import IngestTables, bronze_with_target, ingest_files
+    from eventstrata.sinks.tables import BronzeTable
+    from eventstrata.streaming.file_ingest import start_file_ingest
+
+    schema = "file_id BIGINT, file_name STRING, target STRING, run_id STRING, arrived_at TIMESTAMP_NTZ, body BINARY"
+    at = datetime.datetime(2026, 3, 30, 8)
+    # Made-up deliveries: good files for both targets, a rejected one and one delivered twice.
+    good = b"event_id,event_type,event_ts,payload\n1,click,2026-03-30 07:00:00,x\n2,view,2026-3-30 7:5:0,\n"
+    bad = b"event_id,event_type,event_ts,payload\n3,click,2026-03-30T07:00:00,x\n"
+    arrivals = [
+        [(1, "a.csv", "prod", "r1", at, good), (2, "b.csv", "dev", None, at + datetime.timedelta(minutes=1), good)],
+        [(3, "c.csv", "prod", "r3", at + datetime.timedelta(minutes=2), bad)],
+        [(4, "a.csv", "prod", "r4", at + datetime.timedelta(minutes=3), good)],
+    ]
+
+    def tables(root):
+        return IngestTables(
+            raw_root=f"{root}/storage",
+            prod=BronzeTable(spark, f"{root}/prod"),
+            dev=BronzeTable(spark, f"{root}/dev"),
+            work_dir=f"{root}/work",
+        )
+
+    source = os.path.join(workdir, "deliveries")
+    stream_tables = tables(os.path.join(workdir, "stream"))
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(source, f"part-{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+        start_file_ingest(stream, stream_tables, os.path.join(workdir, "cp")).awaitTermination()
+    # A restart with nothing new changes nothing.
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source)
+    start_file_ingest(stream, stream_tables, os.path.join(workdir, "cp")).awaitTermination()
+
+    batch_tables = tables(os.path.join(workdir, "batch"))
+    ingest_files(spark, spark.createDataFrame([r for part in arrivals for r in part], schema), batch_tables)
+    got = rows_of(bronze_with_target(stream_tables))
+    assert got == rows_of(bronze_with_target(batch_tables))
+    assert len(got) == 6
