@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventstrata.functions.timestamps import utc_wall_clock
 from eventstrata.operators.audits import micros_between
 from eventstrata.operators.sequence import running_max
 from eventstrata.sinks.tables import VersionedTable
@@ -59,8 +60,7 @@ def as_instant(ts: Column) -> Column:
 
 def as_wall_clock(instant: Column) -> Column:
     """Inverse of :func:`as_instant`."""
-    seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return utc_wall_clock(instant)
 
 
 def hourly_counts_stream(bronze_stream: DataFrame) -> DataFrame:

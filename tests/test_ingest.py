@@ -95,3 +95,23 @@ def test_versioned_table_keeps_previous_version_on_failure(spark, workdir):
     with pytest.raises(Exception):
         table.replace(spark.range(3).select((F.col("id") / F.lit(0)).cast("int").alias("id")).where("id > 10 or raise_error('boom') is null"))
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2]
+
+
+def test_delivered_files_from_a_folder(spark, workdir):
+    from eventstrata.sources.deliveries import delivered_files
+
+    folder = os.path.join(workdir, "landing", "day")
+    os.makedirs(folder)
+    for name, body in (("a.csv", GOOD), ("b.csv", BAD), ("notes.txt", b"not a batch")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
+    os.utime(os.path.join(folder, "a.csv"), (1774900000, 1774900000))
+    files = delivered_files(spark, os.path.join(workdir, "landing"), target="dev", run_id="manual__x")
+    rows = {os.path.basename(r.file_name): r for r in files.collect()}
+    assert set(rows) == {"a.csv", "b.csv"}
+    assert rows["a.csv"].body == GOOD and rows["a.csv"].target == "dev"
+    assert rows["a.csv"].arrived_at == datetime.datetime(2026, 3, 30, 19, 46, 40)
+    t = tables(spark, workdir)
+    results = {r.file_id: r for r in ingest_files(spark, files, t).collect()}
+    assert results[rows["a.csv"].file_id].accepted and not results[rows["b.csv"].file_id].accepted
+    assert t.dev.read().where("dag_run_id = 'manual__x'").count() == 2
