@@ -100,3 +100,8 @@ def run_bronze_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event type: null, empty and 'NULL' payloads and payload sizes over bronze."""
     return a.payload_size_profile(src.bronze_events(spark, tables_dir))
+
+
+def event_id_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids held in spellings that differ only by case, which silver keeps apart."""
+    return a.event_id_case_variants(src.bronze_events(spark, tables_dir))

@@ -128,6 +128,25 @@ def event_id_type_conflicts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def event_id_case_variants(bronze: DataFrame) -> DataFrame:
+    """Event ids that bronze holds in two or more spellings differing only by letter case.
+
+    Silver compares ids exactly, so a correction sent with an upper-cased id does not replace
+    the event it corrects; this lists every such id with its spellings and their row count.
+    Bronze is first reduced to one row per raw id, so a popular id never forms a large group.
+    """
+    per_id = bronze.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_id.groupBy(F.lower("event_id").alias("normal_id"))
+        .agg(
+            F.count("event_id").cast("bigint").alias("n_spellings"),
+            F.array_sort(F.collect_list("event_id")).alias("spellings"),
+            F.sum("n").cast("bigint").alias("n_rows"),
+        )
+        .where(F.col("n_spellings") >= 2)
+    )
+
+
 def new_event_types(bronze: DataFrame) -> DataFrame:
     """When and in which batch each exact event type first reached bronze."""
     return (
