@@ -115,3 +115,24 @@ def test_delivered_files_from_a_folder(spark, workdir):
     results = {r.file_id: r for r in ingest_files(spark, files, t).collect()}
     assert results[rows["a.csv"].file_id].accepted and not results[rows["b.csv"].file_id].accepted
     assert t.dev.read().where("dag_run_id = 'manual__x'").count() == 2
+
+
+def test_restart_after_a_stop_during_landing_or_append(spark, workdir):
+    straight = tables(spark, f"{workdir}/straight")
+    ingest_files(spark, files(spark), straight)
+    expected = sorted(map(tuple, bronze_with_target(straight).collect()), key=repr)
+
+    # A run stopped during landing: only some files reached the raw zone.
+    resumed = tables(spark, f"{workdir}/resumed")
+    keyed = with_raw_keys(files(spark).where("file_id IN (1, 3)"))
+    land_files(keyed, resumed.raw_root).write.format("noop").mode("overwrite").save()
+    # A run stopped during an append: a staging folder holds part of a chunk's rows.
+    partial = bronze_with_target(straight).where("NOT is_dev AND dag_run_id = 'manual__1'").drop("is_dev")
+    partial.write.parquet(f"{workdir}/resumed/prod/_staging/interrupted")
+
+    ingest_files(spark, files(spark), tables(spark, f"{workdir}/resumed"))
+    got = sorted(map(tuple, bronze_with_target(tables(spark, f"{workdir}/resumed")).collect()), key=repr)
+    assert got == expected
+    for r in ingest_files(spark, files(spark), tables(spark, f"{workdir}/straight")).collect():
+        with open(os.path.join(workdir, "resumed", "storage", r.raw_object_key), "rb") as f:
+            assert f.read() == {1: GOOD, 2: GOOD, 3: BAD, 4: GOOD, 5: b""}[r.file_id]
