@@ -91,11 +91,11 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = VersionedTable(spark, f"{run}/warehouse/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{run}/warehouse/{GOLD_TABLE}")
     silver.replace(m.silver_events(bronze))
-    gold.replace(m.event_type_metrics(silver.read()), partitions=1)
+    gold.replace(m.event_type_metrics(silver.read()))
     old_silver = silver.read()
     silver.replace(m.merge_into_silver(old_silver, new))
     gold.replace(
-        m.refresh_gold(gold.read(), old_silver, silver.read(), m.touched_ids(new)), partitions=1
+        m.refresh_gold(gold.read(), old_silver, silver.read(), m.touched_ids(new))
     )
     return gold.read()
 

@@ -22,7 +22,7 @@ def store_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> tupl
     silver = VersionedTable(spark, f"{warehouse}/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{warehouse}/{GOLD_TABLE}")
     silver.replace(silver_events(bronze))
-    gold.replace(event_type_metrics(silver.read()), partitions=1)
+    gold.replace(event_type_metrics(silver.read()))
     return silver.read(), gold.read()
 
 

@@ -90,9 +90,9 @@ def start_hourly_counts(bronze_stream: DataFrame, table: VersionedTable, checkpo
                 (current["window_start"] == keys["k_start"]) & current["event_type"].eqNullSafe(keys["k_type"]),
                 "left_anti",
             )
-            table.replace(kept.unionByName(changed), partitions=1)
+            table.replace(kept.unionByName(changed))
         else:
-            table.replace(changed, partitions=1)
+            table.replace(changed)
 
     writer = (
         hourly_counts_stream(bronze_stream)
