@@ -136,3 +136,9 @@ def test_restart_after_a_stop_during_landing_or_append(spark, workdir):
     for r in ingest_files(spark, files(spark), tables(spark, f"{workdir}/straight")).collect():
         with open(os.path.join(workdir, "resumed", "storage", r.raw_object_key), "rb") as f:
             assert f.read() == {1: GOOD, 2: GOOD, 3: BAD, 4: GOOD, 5: b""}[r.file_id]
+
+
+def test_work_folder_refuses_other_files(spark, workdir):
+    ingest_files(spark, files(spark).where("file_id <= 3"), tables(spark, workdir))
+    with pytest.raises(ValueError, match="other delivered files"):
+        ingest_files(spark, files(spark), tables(spark, workdir))
