@@ -4,7 +4,7 @@ import pytest
 from helpers import reference_records
 
 from eventstrata.sources.csv_records import scan_csv
-from eventstrata.operators.validation import validate_files, rejected_records
+from eventstrata.operators.validation import rejected_records, validate_files
 
 FILES_SCHEMA = "file_id BIGINT, body BINARY"
 
@@ -56,3 +56,14 @@ def test_validation_counts(spark):
     reasons = {(r.file_id, r.record_no): r.reason for r in rejected_records(files).collect()}
     assert reasons[(4, 1)] == "missing_field" and reasons[(10, 2)] == "bad_ts"
     assert (4, 2) not in reasons and not any(fid == 9 for fid, _ in reasons)
+
+
+def test_require_valid_raises_for_a_rejected_file(spark):
+    import pytest
+
+    from eventstrata.operators.validation import require_valid
+
+    files = spark.createDataFrame(list(ODD_BODIES.items()), FILES_SCHEMA)
+    require_valid(validate_files(files.where("file_id IN (1, 3, 5)")))
+    with pytest.raises(ValueError, match="not accepted"):
+        require_valid(validate_files(files))
