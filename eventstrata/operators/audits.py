@@ -133,17 +133,19 @@ def event_id_case_variants(bronze: DataFrame) -> DataFrame:
 
     Silver compares ids exactly, so a correction sent with an upper-cased id does not replace
     the event it corrects; this lists every such id with its spellings and their row count.
-    Bronze is first reduced to one row per raw id, so a popular id never forms a large group.
+    One aggregation keyed by the lower-cased id: each task keeps only the set of spellings it
+    saw per key before the shuffle, so a popular id never moves its rows.
     """
-    per_id = bronze.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_id.groupBy(F.lower("event_id").alias("normal_id"))
+        bronze.where(F.col("event_id").isNotNull())
+        .groupBy(F.lower("event_id").alias("normal_id"))
         .agg(
-            F.count("event_id").cast("bigint").alias("n_spellings"),
-            F.array_sort(F.collect_list("event_id")).alias("spellings"),
-            F.sum("n").cast("bigint").alias("n_rows"),
+            F.array_sort(F.collect_set("event_id")).alias("spellings"),
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         )
+        .withColumn("n_spellings", F.size("spellings").cast("bigint"))
         .where(F.col("n_spellings") >= 2)
+        .select("normal_id", "n_spellings", "spellings", "n_rows")
     )
 
 
