@@ -242,7 +242,8 @@ def event_type_variants(bronze: DataFrame) -> DataFrame:
     """Raw event type spellings that share a normal form (NFKC, trimmed, case-folded).
 
     Bronze is first reduced to one row per distinct raw value with its row count; only those
-    few rows pass through the vectorised normalisation UDF.
+    few rows pass through the vectorised normalisation UDF, once each, and a window over the
+    normal form (one row per spelling) counts the spellings that share it.
     """
     per_value = (
         bronze.where(F.col("event_type").isNotNull())
@@ -250,13 +251,11 @@ def event_type_variants(bronze: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         .withColumn("normal_type", normal_event_type(F.col("event_type")))
     )
-    shared = (
-        per_value.groupBy("normal_type")
-        .agg(F.count(F.lit(1)).alias("n_spellings"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normal_type"))
+    return (
+        per_value.withColumn("n_spellings", spellings)
         .where(F.col("n_spellings") >= 2)
-    )
-    return per_value.join(shared.select("normal_type"), ["normal_type"]).select(
-        "event_type", "normal_type", "row_count"
+        .select("event_type", "normal_type", "row_count")
     )
 
 
