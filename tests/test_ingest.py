@@ -142,3 +142,10 @@ def test_work_folder_refuses_other_files(spark, workdir):
     ingest_files(spark, files(spark).where("file_id <= 3"), tables(spark, workdir))
     with pytest.raises(ValueError, match="other delivered files"):
         ingest_files(spark, files(spark), tables(spark, workdir))
+
+
+def test_two_files_with_one_raw_key_are_an_error(spark, workdir):
+    same_time = files(spark).where("file_id IN (1, 4)").withColumn("target", F.lit("prod"))
+    same_time = same_time.withColumn("arrived_at", F.lit("2026-03-30 10:00:00").cast("timestamp_ntz"))
+    with pytest.raises(ValueError, match="share raw keys"):
+        ingest_files(spark, same_time, tables(spark, workdir))
