@@ -1,8 +1,9 @@
 """Numbering and running aggregates in a global order, without a single-partition window.
 
 A window with an ORDER BY but no PARTITION BY moves every row to one task. Here the rows are
-range-partitioned and sorted by the order instead, each partition computes its own running
-values, and one small row per partition (its total) yields the offset of every partition.
+range-partitioned and sorted by the order instead, tagged with their partition and stored,
+each partition computes its own running values, and one small row per partition (its total)
+yields the offset of every partition.
 The offsets table has one row per partition, so broadcasting it is always safe.
 """
 
@@ -11,11 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventstrata.session import checkpoint_root
+
 _PART = "_range_part"
 
 
 def _with_partition(df: DataFrame, order: list[str]) -> DataFrame:
-    return df.orderBy(*order).withColumn(_PART, F.spark_partition_id())
+    """Rows sorted globally by ``order``, each tagged with the index of its sorted partition.
+
+    The tagged rows are checkpointed (stored in the session's checkpoint folder) before use.
+    The running values read them twice, once for per-partition totals and once for local
+    running values, and adaptive execution may split or coalesce the sort's partitions
+    differently for each reader; stored tags give both readers the same assignment. Partition
+    indexes follow the sort order, since coalescing only merges neighbouring ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.orderBy(*order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_sums(df: DataFrame, order: list[str], columns: dict[str, str], exclusive: bool = False) -> DataFrame:
