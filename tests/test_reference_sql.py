@@ -6,7 +6,7 @@ import os
 
 import duckdb
 import pytest
-from helpers import rows_of
+from helpers import norm, rows_of
 
 import eventstrata.jobs
 
@@ -42,7 +42,39 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         spark.conf.unset("spark.sql.session.timeZone")
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         expected = sorted((tuple(r) for r in duck(tables).sql(f.read()).fetchall()), key=repr)
-    from helpers import norm
-
     expected = sorted((tuple(norm(x) for x in r) for r in expected), key=repr)
     assert got == expected
+
+
+# Settings that make adaptive execution cut shuffles into many uneven partitions and turn off
+# broadcast joins, so results that depended on one partition or on a broadcast would show.
+UNEVEN = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+ORDER_SENSITIVE = [
+    "test_history", "silver_changes_per_batch", "stream_hourly_counts", "gold_daily_snapshots",
+    "replayed_batches", "silver_events", "data_tests", "run_bronze_reconcile",
+]
+
+
+@pytest.mark.parametrize("name", ORDER_SENSITIVE)
+def test_matches_reference_sql_on_uneven_partitions(spark, data_root, name):
+    tables = os.path.join(data_root, "odd")
+    before = {k: spark.conf.get(k, None) for k in UNEVEN}
+    for k, v in UNEVEN.items():
+        spark.conf.set(k, v)
+    try:
+        got = rows_of(job(name)(spark, tables))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        expected = sorted((tuple(norm(x) for x in r) for r in duck(tables).sql(f.read()).fetchall()), key=repr)
+    assert got == expected
