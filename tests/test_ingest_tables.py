@@ -90,3 +90,15 @@ def test_dag_run_reports_tests_over_final_prod_bronze(spark, small, expected):
     silver = silver_events(prod)
     want = rows_of(default_data_tests(silver, event_type_metrics(silver)))
     assert rows_of(models.medallion_dag_run(spark, small)) == want
+
+
+def test_raw_zone_range_read_matches_python(spark, small):
+    first, last = datetime.date.fromisoformat(ingest.RANGE_FIRST_DAY), datetime.date.fromisoformat(ingest.RANGE_LAST_DAY)
+    expected = []
+    for f in spark.read.parquet(f"{small}/batch_files.parquet").collect():
+        key = raw_key(f.target, f.arrived_at)
+        if key.startswith(ingest.RANGE_PREFIX + "/load_date=") and first <= f.arrived_at.date() <= last:
+            expected += [(key,) + r[1:] for r in reference_records(f.file_id, bytes(f.body))]
+    got = rows_of(ingest.raw_zone_range_read(spark, small))
+    assert got == sorted(expected, key=repr)
+    assert got
