@@ -102,3 +102,50 @@ def test_raw_zone_range_read_matches_python(spark, small):
     got = rows_of(ingest.raw_zone_range_read(spark, small))
     assert got == sorted(expected, key=repr)
     assert got
+
+
+@pytest.fixture(scope="module")
+def scanned(spark, small):
+    out = []
+    for f in spark.read.parquet(f"{small}/batch_files.parquet").collect():
+        out += reference_records(f.file_id, bytes(f.body))
+    return out
+
+
+def test_event_ts_parse_matches_python(spark, small, scanned):
+    expected = sorted(((r[0], r[1], strict_ts(r[4]), strict_ts(r[4]) is not None) for r in scanned), key=repr)
+    assert rows_of(ingest.event_ts_parse(spark, small)) == expected
+
+
+def test_rejected_rows_match_python(spark, small, scanned):
+    expected = []
+    for r in scanned:
+        if any(v is None for v in r[2:]):
+            expected.append((r[0], r[1], "missing_field", r[4]))
+        elif r[4] is not None and strict_ts(r[4]) is None:
+            expected.append((r[0], r[1], "bad_ts", r[4]))
+    assert rows_of(ingest.rejected_rows_locate(spark, small)) == sorted(expected, key=repr)
+
+
+def test_ingest_results_match_python(spark, small, expected):
+    verdicts, _ = expected
+    files = {f.file_id: f for f in spark.read.parquet(f"{small}/batch_files.parquet").collect()}
+    want = sorted(
+        (i, raw_key(f.target, f.arrived_at), f.target == "dev", verdicts[i][4], verdicts[i][1] if verdicts[i][4] else 0)
+        for i, f in files.items()
+    )
+    assert rows_of(ingest.ingest_sample_events(spark, small)) == sorted(want, key=repr)
+
+
+def test_incremental_upkeep_equals_python_rebuild(spark, small, expected):
+    from test_configured_tests import python_gold, python_silver
+
+    _, bronze = expected
+    names = ["event_id", "event_type", "event_ts", "payload", "raw_object_key", "ingested_at", "dag_run_id"]
+    prod = [dict(zip(names, r[:7])) for r in bronze if not r[7]]
+    silver = python_silver(prod)
+    want_silver = sorted((tuple(r[n] for n in names) for r in silver), key=repr)
+    assert rows_of(models.silver_incremental_merge(spark, small)) == want_silver
+    gold_names = ["event_type", "event_count", "first_event_ts", "last_event_ts"]
+    want_gold = sorted((tuple(g[n] for n in gold_names) for g in python_gold(silver)), key=repr)
+    assert rows_of(models.gold_incremental_refresh(spark, small)) == want_gold
