@@ -56,10 +56,15 @@ def relationship_failures(child: DataFrame, column: str, parent: DataFrame, pare
 
 
 def reconcile_failures(table: DataFrame, column: str, counted: DataFrame) -> DataFrame:
-    """Absolute difference between the sum of ``column`` and the row count of ``counted``."""
-    total = table.agg(F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("s"))
-    rows = counted.agg(F.count(F.lit(1)).cast("bigint").alias("c"))
-    return total.crossJoin(rows).select(F.abs(F.col("s") - F.col("c")).alias("failures"))
+    """Absolute difference between the sum of ``column`` and the row count of ``counted``.
+
+    Both sides become rows of one union (the column's values, and a 1 per counted row) that a
+    single aggregation reduces, so each table is read once and partially aggregated.
+    """
+    values = table.select(F.col(column).cast("bigint").alias("s"), F.lit(0).cast("bigint").alias("c"))
+    ones = counted.select(F.lit(0).cast("bigint").alias("s"), F.lit(1).cast("bigint").alias("c"))
+    total = F.coalesce(F.sum("s"), F.lit(0)) - F.coalesce(F.sum("c"), F.lit(0))
+    return values.unionByName(ones).agg(F.abs(total).cast("bigint").alias("failures"))
 
 
 def _named(name: str, result: DataFrame) -> DataFrame:
