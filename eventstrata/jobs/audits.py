@@ -105,3 +105,8 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_id_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids held in spellings that differ only by case, which silver keeps apart."""
     return a.event_id_case_variants(src.bronze_events(spark, tables_dir))
+
+
+def ingest_throughput_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw-zone prefix and load date: objects and bytes landed, batches and rows in bronze."""
+    return rz.ingest_throughput_daily(src.raw_objects(spark, tables_dir), src.bronze_events(spark, tables_dir))

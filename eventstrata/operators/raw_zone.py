@@ -48,3 +48,29 @@ def raw_bronze_reconcile(objects: DataFrame, bronze: DataFrame) -> DataFrame:
         F.coalesce(F.col("bronze_rows"), F.lit(0)).cast("bigint").alias("bronze_rows"),
         F.col("size_bytes"),
     )
+
+
+def ingest_throughput_daily(objects: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per raw-zone prefix and load date: what landed, what reached bronze, and the gap.
+
+    Bronze is reduced to one row per raw key (its row count) before meeting the raw-zone
+    listing in a full outer join on the key, so each side moves one small row per batch. One row
+    per (prefix, load_date) seen on either side: objects landed and their bytes, batches and
+    rows loaded into bronze, and how many landed objects have rows in bronze.
+    """
+    loaded = bronze.groupBy(F.col("raw_object_key").alias("key")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows")
+    )
+    stored = objects.select(
+        F.col("object_key").alias("key"), F.col("size_bytes").cast("bigint").alias("size"), F.lit(True).alias("stored")
+    )
+    per_key = stored.join(loaded, ["key"], "full_outer")
+    key = F.col("key")
+    in_both = F.col("stored").isNotNull() & F.col("rows").isNotNull()
+    return per_key.groupBy(prefix_of_key(key).alias("prefix"), load_date_of_key(key).alias("load_date")).agg(
+        F.count_if(F.col("stored").isNotNull()).cast("bigint").alias("n_objects"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("landed_bytes"),
+        F.count_if(F.col("rows").isNotNull()).cast("bigint").alias("n_loaded_batches"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("bronze_rows"),
+        F.count_if(in_both).cast("bigint").alias("n_objects_loaded"),
+    )
