@@ -33,7 +33,7 @@ MANIFEST_SCHEMA = T.StructType(
 HADOOP_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
 
 
-def _filesystem(root: str):
+def arrow_filesystem(root: str):
     """The pyarrow filesystem and base path of a local path or URI (Hadoop S3 names accepted)."""
     from pyarrow import fs
 
@@ -70,7 +70,7 @@ def _store(filesystem, path: str, body: bytes) -> bool:
 
 def _copier(root: str):
     def copy(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         for batch in batches:
             ids = batch.column("file_id").to_pylist()
             keys = batch.column("raw_object_key").to_pylist()
@@ -119,7 +119,7 @@ def read_raw_objects(spark, root: str, keys: list[str] | None = None, prefix: st
         frame = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(
             f"{base}/{prefix.strip('/')}"
         )
-    marker = F.lit(f"{_filesystem(base)[1]}/")
+    marker = F.lit(f"{arrow_filesystem(base)[1]}/")
     path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     return frame.select(
         F.substring(path, F.length(marker) + 1, 1 << 30).alias("raw_object_key"), F.col("content").alias("body")
