@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstrata.llm import quality, tokens
+from eventstrata.llm import line_dedup, near_duplicates, quality, tokens
 from eventstrata.session import new_run_dir
 from eventstrata.sources.tables import read_table
 
@@ -25,3 +25,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "tokens")
     files = tokens.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer)
     return tokens.read_token_files(files, folder)
+
+
+def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier one."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def ngram_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of 3-word shingles are at least nine tenths alike."""
+    return near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"), width=3, num=9, den=10)
