@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstrata.llm import line_dedup, near_duplicates, quality, tokens
+from eventstrata.llm import line_dedup, mixing, near_duplicates, packing, quality, tokens
 from eventstrata.session import new_run_dir
 from eventstrata.sources.tables import read_table
 
@@ -35,3 +35,13 @@ def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of 3-word shingles are at least nine tenths alike."""
     return near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"), width=3, num=9, den=10)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix by source weights takes of every document."""
+    return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
