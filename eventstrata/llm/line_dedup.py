@@ -6,9 +6,10 @@ earlier line stays. Lines without a word always stay. The join is exact: rarity-
 bring lines together, filters on length, position and a 64-bit signature drop most pairs, and the
 exact overlap decides.
 
-Of lines with equal words in one batch only the first is compared with other batches. A rare word
-that over ``HUBS`` lines share compares each with the first ``HUBS`` of them and with its closest
-match; lines for which that leaves the answer open are compared with all others in a second step.
+Of lines with equal words in one batch only the first is compared with other batches. Lines that
+share a rare word meet in order of size, each with up to ``STEPS`` others, and only the ``CLOSEST``
+candidates of a line are compared exactly. Lines for which that leaves the answer open meet all
+others in a second step.
 
 Rows that repeat a doc_id count as one document. A null id comes before all others.
 """
@@ -39,7 +40,8 @@ from eventstrata.llm.sets import (
 from eventstrata.llm.words import BASE, Block, blocks, line_spans, mix
 
 NUM, DEN = 4, 5
-HUBS = 64
+STEPS = 1000
+CLOSEST = 4
 WORDS_PER_BUCKET = 4_000_000
 POSTING = ("<u4", "<i8", "<i4", "<i4", "<i4", "<u8")  # word, doc, line, size, place, signature
 
@@ -115,74 +117,84 @@ def line_postings(texts: DataFrame, levels, buckets: int) -> DataFrame:
     return texts.mapInArrow(post, "bucket int, postings binary, copies binary")
 
 
-def close_pairs(postings: list[np.ndarray], hubs: int, asked: np.ndarray | None) -> list[np.ndarray]:
-    """Candidate (doc, line, other_doc, other_line, open) among lines that share a prefix word.
+def closest(later: np.ndarray, before: np.ndarray, apart: np.ndarray) -> list[np.ndarray]:
+    """The ``CLOSEST`` candidates of each later line."""
+    by = np.lexsort((before, apart, later))
+    later, before, apart = later[by], before[by], apart[by]
+    new = np.append(True, later[1:] != later[:-1])
+    place = np.arange(len(later)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return [later[place < CLOSEST], before[place < CLOSEST], apart[place < CLOSEST]]
 
-    Without ``asked``, the closest of the first ``hubs`` lines of each word for every later line;
-    ``open`` says that there may be more. With ``asked``, every candidate of the lines it has.
+
+def close_pairs(postings: list[np.ndarray], steps: int, asked: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates (doc, line, other_doc, other_line) among lines that share a prefix word; open lines.
+
+    Lines of a word are compared in order of size, each with at most ``steps`` shorter ones, and a
+    later line keeps its closest candidates. Lines that may have more are open (doc, line). With
+    ``asked``, the lines in that bitmap meet all others and keep every candidate.
     """
     word, doc, line, size, place, signature = postings
-    by = np.lexsort((line, doc, word))
+    by = np.lexsort((line, doc, size, word))
     word, doc, line, size, place, signature = (c[by] for c in (word, doc, line, size, place, signature))
-    new = np.ones(len(word), np.bool_)
-    new[1:] = word[1:] != word[:-1]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(word) else np.zeros(0, np.int64)
-    rank = np.arange(len(word)) - first
-    y = np.flatnonzero(rank > 0 if asked is None else (rank > 0) & asked[slots(doc, line)])
-    best, passed, found = np.full(len(word), 1 << 30), np.zeros(len(word), np.int64), []
-    partner = np.zeros(len(word), np.int64)
-    step = 0
-    while len(y) and (asked is not None or step < hubs):
-        x = first[y] + step
-        a, b = size[x], size[y]
-        need = -(-NUM * (a + b) // (NUM + DEN))
-        apart = np.bitwise_count(signature[x] ^ signature[y]).astype(np.int64)
-        good = (DEN * np.minimum(a, b) >= NUM * np.maximum(a, b)) & (1 + np.minimum(a - place[x], b - place[y]) - 1 >= need)
-        good &= (a + b - apart >= 2 * need) & earlier(doc[y], line[y], doc[x], line[x])
-        ys, xs, apart = y[good], x[good], apart[good]
-        if asked is not None:
-            found.append((ys, xs))
-        else:
-            passed[ys] += 1
-            closer = apart < best[ys]
-            best[ys[closer]], partner[ys[closer]] = apart[closer], xs[closer]
-        step += 1
-        y = y[rank[y] > step]
-    if asked is None:
-        ys = np.flatnonzero((passed > 0) | (rank > hubs))
-        xs = np.where(passed[ys] > 0, partner[ys], ys)
-        more = (passed[ys] > 1) | (rank[ys] > hubs)
-    else:
-        ys, xs = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(2))
-        more = np.zeros(len(ys), np.bool_)
-    rows = np.stack([doc[ys], line[ys], doc[xs], line[xs], more], 1).astype(np.int64)
-    return list(np.unique(rows, axis=0).T) if len(rows) else [np.zeros(0, np.int64)] * 5
-
-
-PAIRS = "doc long, line int, other_doc long, other_line int, open boolean, copy boolean, slots array<long>"
-
-
-def candidates(postings: DataFrame, asked, hubs: int) -> DataFrame:
-    """One row per candidate pair, and one with ``copy`` per line that repeats one of its batch."""
+    size, place = size.astype(np.int64), place.astype(np.int64)
+    more, found = np.zeros(len(word), np.bool_), [np.zeros(0, np.int64)] * 3
+    held = []
+    for side in (-1,) if asked is None else (-1, 1):
+        y, step = np.arange(len(word)) if asked is None else np.flatnonzero(asked[slots(doc, line)]), 0
+        while len(y):
+            step += 1
+            y = y[(y + side * step >= 0) & (y + side * step < len(word))]
+            x = y + side * step
+            near = (word[x] == word[y]) & (DEN * np.minimum(size[x], size[y]) >= NUM * np.maximum(size[x], size[y]))
+            x, y = x[near], y[near]
+            if asked is None and step > steps:
+                more |= np.isin(word, word[y])
+                break
+            both, apart = size[x] + size[y], np.bitwise_count(signature[x] ^ signature[y]).astype(np.int64)
+            need = -(-NUM * both // (NUM + DEN))
+            good = (np.minimum(size[x] - place[x], size[y] - place[y]) >= need) & (both - apart >= 2 * need)
+            a, b, apart = x[good], y[good], apart[good]
+            b_later = earlier(doc[b], line[b], doc[a], line[a])
+            same = (doc[a] == doc[b]) & (line[a] == line[b])
+            use = ~same if asked is None else ~same & b_later
+            held.append([np.where(b_later, b, a)[use], np.where(b_later, a, b)[use], apart[use]])
+            if asked is None and sum(len(h[0]) for h in held) > 2_000_000:
+                held = [closest(*map(np.concatenate, zip(*held)))]
+    if held:
+        found = [np.concatenate(c) for c in zip(*held)]
+    if asked is None and len(found[0]):
+        count = np.bincount(found[0], minlength=len(word))
+        more |= count >= CLOSEST
+        found = closest(*found)
+    pairs = np.stack([doc[found[0]], line[found[0]], doc[found[1]], line[found[1]]], 1).astype(np.int64)
+    left = np.stack([doc[more], line[more]], 1).astype(np.int64)
+    return np.unique(pairs, axis=0), np.unique(left, axis=0)
+
+
+FOUND = "kind string, doc long, line int, other_doc long, other_line int, slots array<long>"
+
+
+def candidates(postings: DataFrame, asked, steps: int) -> DataFrame:
+    """Rows of three kinds: candidate ``pair``, ``open`` line, and ``copy`` of a line of its batch."""
 
     def find(table: pa.Table) -> pa.Table:
-        doc, line, other_doc, other_line, more = close_pairs(unpack_all(table["postings"].to_pylist(), POSTING), hubs, asked and asked.value)
-        again = unpack_all([c for c in table["copies"].to_pylist() if c], ("<i8", "<i4"))
-        n, m = len(doc), len(again[0])
-        both = np.stack([slots(doc, line), slots(other_doc, other_line)], 1).reshape(-1) if n else np.zeros(0, np.int64)
+        pairs, left = close_pairs(unpack_all(table["postings"].to_pylist(), POSTING), steps, asked and asked.value)
+        again = np.stack(unpack_all([c for c in table["copies"].to_pylist() if c], ("<i8", "<i4")), 1).astype(np.int64)
+        rows = np.concatenate([pairs, np.tile(left, 2), np.tile(again, 2)])
+        both = np.stack([slots(rows[:, 0], rows[:, 1]), slots(rows[:, 2], rows[:, 3])], 1).reshape(-1)
+        kinds = np.repeat(["pair", "open", "copy"], [len(pairs), len(left), len(again)])
         return pa.table(
             {
-                "doc": np.concatenate([doc, again[0]]),
-                "line": pa.array(np.concatenate([line, again[1]]).astype(np.int32)),
-                "other_doc": np.concatenate([other_doc, again[0]]),
-                "other_line": pa.array(np.concatenate([other_line, again[1]]).astype(np.int32)),
-                "open": np.concatenate([more, np.zeros(m)]).astype(np.bool_),
-                "copy": np.arange(n + m) >= n,
-                "slots": pa.ListArray.from_arrays(pa.array(np.append(np.arange(n + 1) * 2, np.full(m, 2 * n)).astype(np.int32)), pa.array(both)),
+                "kind": pa.array(kinds, pa.string()),
+                "doc": rows[:, 0],
+                "line": pa.array(rows[:, 1].astype(np.int32)),
+                "other_doc": rows[:, 2],
+                "other_line": pa.array(rows[:, 3].astype(np.int32)),
+                "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 2), pa.array(both)),
             }
         )
 
-    return postings.groupBy("bucket").applyInArrow(find, PAIRS)
+    return postings.groupBy("bucket").applyInArrow(find, FOUND)
 
 
 def line_sets(texts: DataFrame, wanted) -> DataFrame:
@@ -204,10 +216,10 @@ def line_sets(texts: DataFrame, wanted) -> DataFrame:
                 offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(number[keep].astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(tokens.view(np.int64)))], names=["doc", "line", "tokens"])
 
-    return texts.mapInArrow(emit, "doc long, line int, tokens array<long>").dropDuplicates(["doc", "line"])
+    return texts.mapInArrow(emit, "doc long, line int, tokens array<long>")
 
 
-def repeated_lines(documents: DataFrame, hubs: int = HUBS) -> DataFrame:
+def repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame:
     """The lines to remove, each once: doc (NO_ID for a null doc_id) and line (from 0)."""
     share = documents.sparkSession.sparkContext.broadcast
     texts = pick(documents, "doc_id", "text")
@@ -216,26 +228,27 @@ def repeated_lines(documents: DataFrame, hubs: int = HUBS) -> DataFrame:
     keys = ["doc", "line"]
 
     def matches(found: DataFrame) -> DataFrame:
-        pairs = found.where("NOT copy AND (doc, line) <> (other_doc, other_line)").select("doc", "line", "other_doc", "other_line").distinct()
-        sets = line_sets(texts, share(slot_bitmap(found.where("NOT copy"), F.col("slots"))))
+        found = found.where("kind = 'pair'")
+        sets = line_sets(texts, share(slot_bitmap(found, F.col("slots"))))
+        pairs = found.select("doc", "line", "other_doc", "other_line").distinct()
         return verified(pairs, sets, keys, NUM, DEN).select(*keys)
 
-    found = candidates(line_postings(texts, levels, buckets), None, hubs).checkpoint()
-    removed = matches(found).union(found.where("copy").select(*keys)).distinct().checkpoint()
-    unsure = found.where("open").join(removed, keys, "left_anti").select(F.slice("slots", 1, 1).alias("slots"))
+    found = candidates(line_postings(texts, levels, buckets), None, steps).checkpoint()
+    removed = matches(found).union(found.where("kind = 'copy'").select(*keys)).distinct().checkpoint()
+    unsure = found.where("kind = 'open'").join(removed, keys, "left_anti")
     asked = slot_bitmap(unsure, F.col("slots"))
     if asked.any():
-        rest = candidates(line_postings(texts, levels, buckets), share(asked), hubs).checkpoint()
+        rest = candidates(line_postings(texts, levels, buckets), share(asked), steps).checkpoint()
         removed = removed.union(matches(rest)).distinct()
     return removed
 
 
-def remove_repeated_lines(documents: DataFrame, hubs: int = HUBS) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame:
     """The documents without repeated lines, with all their columns; ``n_chars`` follows the text.
 
     A document that had words and loses all of them goes; one without words stays as it is.
     """
-    gone = repeated_lines(documents, hubs).groupBy("doc").agg(F.collect_set("line").alias("gone"))
+    gone = repeated_lines(documents, steps).groupBy("doc").agg(F.collect_set("line").alias("gone"))
     plain = numbered(documents)
     doc_id, text = (f"_{position(documents, name)}" for name in ("doc_id", "text"))
     joined = plain.join(gone, F.coalesce(F.col(doc_id), F.lit(NO_ID)) == F.col("doc"), "left")

@@ -170,7 +170,7 @@ class Join:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[block.first : block.first + block.n_texts]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens.view(np.int64)))], names=["doc", "tokens"])
 
         chosen = self.only(pairs.select(F.explode(F.array("doc", "other_doc")).alias("doc")))
-        sets = chosen.mapInArrow(emit, "doc long, tokens array<long>").dropDuplicates(["doc"])
+        sets = chosen.mapInArrow(emit, "doc long, tokens array<long>")
         return verified(pairs, sets, ["doc"], self.num, self.den).selectExpr("doc AS a", "other_doc AS b")
 
     def only(self, docs: DataFrame) -> DataFrame:
