@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstrata.llm import line_dedup, mixing, near_duplicates, packing, quality, tokens
+from eventstrata.llm import line_dedup, mixing, near_duplicates, packing, quality, tokens, vector_search, warc
 from eventstrata.session import new_run_dir
 from eventstrata.sources.tables import read_table
 
@@ -45,3 +45,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def vector_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten closest vectors of every hundredth one, by exact inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and merge their indexes into capture histories."""
+    folder = new_run_dir(spark, "warc")
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.capture_histories(archives, folder)
