@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstrata.llm import line_dedup, mixing, near_duplicates, packing, quality, tokens, vector_search, warc
+from eventstrata.llm import language_model, line_dedup, mixing, near_duplicates, packing, quality, tokens, vector_search, warc
 from eventstrata.session import new_run_dir
 from eventstrata.sources.tables import read_table
 
@@ -58,3 +58,8 @@ def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "warc")
     archives = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.capture_histories(archives, folder)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a language model trained on six sevenths of them."""
+    return language_model.score_documents(read_table(spark, tables_dir, "documents"))
