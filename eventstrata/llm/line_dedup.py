@@ -3,12 +3,12 @@
 A line is the set of its lower-cased words. It goes when an earlier line (smaller doc_id, or the
 same document and further up) has a Jaccard similarity of at least 4/5 to it, whether or not that
 earlier line stays. Lines without a word always stay. The join is exact: rarity-ordered prefixes
-bring lines together, filters on length, position and a 64-bit signature drop most pairs, and the
+bring lines together, filters on length, position and a signature of 64 or 128 bits drop most pairs, and the
 exact overlap decides.
 
-Of lines with equal words in one batch only the first is compared with other batches. Lines that
-share a rare word meet in order of size, each with up to ``STEPS`` others, and only the ``CLOSEST``
-candidates of a line are compared exactly. Lines for which that leaves the answer open meet all
+Lines with equal words are found by their hashes, and of those in one batch only the first is
+compared with other batches. Lines that share a rare word meet in order of size, each with up to
+``STEPS`` others, and a line's ``CLOSEST`` candidates are compared exactly. Lines for which that leaves the answer open meet all
 others in a second step.
 
 Rows that repeat a doc_id count as one document. A null id comes before all others.
@@ -41,9 +41,10 @@ from eventstrata.llm.words import BASE, Block, blocks, line_spans, mix
 
 NUM, DEN = 4, 5
 STEPS = 1000
-CLOSEST = 4
+CLOSEST = 64
 WORDS_PER_BUCKET = 4_000_000
-POSTING = ("<u4", "<i8", "<i4", "<i4", "<i4", "<u8")  # word, doc, line, size, place, signature
+LONG_LINE = 80
+POSTING = ("<u4", "<i8", "<i4", "<i4", "<i4", "<u8", "<u8", "<u4")  # word, doc, line, size, place, signatures, key
 
 
 def words_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -83,13 +84,16 @@ def line_postings(texts: DataFrame, levels, buckets: int) -> DataFrame:
                 begin = np.cumsum(size) - size
                 with np.errstate(over="ignore"):
                     keys.append(mix(np.add.reduceat(mix(tokens * np.uint64(BASE)), begin)))
-                    bit = np.uint64(1) << (tokens * np.uint64(BASE) >> np.uint64(58))
-                signature = np.bitwise_xor.reduceat(bit, begin)
+                    spread = tokens * np.uint64(BASE)
+                bit, half = np.uint64(1) << (spread >> np.uint64(58)), (spread >> np.uint64(57) & np.uint64(1)).astype(np.bool_)
+                # long lines have 128 bits of signature, the others leave the second half empty
+                half &= (size > LONG_LINE)[owner]
+                signature = [np.bitwise_xor.reduceat(np.where(h, bit, np.uint64(0)), begin) for h in (~half, half)]
                 docs.append(ids[block.first + text])
                 lines.append(number)
                 near = place < prefix_lengths(size, NUM, DEN)[owner]
                 own = owner[near]
-                parts.append((tokens[near], own + count, size[own], place[near], signature[own]))
+                parts.append((tokens[near], own + count, size[own], place[near], signature[0][own], signature[1][own]))
                 count += len(text)
             if not docs:
                 continue
@@ -99,9 +103,9 @@ def line_postings(texts: DataFrame, levels, buckets: int) -> DataFrame:
             again[by[1:]] = (key[by[1:]] == key[by[:-1]]) & ((doc[by[1:]] != doc[by[:-1]]) | (line[by[1:]] != line[by[:-1]]))
             same_place = np.zeros(count, np.bool_)
             same_place[by[1:]] = (key[by[1:]] == key[by[:-1]]) & ~again[by[1:]]
-            word, item, size, place, signature = (np.concatenate([p[i] for p in parts]) for i in range(5))
-            keep = ~(again | same_place)[item]
-            word, item, size, place, signature = word[keep], item[keep], size[keep], place[keep], signature[keep]
+            columns = [np.concatenate([p[i] for p in parts]) for i in range(6)]
+            word, item, *rest = (c[~(again | same_place)[columns[1]]] for c in columns)
+            short_key = (key >> np.uint64(32)).astype("<u4")
             bucket = (word >> np.uint64(32)).astype(np.int64) % buckets
             by = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[by], np.arange(buckets + 1))
@@ -109,7 +113,7 @@ def line_postings(texts: DataFrame, levels, buckets: int) -> DataFrame:
             rows = []
             for b in np.flatnonzero(np.diff(cuts)):
                 i = by[cuts[b] : cuts[b + 1]]
-                rows.append((int(b), pack(word[i].astype("<u4"), doc[item[i]].astype("<i8"), line[item[i]].astype("<i4"), size[i].astype("<i4"), place[i].astype("<i4"), signature[i].astype("<u8")), copies))
+                rows.append((int(b), pack(word[i].astype("<u4"), doc[item[i]].astype("<i8"), line[item[i]].astype("<i4"), *(r[i].astype(k) for r, k in zip(rest, POSTING[3:7])), short_key[item[i]]), copies))
                 copies = None
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], names=["bucket", "postings", "copies"])
@@ -117,28 +121,30 @@ def line_postings(texts: DataFrame, levels, buckets: int) -> DataFrame:
     return texts.mapInArrow(post, "bucket int, postings binary, copies binary")
 
 
-def closest(later: np.ndarray, before: np.ndarray, apart: np.ndarray) -> list[np.ndarray]:
-    """The ``CLOSEST`` candidates of each later line."""
-    by = np.lexsort((before, apart, later))
-    later, before, apart = later[by], before[by], apart[by]
-    new = np.append(True, later[1:] != later[:-1])
-    place = np.arange(len(later)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-    return [later[place < CLOSEST], before[place < CLOSEST], apart[place < CLOSEST]]
+def closest(pairs: np.ndarray) -> np.ndarray:
+    """The ``CLOSEST`` candidates of each later line, from rows (later, before, apart)."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 2], pairs[:, 0]))]
+    new = np.append(True, pairs[1:, 0] != pairs[:-1, 0])
+    place = np.arange(len(pairs)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return pairs[place < CLOSEST]
 
 
-def close_pairs(postings: list[np.ndarray], steps: int, asked: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Candidates (doc, line, other_doc, other_line) among lines that share a prefix word; open lines.
+def close_pairs(postings: list[np.ndarray], steps: int, asked: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidates among lines that share a prefix word, repeated lines, and open lines.
 
     Lines of a word are compared in order of size, each with at most ``steps`` shorter ones, and a
-    later line keeps its closest candidates. Lines that may have more are open (doc, line). With
-    ``asked``, the lines in that bitmap meet all others and keep every candidate.
+    later line keeps its closest candidates (doc, line, other_doc, other_line, apart). Lines that
+    may have more are open. With ``asked``, the lines in that bitmap meet all others and keep
+    every candidate.
     """
-    word, doc, line, size, place, signature = postings
-    by = np.lexsort((line, doc, size, word))
-    word, doc, line, size, place, signature = (c[by] for c in (word, doc, line, size, place, signature))
+    by = np.argsort(postings[0].astype(np.uint64) << np.uint64(32) | postings[3].astype(np.uint64))
+    word = postings[0][by]
+    shared = np.zeros(len(word), np.bool_)
+    shared[1:] = word[1:] == word[:-1]
+    shared[:-1] |= shared[1:]
+    word, doc, line, size, place, one, two, key = (c[by[shared]] for c in postings)
     size, place = size.astype(np.int64), place.astype(np.int64)
-    more, found = np.zeros(len(word), np.bool_), [np.zeros(0, np.int64)] * 3
-    held = []
+    more, equal, held = np.zeros(len(word), np.bool_), np.zeros(len(word), np.bool_), [np.zeros((0, 3), np.int64)]
     for side in (-1,) if asked is None else (-1, 1):
         y, step = np.arange(len(word)) if asked is None else np.flatnonzero(asked[slots(doc, line)]), 0
         while len(y):
@@ -150,46 +156,53 @@ def close_pairs(postings: list[np.ndarray], steps: int, asked: np.ndarray | None
             if asked is None and step > steps:
                 more |= np.isin(word, word[y])
                 break
-            both, apart = size[x] + size[y], np.bitwise_count(signature[x] ^ signature[y]).astype(np.int64)
+            both = size[x] + size[y]
             need = -(-NUM * both // (NUM + DEN))
-            good = (np.minimum(size[x] - place[x], size[y] - place[y]) >= need) & (both - apart >= 2 * need)
-            a, b, apart = x[good], y[good], apart[good]
+            good = np.minimum(size[x] - place[x], size[y] - place[y]) >= need
+            a, b, both, need = x[good], y[good], both[good], need[good]
+            folded = (np.minimum(size[a], size[b]) <= LONG_LINE) & (np.maximum(size[a], size[b]) > LONG_LINE)
+            apart = np.where(folded, np.bitwise_count(one[a] ^ two[a] ^ one[b] ^ two[b]), np.bitwise_count(one[a] ^ one[b]) + np.bitwise_count(two[a] ^ two[b])).astype(np.int64)
             b_later = earlier(doc[b], line[b], doc[a], line[a])
-            same = (doc[a] == doc[b]) & (line[a] == line[b])
-            use = ~same if asked is None else ~same & b_later
-            held.append([np.where(b_later, b, a)[use], np.where(b_later, a, b)[use], apart[use]])
-            if asked is None and sum(len(h[0]) for h in held) > 2_000_000:
-                held = [closest(*map(np.concatenate, zip(*held)))]
-    if held:
-        found = [np.concatenate(c) for c in zip(*held)]
-    if asked is None and len(found[0]):
-        count = np.bincount(found[0], minlength=len(word))
-        more |= count >= CLOSEST
-        found = closest(*found)
-    pairs = np.stack([doc[found[0]], line[found[0]], doc[found[1]], line[found[1]]], 1).astype(np.int64)
-    left = np.stack([doc[more], line[more]], 1).astype(np.int64)
-    return np.unique(pairs, axis=0), np.unique(left, axis=0)
-
-
-FOUND = "kind string, doc long, line int, other_doc long, other_line int, slots array<long>"
+            good = (both - apart >= 2 * need) & ((doc[a] != doc[b]) | (line[a] != line[b]))
+            if asked is not None:
+                good &= b_later
+            a, b, apart, b_later = a[good], b[good], apart[good], b_later[good]
+            later, before = np.where(b_later, b, a), np.where(b_later, a, b)
+            same = (apart == 0) & (size[a] == size[b]) & (key[a] == key[b])  # 160 equal bits of hashes
+            equal[later[same]] = True
+            held.append(np.stack([later, before, apart], 1)[~same])
+            if asked is None and sum(map(len, held)) > 2_000_000:
+                held = [closest(np.concatenate(held))]
+    pairs = np.concatenate(held)
+    pairs = pairs[~equal[pairs[:, 0]]]
+    if asked is None:
+        more |= np.bincount(pairs[:, 0], minlength=len(word)) >= CLOSEST
+        pairs = closest(pairs)
+    places = np.stack([doc, line], 1).astype(np.int64)
+    rows = np.concatenate([places[pairs[:, 0]], places[pairs[:, 1]], pairs[:, 2:]], 1)
+    return np.unique(rows, axis=0), np.unique(places[equal], axis=0), np.unique(places[more & ~equal], axis=0)
+
+
+FOUND = "kind string, doc long, line int, other_doc long, other_line int, apart long, slots array<long>"
 
 
 def candidates(postings: DataFrame, asked, steps: int) -> DataFrame:
-    """Rows of three kinds: candidate ``pair``, ``open`` line, and ``copy`` of a line of its batch."""
+    """Rows of three kinds: candidate ``pair``, ``open`` line, and ``copy`` of an earlier line."""
 
     def find(table: pa.Table) -> pa.Table:
-        pairs, left = close_pairs(unpack_all(table["postings"].to_pylist(), POSTING), steps, asked and asked.value)
+        pairs, equal, left = close_pairs(unpack_all(table["postings"].to_pylist(), POSTING), steps, asked and asked.value)
         again = np.stack(unpack_all([c for c in table["copies"].to_pylist() if c], ("<i8", "<i4")), 1).astype(np.int64)
-        rows = np.concatenate([pairs, np.tile(left, 2), np.tile(again, 2)])
+        alone = np.concatenate([left, equal, again])
+        rows = np.concatenate([pairs, np.append(np.tile(alone, 2), np.zeros((len(alone), 1), np.int64), axis=1)])
         both = np.stack([slots(rows[:, 0], rows[:, 1]), slots(rows[:, 2], rows[:, 3])], 1).reshape(-1)
-        kinds = np.repeat(["pair", "open", "copy"], [len(pairs), len(left), len(again)])
         return pa.table(
             {
-                "kind": pa.array(kinds, pa.string()),
+                "kind": pa.array(np.repeat(["pair", "open", "copy"], [len(pairs), len(left), len(equal) + len(again)]), pa.string()),
                 "doc": rows[:, 0],
                 "line": pa.array(rows[:, 1].astype(np.int32)),
                 "other_doc": rows[:, 2],
                 "other_line": pa.array(rows[:, 3].astype(np.int32)),
+                "apart": rows[:, 4],
                 "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 2), pa.array(both)),
             }
         )
@@ -227,20 +240,21 @@ def repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame:
     levels, buckets = share(rarity_levels(counts)), max(16, int(counts.sum()) // WORDS_PER_BUCKET)
     keys = ["doc", "line"]
 
-    def matches(found: DataFrame) -> DataFrame:
-        found = found.where("kind = 'pair'")
-        sets = line_sets(texts, share(slot_bitmap(found, F.col("slots"))))
-        pairs = found.select("doc", "line", "other_doc", "other_line").distinct()
-        return verified(pairs, sets, keys, NUM, DEN).select(*keys)
-
-    found = candidates(line_postings(texts, levels, buckets), None, steps).checkpoint()
-    removed = matches(found).union(found.where("kind = 'copy'").select(*keys)).distinct().checkpoint()
-    unsure = found.where("kind = 'open'").join(removed, keys, "left_anti")
-    asked = slot_bitmap(unsure, F.col("slots"))
-    if asked.any():
-        rest = candidates(line_postings(texts, levels, buckets), share(asked), steps).checkpoint()
-        removed = removed.union(matches(rest)).distinct()
-    return removed
+    def search(asked) -> tuple[DataFrame, DataFrame]:
+        """Lines to remove, and open lines."""
+        found = candidates(line_postings(texts, levels, buckets), asked, steps).checkpoint()
+        gone = found.where("kind = 'copy'").select(*keys).distinct()
+        pairs = found.where("kind = 'pair'").join(gone, keys, "left_anti").drop("kind").checkpoint()
+        sets = line_sets(texts, share(slot_bitmap(pairs, F.col("slots")))).checkpoint()
+        # most lines are settled by their closest candidate
+        best = pairs.groupBy(*keys).agg(F.min(F.struct("apart", "other_doc", "other_line")).alias("best"))
+        gone = gone.union(verified(best.select(*keys, "best.other_doc", "best.other_line"), sets, keys, NUM, DEN).select(*keys)).checkpoint()
+        rest = pairs.join(gone, keys, "left_anti").select(*keys, "other_doc", "other_line").distinct()
+        return gone.union(verified(rest, sets, keys, NUM, DEN).select(*keys)).distinct().checkpoint(), found.where("kind = 'open'")
+
+    removed, left = search(None)
+    unsure = slot_bitmap(left.join(removed, keys, "left_anti").select(F.slice("slots", 1, 1).alias("slots")), F.col("slots"))
+    return removed.union(search(share(unsure))[0]).distinct() if unsure.any() else removed
 
 
 def remove_repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame:
