@@ -31,7 +31,7 @@ from eventstrata.llm.sets import NO_ID, pack, unpack
 from eventstrata.llm.words import blocks
 
 CONTEXTS = 256
-CHUNK_TOKENS = 3_000_000
+CHUNK_TOKENS = 2_000_000
 TOKENS_PER_BUCKET = 4_000_000
 SWEEPS = 4
 BURN_IN = 1
