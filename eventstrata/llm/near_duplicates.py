@@ -8,7 +8,7 @@ The join is exact. Every document lists the first n-grams of its set under sever
 all put rare n-grams first and differ in how they break ties. Linked documents share one under
 every order, so only pairs found under all of them reach the exact comparison. Documents with
 equal sets are linked by a key of the set, and a batch lists only the first of them. An n-gram
-that more than ``HUBS`` documents list compares each with the first ``HUBS``; links between the
+that more than ``HUBS`` documents list brings each together with the first ``HUBS``; links between the
 components this leaves apart are then searched among those documents without that limit.
 
 ``doc_id`` is an integer. Null ids count as one document before all others, and so do repeated
@@ -156,10 +156,29 @@ class Join:
         seen = found.groupBy("doc", "other_doc").agg(F.bit_or(F.expr("shiftleft(1, order)")).alias("seen"))
         return seen.where((F.col("doc") == F.col("other_doc")) | (F.col("seen") == (1 << orders) - 1)).select("doc", "other_doc")
 
+    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame) -> DataFrame:
+        """``links`` with those of the candidate pairs that join further documents.
+
+        A document's copies are left to the first of them. Each document is compared with the
+        smallest candidate first, and with others only where that leaves components apart.
+        """
+        first = copies.selectExpr("a AS copy", "b AS original")
+        pairs = pairs.where("doc <> other_doc")
+        for name in ("doc", "other_doc"):
+            pairs = pairs.join(first, pairs[name] == first.copy, "left").withColumn(name, F.coalesce("original", name)).drop("copy", "original")
+        pairs = pairs.where("doc <> other_doc").selectExpr("greatest(doc, other_doc) AS doc", "least(doc, other_doc) AS other_doc").distinct().checkpoint()
+        star = pairs.groupBy("doc").agg(F.min("other_doc").alias("other_doc"))
+        links = links.union(self.links(star)).checkpoint()
+        labels = smallest_reachable(links).checkpoint()
+        for name in ("doc", "other_doc"):
+            of = labels.selectExpr(f"node AS {name}_node", f"component AS {name}_component")
+            pairs = pairs.join(of, pairs[name] == of[f"{name}_node"], "left")
+        apart = pairs.where("coalesce(doc_component, doc) <> coalesce(other_doc_component, other_doc)").select("doc", "other_doc").checkpoint()
+        return links if apart.isEmpty() else links.union(self.links(apart)).checkpoint()
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs that match exactly, as (a, b)."""
         width, flat = self.width, np.zeros(1 << 20, np.uint8)
-        pairs = pairs.where("doc <> other_doc")
 
         def emit(batches):
             for batch in batches:
@@ -197,19 +216,17 @@ class Join:
         documents = posted.where("order = -1").select("postings").mapInArrow(unfold, summary)
         keys = ["n_shingles", "one", "two"]
         firsts = documents.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-        copies = documents.join(firsts, keys).selectExpr("doc AS a", "b")
+        copies = documents.join(firsts, keys).selectExpr("doc AS a", "b").distinct().checkpoint()
         found = self.candidates(posted, self.hubs).checkpoint()
-        links = copies.union(self.links(found)).checkpoint()
-        labels = smallest_reachable(links)
+        links = self.connect(found, copies, copies)
         crowded = found.where("doc = other_doc").select("doc")
         if not crowded.isEmpty():
-            labels = labels.checkpoint()
+            labels = smallest_reachable(links).checkpoint()
             known = crowded.join(labels, crowded.doc == labels.node, "left").selectExpr("doc", "coalesce(component, doc) AS component")
             texts = self.only(crowded).withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).join(known, "doc")
-            rest = self.links(self.candidates(self.postings(texts.select("doc_id", "text", "component")), None).checkpoint()).checkpoint()
-            if not rest.isEmpty():
-                links = links.union(rest)
-                labels = smallest_reachable(links)
+            rest = self.candidates(self.postings(texts.select("doc_id", "text", "component")), None).checkpoint()
+            links = self.connect(rest, links, copies)
+        labels = smallest_reachable(links)
         return documents.join(labels, documents.doc == labels.node, "left").selectExpr("doc", "n_shingles", "coalesce(component, doc) AS component")
 
 
