@@ -40,7 +40,7 @@ from eventstrata.llm.sets import (
 from eventstrata.llm.words import BASE, Block, blocks, line_spans, mix
 
 NUM, DEN = 4, 5
-STEPS = 1000
+STEPS = 5000
 CLOSEST = 64
 WORDS_PER_BUCKET = 4_000_000
 LONG_LINE = 80
