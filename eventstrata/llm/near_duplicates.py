@@ -6,7 +6,8 @@ an empty set and links with nothing.
 
 The join is exact. Every document lists the first n-grams of its set under several total orders;
 all put rare n-grams first and differ in how they break ties. Linked documents share one under
-every order, so only pairs found under all of them reach the exact comparison. Documents with
+every order, so only pairs found under all of them, and whose signatures allow it, reach the exact
+comparison. Documents with
 equal sets are linked by a key of the set, and a batch lists only the first of them. An n-gram
 that more than ``HUBS`` documents list brings each together with the first ``HUBS``; links between the
 components this leaves apart are then searched among those documents without that limit.
@@ -42,7 +43,8 @@ from eventstrata.llm.sets import (
 from eventstrata.llm.words import BASE, Block, blocks, mix, windows
 
 ORDERS = 3
-HUBS = 24
+HUBS = 4
+SIGNATURE_WORDS = 16
 GRAMS_PER_BUCKET = 8_000_000
 POSTING = ("<u4", "<i8", "<i4", "<i8")  # n-gram, doc, set size, component so far
 
@@ -75,6 +77,16 @@ def set_keys(tokens: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray,
     return size, one, two
 
 
+def signatures(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """1024 bits per set, each the parity of the tokens that fall on it.
+
+    Two sets differ in at least as many tokens as their signatures differ in bits.
+    """
+    bit = (tokens * np.uint64(BASE)) >> np.uint64(54)
+    odd = np.bincount(owner * 1024 + bit.astype(np.int64), minlength=n * 1024).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<i8").reshape(n, SIGNATURE_WORDS)
+
+
 def batch_ids(batch: pa.RecordBatch) -> np.ndarray:
     return pc.fill_null(batch.column("doc_id").cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
 
@@ -108,7 +120,7 @@ class Join:
             for batch in batches:
                 ids = batch_ids(batch)
                 labels = batch.column("component").to_numpy(zero_copy_only=False) if labelled else ids
-                parts, keys = [[] for _ in range(orders)], []
+                parts, keys, signs = [[] for _ in range(orders)], [], []
                 for block in blocks(batch.column("text")):
                     tokens, owner = grams(block, width)
                     for order in range(orders):
@@ -116,6 +128,7 @@ class Join:
                         size = np.bincount(whose, minlength=block.n_texts)
                         if order == 0:
                             keys.append(np.stack(set_keys(mine, whose, block.n_texts), 1))
+                            signs.append(signatures(mine, whose, block.n_texts))
                         near = place < prefix_lengths(size, num, den)[whose]
                         parts[order].append((mine[near], whose[near] + block.first, size[whose[near]]))
                 if not keys:
@@ -125,7 +138,7 @@ class Join:
                 use = np.ones(len(ids), np.bool_)
                 if not labelled:
                     use[by[1:]] = (key[by[1:]] != key[by[:-1]]).any(1)
-                rows = [(-1, 0, pack(ids, *key.T))]
+                rows = [(-1, 0, pack(ids, *key.T, np.concatenate(signs)))]
                 for order in range(orders):
                     gram, item, size = (np.concatenate([p[i] for p in parts[order]]) for i in range(3))
                     keep = use[item]
@@ -156,7 +169,17 @@ class Join:
         seen = found.groupBy("doc", "other_doc").agg(F.bit_or(F.expr("shiftleft(1, order)")).alias("seen"))
         return seen.where((F.col("doc") == F.col("other_doc")) | (F.col("seen") == (1 << orders) - 1)).select("doc", "other_doc")
 
-    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame) -> DataFrame:
+    def likely(self, pairs: DataFrame, documents: DataFrame) -> DataFrame:
+        """The pairs whose sizes and signatures leave a match possible."""
+        for name in ("doc", "other_doc"):
+            of = documents.selectExpr(f"doc AS {name}_id", f"n_shingles AS {name}_size", f"signature AS {name}_signature")
+            pairs = pairs.join(of, pairs[name] == of[f"{name}_id"])
+        both = "(doc_size + other_doc_size)"
+        apart = "aggregate(zip_with(doc_signature, other_doc_signature, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+        need = f"ceil({self.num} * {both} / {self.num + self.den})"
+        return pairs.where(f"{both} - {apart} >= 2 * {need}").select("doc", "other_doc").distinct()
+
+    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame, documents: DataFrame) -> DataFrame:
         """``links`` with those of the candidate pairs that join further documents.
 
         A document's copies are left to the first of them. Each document is compared with the
@@ -166,7 +189,8 @@ class Join:
         pairs = pairs.where("doc <> other_doc")
         for name in ("doc", "other_doc"):
             pairs = pairs.join(first, pairs[name] == first.copy, "left").withColumn(name, F.coalesce("original", name)).drop("copy", "original")
-        pairs = pairs.where("doc <> other_doc").selectExpr("greatest(doc, other_doc) AS doc", "least(doc, other_doc) AS other_doc").distinct().checkpoint()
+        pairs = pairs.where("doc <> other_doc").selectExpr("greatest(doc, other_doc) AS doc", "least(doc, other_doc) AS other_doc").distinct()
+        pairs = self.likely(pairs, documents).checkpoint()
         star = pairs.groupBy("doc").agg(F.min("other_doc").alias("other_doc"))
         links = links.union(self.links(star)).checkpoint()
         labels = smallest_reachable(links).checkpoint()
@@ -205,27 +229,29 @@ class Join:
     def components(self) -> DataFrame:
         """One row per document: doc, n_shingles, component."""
         posted = self.postings(self.texts).checkpoint()
-        summary = "doc long, n_shingles long, one long, two long"
+        summary = "doc long, n_shingles long, one long, two long, signature array<long>"
 
         def unfold(batches):
             for batch in batches:
                 for value in batch.column("postings").to_pylist():
-                    columns = unpack_all([value], ("<i8",) * 4)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "n_shingles", "one", "two"])
+                    *columns, signs = unpack_all([value], ("<i8",) * 4 + (f"({SIGNATURE_WORDS},)<i8",))
+                    offsets = pa.array(np.arange(len(signs) + 1, dtype=np.int32) * SIGNATURE_WORDS)
+                    lists = pa.ListArray.from_arrays(offsets, pa.array(signs.reshape(-1)))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], names=["doc", "n_shingles", "one", "two", "signature"])
 
         documents = posted.where("order = -1").select("postings").mapInArrow(unfold, summary)
         keys = ["n_shingles", "one", "two"]
         firsts = documents.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
         copies = documents.join(firsts, keys).selectExpr("doc AS a", "b").distinct().checkpoint()
         found = self.candidates(posted, self.hubs).checkpoint()
-        links = self.connect(found, copies, copies)
+        links = self.connect(found, copies, copies, documents)
         crowded = found.where("doc = other_doc").select("doc")
         if not crowded.isEmpty():
             labels = smallest_reachable(links).checkpoint()
             known = crowded.join(labels, crowded.doc == labels.node, "left").selectExpr("doc", "coalesce(component, doc) AS component")
             texts = self.only(crowded).withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).join(known, "doc")
             rest = self.candidates(self.postings(texts.select("doc_id", "text", "component")), None).checkpoint()
-            links = self.connect(rest, links, copies)
+            links = self.connect(rest, links, copies, documents)
         labels = smallest_reachable(links)
         return documents.join(labels, documents.doc == labels.node, "left").selectExpr("doc", "n_shingles", "coalesce(component, doc) AS component")
 

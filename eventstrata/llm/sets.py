@@ -27,7 +27,7 @@ NO_ID = -(1 << 63)
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns as one compressed value."""
+    """Equally long columns as one compressed value; a column may have several numbers a row."""
     body = b"".join(np.ascontiguousarray(c).tobytes() for c in columns)
     return np.array([len(columns[0]), len(body)], "<i8").tobytes() + pa.compress(body, "zstd", asbytes=True)
 
@@ -37,8 +37,10 @@ def unpack(value: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
     body = pa.decompress(value[16:], size, "zstd", asbytes=True) if n else b""
     out, at = [], 0
     for kind in kinds:
-        out.append(np.frombuffer(body, kind, n, at))
-        at += out[-1].nbytes
+        width = np.dtype(kind).shape
+        flat = np.frombuffer(body, np.dtype(kind).base, n * (width[0] if width else 1), at)
+        out.append(flat.reshape(n, *width))
+        at += flat.nbytes
     return out
 
 
