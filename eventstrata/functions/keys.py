@@ -6,12 +6,10 @@ both dates come from one clock reading, and trailing slashes are stripped from t
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOAD_DATE_SEGMENT = r"/load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)"
+LOAD_DATE_SEGMENT = r"(?:^|/)load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)"
 PREFIX_PATTERN = r"^(.*?)/load_date="
 
 
@@ -41,14 +39,6 @@ def raw_object_key(prefix: Column, clock: Column) -> Column:
     )
 
 
-def raw_object_key_for(prefix: str, clock: datetime) -> str:
-    """The same key built in Python, for a single batch named on the driver."""
-    return (
-        f"{prefix.rstrip('/')}/load_date={clock:%Y-%m-%d}"
-        f"/sample_events_{clock:%Y%m%dT%H%M%S%f}.csv"
-    )
-
-
 def load_date_of_key(key: Column) -> Column:
     """DATE in the key's ``load_date=YYYY-MM-DD`` segment, null when there is none."""
     text = F.regexp_extract(key, LOAD_DATE_SEGMENT, 1)

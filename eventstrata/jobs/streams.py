@@ -10,7 +10,7 @@ from eventstrata.schemas import SILVER_TABLE
 from eventstrata.session import new_run_dir
 from eventstrata.sinks.tables import VersionedTable
 from eventstrata.sources import tables as src
-from eventstrata.streaming.file_ingest import file_stream, start_file_ingest
+from eventstrata.streaming.file_ingest import start_file_ingest, table_stream
 from eventstrata.streaming.hourly_counts import hourly_counts_replay
 from eventstrata.streaming.silver_dedup import start_silver_dedup
 
@@ -20,7 +20,7 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-ingest")
     tables = _tables(spark, tables_dir, run)
     schema = src.batch_files(spark, tables_dir).schema
-    stream = file_stream(spark, tables_dir, "batch_files.parquet", schema)
+    stream = table_stream(spark, tables_dir, "batch_files", schema)
     start_file_ingest(stream, tables, f"{run}/checkpoint").awaitTermination()
     return bronze_with_target(tables)
 
@@ -30,7 +30,7 @@ def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-silver")
     silver = VersionedTable(spark, f"{run}/warehouse/{SILVER_TABLE}")
     schema = src.bronze_events(spark, tables_dir).schema
-    stream = file_stream(spark, tables_dir, "bronze_events.parquet", schema)
+    stream = table_stream(spark, tables_dir, "bronze_events", schema)
     start_silver_dedup(stream, silver, f"{run}/checkpoint").awaitTermination()
     return silver.read()
 

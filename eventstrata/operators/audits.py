@@ -226,13 +226,16 @@ def ingest_lag_percentiles(silver: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def distinct_events_approx(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct event ids per event date and type, plus exact rows."""
+def distinct_events_approx(bronze: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Sketched count of distinct event ids per event date and type, plus exact rows.
+
+    A sketch has at most 2^sketch_bits slots and stays exact while a group has few ids.
+    """
     return (
         bronze.where(F.col("event_ts").isNotNull())
         .groupBy(F.to_date("event_ts").alias("event_date"), "event_type")
         .agg(
-            F.approx_count_distinct("event_id", rsd).cast("double").alias("approx_ids"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(sketch_bits))).cast("double").alias("approx_ids"),
             F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         )
     )
@@ -287,14 +290,14 @@ def daily_type_volumes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def event_volume_anomalies(bronze: DataFrame, threshold: float = 3.5, min_days: int = 7) -> DataFrame:
+def event_volume_anomalies(bronze: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Flag days whose distinct-event volume of a type lies far from that type's usual level.
 
     The usual level is the median daily volume of the type over the days on which it occurs,
     and the spread is the median absolute deviation, scaled by 1.4826 to match a standard
     deviation under normal noise. A day is flagged when its robust z-score exceeds
     ``threshold`` in either direction, or, for a type whose spread is zero, when it differs
-    from the median at all. Types seen on fewer than ``min_days`` days are not judged.
+    from the median at all. ``n_days``, on how many days the type occurs, tells how much the level rests on.
     Medians come from mergeable quantile sketches, so no group is gathered whole.
     """
     daily = daily_type_volumes(bronze)
@@ -322,5 +325,6 @@ def event_volume_anomalies(bronze: DataFrame, threshold: float = 3.5, min_days:
         F.col("n_events").cast("bigint").alias("n_events"),
         "median_events",
         z.alias("robust_z"),
-        ((F.col("n_days") >= min_days) & far).alias("is_anomaly"),
+        F.col("n_days").cast("bigint").alias("n_days"),
+        far.alias("is_anomaly"),
     )

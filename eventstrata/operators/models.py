@@ -64,16 +64,10 @@ def daily_event_type_counts(silver: DataFrame) -> DataFrame:
 def merge_into_silver(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert bronze rows into an existing silver table, equal to a full rebuild.
 
-    Only the event_ids present in ``new_rows`` are touched: their current silver row competes
-    with the new versions, and the winner replaces it. The rest of silver passes through a
-    left anti join untouched. Both sides are partitioned by event_id, so at scale the merge
-    shuffles the new rows and the silver table once each.
+    Every current silver row competes with the new versions of its event_id, in one aggregation
+    that reads each side once.
     """
-    touched = new_rows.select(*BRONZE_COLUMNS)
-    kept = silver.join(touched.select("event_id").distinct(), ["event_id"], "left_anti")
-    contenders = silver.join(touched.select("event_id").distinct(), ["event_id"], "left_semi")
-    updated = silver_events(contenders.unionByName(touched))
-    return kept.unionByName(updated)
+    return silver_events(silver.select(*BRONZE_COLUMNS).unionByName(new_rows.select(*BRONZE_COLUMNS)))
 
 
 def touched_ids(new_rows: DataFrame) -> DataFrame:

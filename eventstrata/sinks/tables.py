@@ -37,10 +37,11 @@ class VersionedTable:
 
     def current(self) -> str | None:
         """Folder of the committed version, or None when the table has none yet."""
-        entries = self._entries()
-        if not entries:
-            return None
-        return self.files.read_text(f"{self._log()}/{max(entries, key=int)}").strip()
+        for entry in sorted(self._entries(), key=int, reverse=True):
+            version = self.files.read_text(f"{self._log()}/{entry}").strip()
+            if version:  # a writer that stopped while committing leaves an empty entry
+                return version
+        return None
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -96,11 +97,12 @@ class BronzeTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*ledgers)
 
-    def append(self, rows: DataFrame, file_ids: DataFrame, before_commit=None) -> bool:
+    def append(self, files: DataFrame, file_ids: DataFrame, to_rows, before_commit=None) -> bool:
         """Append the rows of the files listed in ``file_ids`` as one chunk.
 
-        The ledger of files is written first and the rows are selected by a semi join against
-        the stored ledger, so a chunk holds exactly the rows of the files its ledger names.
+        The ledger of files is written first. A semi join against it selects from ``files``, and
+        ``to_rows`` turns those into bronze rows, so a chunk holds exactly the rows of the files
+        its ledger names and other files' records are never unfolded.
         ``before_commit`` is called after the staging folder is complete and before it is
         renamed into the table; a stop at that point leaves the table unchanged. Returns False
         when there is nothing to append.
@@ -110,12 +112,15 @@ class BronzeTable:
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{staging}/{LEDGER}")
         if ledger.isEmpty():
             return False
-        chunk_rows = rows.join(ledger, ["file_id"], "left_semi").select(*BRONZE_COLUMNS)
+        chunk_rows = to_rows(files.join(ledger, ["file_id"], "left_semi")).select(*BRONZE_COLUMNS)
         chunk_rows.write.mode("append").parquet(staging)
         if before_commit is not None:
             before_commit()
         self.files.mkdirs(self._chunks())
-        return self.files.rename(staging, f"{self._chunks()}/{uuid.uuid4().hex}")
+        chunk = f"{self._chunks()}/{uuid.uuid4().hex}"
+        if not self.files.rename(staging, chunk):
+            raise OSError(f"The complete chunk {staging} could not be moved to {chunk}")
+        return True
 
     def appended(self) -> DataFrame:
         """Only the rows committed by appends, without the base dataset."""

@@ -108,7 +108,7 @@ def _scanner(body_col: str, names: list[str]):
 
 
 def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``utf8_ok`` and ``records`` to a DataFrame of bodies, keeping its other columns.
+    """Replace the bodies by ``utf8_ok`` and ``records``, keeping the other columns.
 
     ``records`` is ARRAY<STRUCT<record_no, event_id, event_type, event_ts, payload>>: one
     element per data record, numbered from 1 in file order. A field present but empty is '';
@@ -117,9 +117,9 @@ def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
     stays part of the first header name. A body that is not valid UTF-8 has no records and
     ``utf8_ok`` false.
     """
-    names = files.columns
+    names = [c for c in files.columns if c != body_col]
     schema = T.StructType(
-        list(files.schema.fields)
+        [files.schema[n] for n in names]
         + [T.StructField("utf8_ok", T.BooleanType()), T.StructField("records", RECORDS_TYPE)]
     )
     return files.mapInArrow(_scanner(body_col, names), schema)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from eventstrata.plans.ingest import IngestTables, ingest_files
 
 
-def file_stream(spark: SparkSession, folder: str, name_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream of delivered-file rows from parquet files in ``folder`` matching ``name_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+def table_stream(spark: SparkSession, tables_dir: str, table: str, schema, max_files: int | None = None) -> DataFrame:
+    """The parquet table ``{tables_dir}/{table}.parquet``, a single file or a folder of files, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # a stream takes a folder or a pattern, and this pattern matches the table in either form
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def start_file_ingest(stream: DataFrame, tables: IngestTables, checkpoint: str, available_now: bool = True):

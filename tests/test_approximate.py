@@ -39,9 +39,11 @@ def test_task_duration_percentiles(spark, small):
         assert _exact_rank_ok(durations, 0.95, got[task].p95, tolerance)
 
 
-def test_distinct_ids_within_five_percent(spark, small):
+def test_distinct_ids_within_five_percent(spark, data_root):
     from pyspark.sql import functions as F
 
+    small = os.path.join(data_root, "sf0.1")
+
     bronze = spark.read.parquet(os.path.join(small, "bronze_events.parquet"))
     exact = {
         (r["d"], r["event_type"]): (r["n"], r["rows"])

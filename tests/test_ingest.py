@@ -102,13 +102,13 @@ def test_delivered_files_from_a_folder(spark, workdir):
 
     folder = os.path.join(workdir, "landing", "day")
     os.makedirs(folder)
-    for name, body in (("a.csv", GOOD), ("b.csv", BAD), ("notes.txt", b"not a batch")):
+    for name, body in (("a.csv", GOOD), ("b.csv", BAD), ("empty.csv", b""), ("notes.txt", b"not a batch")):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(body)
     os.utime(os.path.join(folder, "a.csv"), (1774900000, 1774900000))
     files = delivered_files(spark, os.path.join(workdir, "landing"), target="dev", run_id="manual__x")
     rows = {os.path.basename(r.file_name): r for r in files.collect()}
-    assert set(rows) == {"a.csv", "b.csv"}
+    assert set(rows) == {"a.csv", "b.csv", "empty.csv"} and rows["empty.csv"].body == b""
     assert rows["a.csv"].body == GOOD and rows["a.csv"].target == "dev"
     assert rows["a.csv"].arrived_at == datetime.datetime(2026, 3, 30, 19, 46, 40)
     t = tables(spark, workdir)

@@ -109,3 +109,14 @@ def test_file_ingest_stream_restarted_between_arrivals(spark, workdir):
     got = rows_of(bronze_with_target(stream_tables))
     assert got == rows_of(bronze_with_target(batch_tables))
     assert len(got) == 6
+
+
+def test_table_streams_read_single_files_and_folders(spark, small, workdir):
+    from eventstrata.jobs import ingest, models, streams
+
+    folder = os.path.join(workdir, "tables")
+    for name in ("batch_files", "bronze_events"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for tables in (small, folder):
+        assert rows_of(streams.stream_file_ingest(spark, tables)) == rows_of(ingest.bronze_append(spark, small))
+        assert rows_of(streams.stream_silver_dedup(spark, tables)) == rows_of(models.silver_events(spark, small))
