@@ -32,7 +32,7 @@ from eventstrata.llm.words import blocks
 
 CONTEXTS = 256
 CHUNK_TOKENS = 2_000_000
-TOKENS_PER_BUCKET = 4_000_000
+TOKENS_PER_BUCKET = 2_000_000
 SWEEPS = 4
 BURN_IN = 1
 STRENGTH = 1.0

@@ -42,7 +42,7 @@ from eventstrata.llm.words import BASE, Block, blocks, line_spans, mix
 NUM, DEN = 4, 5
 STEPS = 5000
 CLOSEST = 64
-WORDS_PER_BUCKET = 4_000_000
+WORDS_PER_BUCKET = 1_000_000
 LONG_LINE = 80
 POSTING = ("<u4", "<i8", "<i4", "<i4", "<i4", "<u8", "<u8", "<u4")  # word, doc, line, size, place, signatures, key
 

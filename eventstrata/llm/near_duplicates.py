@@ -45,7 +45,7 @@ from eventstrata.llm.words import BASE, Block, blocks, mix, windows
 ORDERS = 3
 HUBS = 4
 SIGNATURE_WORDS = 16
-GRAMS_PER_BUCKET = 8_000_000
+GRAMS_PER_BUCKET = 2_000_000
 POSTING = ("<u4", "<i8", "<i4", "<i8")  # n-gram, doc, set size, component so far
 
 
