@@ -46,7 +46,7 @@ ORDERS = 3
 HUBS = 4
 SIGNATURE_WORDS = 16
 GRAMS_PER_BUCKET = 2_000_000
-POSTING = ("<u4", "<i8", "<i4", "<i8")  # n-gram, doc, set size, component so far
+POSTING = ("<u4", "<i8", "<i4", "<i8", "(4,)<i8")  # n-gram, doc, set size, component so far, short signature
 
 
 def grams(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +138,10 @@ class Join:
                 use = np.ones(len(ids), np.bool_)
                 if not labelled:
                     use[by[1:]] = (key[by[1:]] != key[by[:-1]]).any(1)
-                rows = [(-1, 0, pack(ids, *key.T, np.concatenate(signs)))]
+                sign = np.concatenate(signs)
+                rows = [(-1, 0, pack(ids, *key.T, sign))]
+                # only the second search, among few documents, sends signatures along
+                short = np.bitwise_xor.reduce(sign.reshape(len(ids), 4, 4), 1) if labelled else np.zeros((len(ids), 4), "<i8")
                 for order in range(orders):
                     gram, item, size = (np.concatenate([p[i] for p in parts[order]]) for i in range(3))
                     keep = use[item]
@@ -148,7 +151,7 @@ class Join:
                     cuts = np.searchsorted(bucket[by], np.arange(buckets + 1))
                     for b in np.flatnonzero(np.diff(cuts)):
                         i = by[cuts[b] : cuts[b + 1]]
-                        rows.append((order, int(b), pack(gram[i].astype("<u4"), ids[item[i]].astype("<i8"), size[i].astype("<i4"), labels[item[i]].astype("<i8"))))
+                        rows.append((order, int(b), pack(gram[i].astype("<u4"), ids[item[i]].astype("<i8"), size[i].astype("<i4"), labels[item[i]].astype("<i8"), short[item[i]])))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary()))], names=["order", "bucket", "postings"])
 
@@ -263,7 +266,7 @@ def shared_grams(postings: list[np.ndarray], num: int, den: int, hubs: int | Non
     lists are paired with themselves as well. Without, a list's largest component meets only the
     documents outside it, which leaves nothing to do where all are linked already.
     """
-    gram, doc, size, component = postings
+    gram, doc, size, component, sign = postings
     if not len(gram):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     major = np.zeros(len(gram), np.bool_)
@@ -278,7 +281,8 @@ def shared_grams(postings: list[np.ndarray], num: int, den: int, hubs: int | Non
         largest[order[np.append(first_gram[order[1:]] != first_gram[order[:-1]], True)]] = True
         major[by] = largest[run]
     by = np.lexsort((doc, major, gram))
-    gram, doc, size, component, major = (c[by] for c in (gram, doc, size, component, major))
+    gram, doc, size, component, major, sign = (c[by] for c in (gram, doc, size, component, major, sign))
+    size = size.astype(np.int64)
     new = np.append(True, gram[1:] != gram[:-1])
     which = np.cumsum(new) - 1
     first = np.flatnonzero(new)
@@ -289,8 +293,11 @@ def shared_grams(postings: list[np.ndarray], num: int, den: int, hubs: int | Non
     y, step, pairs = np.flatnonzero(limit > 0), 0, []
     while len(y):
         x = first[which[y]] + step
-        good = (component[x] != component[y]) & (doc[x] != doc[y]) & (den * np.minimum(size[x], size[y]).astype(np.int64) >= num * np.maximum(size[x], size[y]).astype(np.int64))
-        a, b = doc[y[good]], doc[x[good]]
+        good = (component[x] != component[y]) & (doc[x] != doc[y]) & (den * np.minimum(size[x], size[y]) >= num * np.maximum(size[x], size[y]))
+        x, y_good = x[good], y[good]
+        both = size[x] + size[y_good]
+        possible = both - np.bitwise_count(sign[x] ^ sign[y_good]).sum(1, dtype=np.int64) >= 2 * -(-num * both // (num + den))
+        a, b = doc[y_good[possible]], doc[x[possible]]
         pairs.append(np.stack([np.maximum(a, b), np.minimum(a, b)], 1))
         step += 1
         y = y[limit[y] > step]
