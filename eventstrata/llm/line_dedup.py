@@ -168,7 +168,7 @@ def close_pairs(postings: list[np.ndarray], steps: int, asked: np.ndarray | None
                 good &= b_later
             a, b, apart, b_later = a[good], b[good], apart[good], b_later[good]
             later, before = np.where(b_later, b, a), np.where(b_later, a, b)
-            same = (apart == 0) & (size[a] == size[b]) & (key[a] == key[b])  # 160 equal bits of hashes
+            same = (apart == 0) & (size[a] == size[b]) & (key[a] == key[b])  # 96 equal bits of hashes, 160 in long lines
             equal[later[same]] = True
             held.append(np.stack([later, before, apart], 1)[~same])
             if asked is None and sum(map(len, held)) > 2_000_000:
