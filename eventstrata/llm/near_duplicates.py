@@ -43,6 +43,7 @@ from eventstrata.llm.sets import (
 from eventstrata.llm.words import BASE, Block, blocks, mix, windows
 
 ORDERS = 3
+ORDERS_AGAIN = 2  #: in the second search, where signatures do most of the filtering
 HUBS = 4
 SIGNATURE_WORDS = 16
 GRAMS_PER_BUCKET = 2_000_000
@@ -97,6 +98,7 @@ class Join:
     def __init__(self, documents: DataFrame, width: int, num: int, den: int, orders: int = ORDERS, hubs: int = HUBS):
         self.texts = pick(documents, "doc_id", "text")
         self.width, self.num, self.den, self.orders, self.hubs = width, num, den, orders, hubs
+        self.orders_again = min(orders, ORDERS_AGAIN)
         self.share = documents.sparkSession.sparkContext.broadcast
 
         def grams_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -113,8 +115,9 @@ class Join:
         Order -1 has each document's set size and two keys of its set instead. ``texts`` may carry
         the ``component`` found so far; repeated sets then stay in the lists.
         """
-        width, num, den, orders, buckets, levels = self.width, self.num, self.den, self.orders, self.buckets, self.levels
+        width, num, den, buckets, levels = self.width, self.num, self.den, self.buckets, self.levels
         labelled = "component" in texts.columns
+        orders = self.orders_again if labelled else self.orders
 
         def post(batches):
             for batch in batches:
@@ -162,7 +165,8 @@ class Join:
 
         A document in a list of more than ``hubs`` + 1 also comes as a pair with itself.
         """
-        num, den, orders = self.num, self.den, self.orders
+        num, den = self.num, self.den
+        orders = self.orders_again if hubs is None else self.orders
 
         def find(table: pa.Table) -> pa.Table:
             doc, other = shared_grams(unpack_all(table["postings"].to_pylist(), POSTING), num, den, hubs)
@@ -182,26 +186,30 @@ class Join:
         need = f"ceil({self.num} * {both} / {self.num + self.den})"
         return pairs.where(f"{both} - {apart} >= 2 * {need}").select("doc", "other_doc").distinct()
 
-    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame, documents: DataFrame) -> DataFrame:
-        """``links`` with those of the candidate pairs that join further documents.
+    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame, documents: DataFrame, settled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """``links`` with those of the candidate pairs that join further documents, and all pairs settled.
 
         A document's copies are left to the first of them. Each document is compared with the
-        smallest candidate first, and with others only where that leaves components apart.
+        smallest candidate first, and with others only where that leaves components apart. No
+        pair is compared twice, nor any that an earlier search has ``settled``.
         """
         first = copies.selectExpr("a AS copy", "b AS original")
         pairs = pairs.where("doc <> other_doc")
         for name in ("doc", "other_doc"):
             pairs = pairs.join(first, pairs[name] == first.copy, "left").withColumn(name, F.coalesce("original", name)).drop("copy", "original")
         pairs = pairs.where("doc <> other_doc").selectExpr("greatest(doc, other_doc) AS doc", "least(doc, other_doc) AS other_doc").distinct()
+        if settled is not None:
+            pairs = pairs.join(settled, ["doc", "other_doc"], "left_anti")
         pairs = self.likely(pairs, documents).checkpoint()
         star = pairs.groupBy("doc").agg(F.min("other_doc").alias("other_doc"))
         links = links.union(self.links(star)).checkpoint()
         labels = smallest_reachable(links).checkpoint()
+        settled, pairs = pairs, pairs.join(star, ["doc", "other_doc"], "left_anti")
         for name in ("doc", "other_doc"):
             of = labels.selectExpr(f"node AS {name}_node", f"component AS {name}_component")
             pairs = pairs.join(of, pairs[name] == of[f"{name}_node"], "left")
         apart = pairs.where("coalesce(doc_component, doc) <> coalesce(other_doc_component, other_doc)").select("doc", "other_doc").checkpoint()
-        return links if apart.isEmpty() else links.union(self.links(apart)).checkpoint()
+        return links if apart.isEmpty() else links.union(self.links(apart)).checkpoint(), settled
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs that match exactly, as (a, b)."""
@@ -247,14 +255,14 @@ class Join:
         firsts = documents.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
         copies = documents.join(firsts, keys).selectExpr("doc AS a", "b").distinct().checkpoint()
         found = self.candidates(posted, self.hubs).checkpoint()
-        links = self.connect(found, copies, copies, documents)
+        links, settled = self.connect(found, copies, copies, documents)
         crowded = found.where("doc = other_doc").select("doc")
         if not crowded.isEmpty():
             labels = smallest_reachable(links).checkpoint()
             known = crowded.join(labels, crowded.doc == labels.node, "left").selectExpr("doc", "coalesce(component, doc) AS component")
             texts = self.only(crowded).withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).join(known, "doc")
             rest = self.candidates(self.postings(texts.select("doc_id", "text", "component")), None).checkpoint()
-            links = self.connect(rest, links, copies, documents)
+            links, _ = self.connect(rest, links, copies, documents, settled)
         labels = smallest_reachable(links)
         return documents.join(labels, documents.doc == labels.node, "left").selectExpr("doc", "n_shingles", "coalesce(component, doc) AS component")
 
