@@ -11,7 +11,7 @@ from eventstrata.session import new_run_dir
 from eventstrata.sinks.tables import VersionedTable
 from eventstrata.sources import tables as src
 from eventstrata.streaming.file_ingest import start_file_ingest, table_stream
-from eventstrata.streaming.hourly_counts import hourly_counts_replay
+from eventstrata.streaming.hourly_counts import COUNT_COLUMNS, start_hourly_counts
 from eventstrata.streaming.silver_dedup import start_silver_dedup
 
 
@@ -36,5 +36,10 @@ def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final hourly counts of the watermarked stream, one load batch per micro-batch."""
-    return hourly_counts_replay(src.bronze_events(spark, tables_dir))
+    """Count bronze, read as a stream, per hour and type; returns the stored counts."""
+    run = new_run_dir(spark, "stream-hours")
+    counts = VersionedTable(spark, f"{run}/hourly_counts")
+    schema = src.bronze_events(spark, tables_dir).schema
+    stream = table_stream(spark, tables_dir, "bronze_events", schema)
+    start_hourly_counts(stream, counts, f"{run}/checkpoint").awaitTermination()
+    return counts.read().select(*COUNT_COLUMNS)

@@ -1,13 +1,11 @@
-"""Hourly event counts per type from bronze loads, with late rows dropped by a watermark.
-
-The streaming job groups rows by the clock hour of event_ts under a 6-hour watermark. Spark
-advances the watermark after each micro-batch to the largest event_ts seen so far minus the
-delay, and drops a row whose hour window ends at or before the watermark of its batch. Window
-state lives in the checkpoint, so a restarted query continues with the same windows.
-
-``hourly_counts_replay`` computes the same final counts as a batch job, for a stream that
-receives one load batch per micro-batch in load order: the watermark before batch k is the
-running maximum of event_ts over batches 1..k-1 minus the delay.
+"""Hourly event counts per type from bronze loads, without rows that come after their hour closed.
+
+A load batch is the rows of one (ingested_at, raw_object_key), and load batches follow one another
+in that order. The watermark of a load batch is the latest event_ts of all earlier ones minus six
+hours; rows whose clock hour ended by then are dropped. Spark's own watermark moves once per
+micro-batch, however many loads that holds, so the stream keeps its own: the counts, the latest
+event_ts and the number of the last micro-batch are stored together, as one table version. A
+restarted query goes on from there, and a repeated micro-batch adds nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventstrata.functions.timestamps import utc_wall_clock
-from eventstrata.operators.audits import micros_between
 from eventstrata.operators.sequence import running_max
+from eventstrata.session import checkpoint_root
 from eventstrata.sinks.tables import VersionedTable
 
-WATERMARK_DELAY = "6 hours"
-WINDOW = "1 hour"
+DELAY_HOURS = 6
+COUNT_COLUMNS = ["window_start", "event_type", "event_count"]
 
 
 def hour_start(ts: Column) -> Column:
@@ -29,76 +26,58 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def hourly_counts_replay(bronze: DataFrame, delay_hours: int = 6) -> DataFrame:
-    """Final window counts of the stream, computed in batch from the whole bronze table."""
-    batch = ["ingested_at", "raw_object_key"]
-    rows = bronze.where(F.col("event_ts").isNotNull())
-    per_batch = rows.groupBy(*batch).agg(F.max("event_ts").alias("batch_max"))
-    marks = running_max(per_batch, batch, "batch_max", "seen_max", exclusive=True).select(
-        *batch, (F.col("seen_max") - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("watermark")
-    )
-    start = hour_start(F.col("event_ts"))
-    kept = rows.join(marks, batch).where(
-        F.col("watermark").isNull() | ((start + F.expr("INTERVAL 1 HOUR")) > F.col("watermark"))
-    )
-    return kept.groupBy(start.alias("window_start"), "event_type").agg(
-        F.count(F.lit(1)).cast("bigint").alias("event_count")
+def counts_per_load(rows: DataFrame) -> DataFrame:
+    """Rows and latest event_ts per load batch, clock hour and type; rows without event_ts are left out."""
+    return (
+        rows.where(F.col("event_ts").isNotNull())
+        .groupBy("ingested_at", "raw_object_key", hour_start(F.col("event_ts")).alias("window_start"), "event_type")
+        .agg(F.count(F.lit(1)).alias("event_count"), F.max("event_ts").alias("latest"))
     )
 
 
-EPOCH = "1970-01-01 00:00:00"
+def counts_in_time(counted: DataFrame, seen_until: str | None = None, delay_hours: int = DELAY_HOURS) -> DataFrame:
+    """Counts per hour and type of the load batches in ``counted``, without those that came too late.
 
-
-def as_instant(ts: Column) -> Column:
-    """The TIMESTAMP whose UTC reading is the zone-less wall clock ``ts``.
-
-    Watermarks need a zone-aware TIMESTAMP. Mapping the wall clock to the instant with the
-    same UTC reading keeps hours aligned to the wall clock in every session zone.
+    ``seen_until`` is the latest event_ts of all load batches before these, if there were any.
     """
-    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """Inverse of :func:`as_instant`."""
-    return utc_wall_clock(instant)
-
-
-def hourly_counts_stream(bronze_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: running counts per (hour window, exact event_type)."""
-    rows = (
-        bronze_stream.where(F.col("event_ts").isNotNull())
-        .withColumn("event_time", as_instant(F.col("event_ts")))
-        .withWatermark("event_time", WATERMARK_DELAY)
+    load = ["ingested_at", "raw_object_key"]
+    latest = counted.groupBy(*load).agg(F.max("latest").alias("latest"))
+    marks = running_max(latest, load, "latest", "seen", exclusive=True).select(
+        F.col("ingested_at").alias("load_time"),
+        F.col("raw_object_key").alias("load_key"),
+        (F.greatest("seen", F.lit(seen_until).cast("timestamp_ntz")) - F.expr(f"INTERVAL {delay_hours} HOURS")).alias("watermark"),
     )
-    return rows.groupBy(F.window("event_time", WINDOW), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    same_load = F.col("ingested_at").eqNullSafe(F.col("load_time")) & F.col("raw_object_key").eqNullSafe(F.col("load_key"))
+    is_open = F.col("watermark").isNull() | (F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.col("watermark"))
+    kept = counted.join(marks, same_load).where(is_open)
+    return kept.groupBy("window_start", "event_type").agg(F.sum("event_count").alias("event_count"))
 
 
 def start_hourly_counts(bronze_stream: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Run the windowed counts in update mode, upserting changed windows into ``table``."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            as_wall_clock(F.col("window.start")).alias("window_start"),
-            "event_type",
-            F.col("event_count").cast("bigint").alias("event_count"),
-        )
+    """Start the stream that keeps the hourly counts in ``table``; returns the StreamingQuery.
+
+    Every load batch must arrive whole, within one micro-batch, and not before an earlier one.
+    ``table`` belongs to the stream of this ``checkpoint``; other streams need their own.
+    """
+    checkpoint_root(bronze_stream.sparkSession)
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        counted = counts_per_load(batch).checkpoint()
+        seen_until, stored = None, None
         if table.exists():
-            current = table.read()
-            keys = changed.select(F.col("window_start").alias("k_start"), F.col("event_type").alias("k_type"))
-            kept = current.join(
-                keys,
-                (current["window_start"] == keys["k_start"]) & current["event_type"].eqNullSafe(keys["k_type"]),
-                "left_anti",
-            )
-            table.replace(kept.unionByName(changed))
-        else:
-            table.replace(changed)
-
-    writer = (
-        hourly_counts_stream(bronze_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
+            stored = table.read()
+            state = stored.select(F.max("seen_until").cast("string").alias("seen_until"), F.max("batch_id").alias("batch_id")).first()
+            if state.batch_id is not None and state.batch_id >= batch_id:
+                return
+            seen_until = state.seen_until
+        latest = counted.select(F.max("latest").cast("string").alias("latest")).first().latest
+        counts = counts_in_time(counted, seen_until)
+        if stored is not None:
+            both = stored.select(*COUNT_COLUMNS).unionByName(counts)
+            counts = both.groupBy("window_start", "event_type").agg(F.sum("event_count").alias("event_count"))
+        until = F.greatest(*[F.lit(t).cast("timestamp_ntz") for t in (seen_until, latest)])
+        table.replace(counts.withColumns({"seen_until": until, "batch_id": F.lit(batch_id).cast("bigint")}))
+
+    writer = bronze_stream.writeStream.foreachBatch(add_counts).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

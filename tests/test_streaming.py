@@ -2,13 +2,14 @@
 
 import os
 
+import pytest
 from helpers import bronze_row, rows_of
 from pyspark.sql import functions as F
 
 from eventstrata.operators.models import silver_events
 from eventstrata.schemas import BRONZE_SCHEMA
 from eventstrata.sinks.tables import VersionedTable
-from eventstrata.streaming.hourly_counts import hourly_counts_replay, start_hourly_counts
+from eventstrata.streaming.hourly_counts import COUNT_COLUMNS, start_hourly_counts
 from eventstrata.streaming.silver_dedup import start_silver_dedup
 
 K = "raw/sample_events/load_date=2026-01-0{}/b{}.csv"
@@ -39,21 +40,32 @@ def feed(spark, folder, i, rows):
 
 
 def stream_of(spark, folder):
-    return spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def test_hourly_counts_stream_equals_replay(spark, workdir):
+@pytest.mark.parametrize("starts", [[3], [1, 2], [1, 1, 1]])
+def test_hourly_counts_over_several_batches_and_restarts(spark, workdir, starts):
     source = os.path.join(workdir, "source")
     os.makedirs(source)
     table = VersionedTable(spark, os.path.join(workdir, "counts"))
-    for i, rows in enumerate(BATCHES):
-        feed(spark, source, i, rows)
+    fed = 0
+    for more in starts:
+        for i in range(fed, fed + more):
+            feed(spark, source, i, BATCHES[i])
+        fed += more
         start_hourly_counts(stream_of(spark, source), table, os.path.join(workdir, "cp")).awaitTermination()
-    everything = spark.createDataFrame([r for b in BATCHES for r in b], BRONZE_SCHEMA)
-    expected = rows_of(hourly_counts_replay(everything))
-    assert rows_of(table.read()) == expected
-    hours = {r.window_start.hour for r in table.read().collect()}
-    assert 13 not in hours and 14 in hours
+    got = {(r.window_start.hour, r.event_type): r.event_count for r in table.read().collect()}
+    assert got == {(10, "click"): 2, (11, "view"): 1, (20, "click"): 1, (14, "view"): 2}
+
+
+def test_repeated_micro_batch_adds_nothing(spark, workdir):
+    source = os.path.join(workdir, "source")
+    feed(spark, source, 0, BATCHES[0])
+    table = VersionedTable(spark, os.path.join(workdir, "counts"))
+    for checkpoint in ("first", "second"):  # a new checkpoint delivers batch 0 again
+        start_hourly_counts(stream_of(spark, source), table, os.path.join(workdir, checkpoint)).awaitTermination()
+    assert sorted(r.event_count for r in table.read().select(*COUNT_COLUMNS).collect()) == [1, 1]
 
 
 def test_silver_stream_equals_rebuild(spark, workdir):
