@@ -33,6 +33,7 @@ from eventstrata.llm.sets import NO_ID
 from eventstrata.sinks.raw_zone import arrow_filesystem
 
 ARCHIVE_BYTES = 64 << 20
+READ_BYTES = 16 << 10  #: unpacked at a time; what follows a record is copied with it
 RANGE_ROWS = 20_000
 SAMPLE_ROWS = 20_000
 FIRST_CAPTURE = datetime.datetime(2024, 1, 1)
@@ -82,11 +83,15 @@ def capture_record(page: dict, payload: bytes) -> bytes:
 
 def read_records(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
     """Offset, length, headers and block of every record."""
-    at = 0
+    at, view = 0, memoryview(archive)
     while at < len(archive):
-        member = zlib.decompressobj(31)
-        body = member.decompress(memoryview(archive)[at:]) + member.flush()
-        length = len(archive) - at - len(member.unused_data)
+        member, end, parts = zlib.decompressobj(31), at, []
+        while not member.eof:
+            if end >= len(archive):
+                raise EOFError(f"The record at byte {at} is cut short")
+            parts.append(member.decompress(view[end : end + READ_BYTES]))
+            end = min(end + READ_BYTES, len(archive))
+        length, body = end - at - len(member.unused_data), b"".join(parts)
         head, _, rest = body.partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
         yield at, length, headers, rest[: int(headers["Content-Length"])]
