@@ -186,8 +186,8 @@ class Join:
         need = f"ceil({self.num} * {both} / {self.num + self.den})"
         return pairs.where(f"{both} - {apart} >= 2 * {need}").select("doc", "other_doc").distinct()
 
-    def connect(self, pairs: DataFrame, links: DataFrame, copies: DataFrame, documents: DataFrame, settled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """``links`` with those of the candidate pairs that join further documents, and all pairs settled.
+    def connect(self, pairs: DataFrame, known: DataFrame, copies: DataFrame, documents: DataFrame, settled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Components (node, component) after adding matching pairs to the ``known`` ones; all pairs settled.
 
         A document's copies are left to the first of them. Each document is compared with the
         smallest candidate first, and with others only where that leaves components apart. No
@@ -202,14 +202,13 @@ class Join:
             pairs = pairs.join(settled, ["doc", "other_doc"], "left_anti")
         pairs = self.likely(pairs, documents).checkpoint()
         star = pairs.groupBy("doc").agg(F.min("other_doc").alias("other_doc"))
-        links = links.union(self.links(star)).checkpoint()
-        labels = smallest_reachable(links).checkpoint()
+        labels = smallest_reachable(self.links(star).union(known))
         settled, pairs = pairs, pairs.join(star, ["doc", "other_doc"], "left_anti")
         for name in ("doc", "other_doc"):
             of = labels.selectExpr(f"node AS {name}_node", f"component AS {name}_component")
             pairs = pairs.join(of, pairs[name] == of[f"{name}_node"], "left")
         apart = pairs.where("coalesce(doc_component, doc) <> coalesce(other_doc_component, other_doc)").select("doc", "other_doc").checkpoint()
-        return links if apart.isEmpty() else links.union(self.links(apart)).checkpoint(), settled
+        return labels if apart.isEmpty() else smallest_reachable(self.links(apart).union(labels)), settled
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs that match exactly, as (a, b)."""
@@ -255,15 +254,13 @@ class Join:
         firsts = documents.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
         copies = documents.join(firsts, keys).selectExpr("doc AS a", "b").distinct().checkpoint()
         found = self.candidates(posted, self.hubs).checkpoint()
-        links, settled = self.connect(found, copies, copies, documents)
+        labels, settled = self.connect(found, copies, copies, documents)
         crowded = found.where("doc = other_doc").select("doc")
         if not crowded.isEmpty():
-            labels = smallest_reachable(links).checkpoint()
             known = crowded.join(labels, crowded.doc == labels.node, "left").selectExpr("doc", "coalesce(component, doc) AS component")
             texts = self.only(crowded).withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))).join(known, "doc")
             rest = self.candidates(self.postings(texts.select("doc_id", "text", "component")), None).checkpoint()
-            links, _ = self.connect(rest, links, copies, documents, settled)
-        labels = smallest_reachable(links)
+            labels, _ = self.connect(rest, labels, copies, documents, settled)
         return documents.join(labels, documents.doc == labels.node, "left").selectExpr("doc", "n_shingles", "coalesce(component, doc) AS component")
 
 
