@@ -12,11 +12,10 @@ from eventstrata.plans.ingest import (
     ingest_files,
     ingest_until_done,
     land_raw,
+    target_tables,
 )
 from eventstrata.plans.targets import resolve_targets
 from eventstrata.session import new_run_dir
-from eventstrata.sinks.raw_zone import read_raw_objects
-from eventstrata.sinks.tables import BronzeTable
 from eventstrata.sources import tables as src
 from eventstrata.sources.csv_records import scan_csv
 
@@ -59,13 +58,7 @@ def raw_land(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, tables_dir: str, run: str) -> IngestTables:
-    base = src.bronze_events(spark, tables_dir)
-    return IngestTables(
-        raw_root=f"{run}/storage",
-        prod=BronzeTable(spark, f"{run}/warehouse/prod/bronze_sample_events", base=base),
-        dev=BronzeTable(spark, f"{run}/warehouse/dev/bronze_sample_events"),
-        work_dir=f"{run}/work",
-    )
+    return target_tables(spark, run, base=src.bronze_events(spark, tables_dir))
 
 
 def ingest_sample_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,5 +114,4 @@ __all__ = [
     "bronze_append",
     "ingest_restart",
     "raw_zone_range_read",
-    "read_raw_objects",
 ]

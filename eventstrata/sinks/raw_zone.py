@@ -101,30 +101,5 @@ def land_files(keyed_files: DataFrame, root: str) -> DataFrame:
     return keyed_files.select("file_id", "raw_object_key", "body").mapInArrow(_copier(root), MANIFEST_SCHEMA)
 
 
-def read_raw_objects(spark, root: str, keys: list[str] | None = None, prefix: str | None = None) -> DataFrame:
-    """Stored raw objects as rows of (raw_object_key, body), read by Spark's binary file source.
-
-    Either name the keys, or give a key prefix to read every ``.csv`` object below it.
-    Zero-byte objects carry no records and are skipped by the binary source.
-    """
-    from pyspark.sql import functions as F
-
-    base = root.rstrip("/")
-    reader = spark.read.format("binaryFile")
-    if keys is not None:
-        if not keys:
-            return spark.createDataFrame([], "raw_object_key STRING, body BINARY")
-        frame = reader.load([f"{base}/{k}" for k in keys])
-    else:
-        frame = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(
-            f"{base}/{prefix.strip('/')}"
-        )
-    marker = F.lit(f"{arrow_filesystem(base)[1]}/")
-    path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    return frame.select(
-        F.substring(path, F.length(marker) + 1, 1 << 30).alias("raw_object_key"), F.col("content").alias("body")
-    )
-
-
 # Executors run this module's functions without the package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -116,11 +116,23 @@ class BronzeTable:
         chunk_rows.write.mode("append").parquet(staging)
         if before_commit is not None:
             before_commit()
+        self._commit(staging)
+        return True
+
+    def create(self) -> None:
+        """Store the table's columns without any row, unless the table exists already."""
+        if self.base is not None or self.chunk_paths():
+            return
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        self.spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{staging}/{LEDGER}")
+        self.spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").parquet(staging)
+        self._commit(staging)
+
+    def _commit(self, staging: str) -> None:
         self.files.mkdirs(self._chunks())
         chunk = f"{self._chunks()}/{uuid.uuid4().hex}"
         if not self.files.rename(staging, chunk):
             raise OSError(f"The complete chunk {staging} could not be moved to {chunk}")
-        return True
 
     def appended(self) -> DataFrame:
         """Only the rows committed by appends, without the base dataset."""

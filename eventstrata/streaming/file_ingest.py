@@ -8,6 +8,8 @@ skips a file. The stream's checkpoint records which source files were consumed.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.plans.ingest import IngestTables, ingest_files
@@ -27,7 +29,7 @@ def start_file_ingest(stream: DataFrame, tables: IngestTables, checkpoint: str,
     spark = stream.sparkSession
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        work = IngestTables(tables.raw_root, tables.prod, tables.dev, f"{tables.work_dir}/batch-{batch_id}")
+        work = replace(tables, work_dir=f"{tables.work_dir}/batch-{batch_id}")
         ingest_files(spark, batch, work)
 
     writer = stream.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventstrata.plans.ingest import IngestTables, StopRequested, bronze_with_target, ingest_files, ingest_until_done
+from eventstrata.plans.ingest import IngestTables, StopRequested, bronze_with_target, ingest_files, ingest_until_done, target_tables
 from eventstrata.sinks.raw_zone import land_files
 from eventstrata.sinks.tables import BronzeTable, VersionedTable
 from eventstrata.operators.deliveries import with_raw_keys
@@ -149,3 +149,23 @@ def test_two_files_with_one_raw_key_are_an_error(spark, workdir):
     same_time = same_time.withColumn("arrived_at", F.lit("2026-03-30 10:00:00").cast("timestamp_ntz"))
     with pytest.raises(ValueError, match="share raw keys"):
         ingest_files(spark, same_time, tables(spark, workdir))
+
+
+def test_ingest_goes_to_the_namespace_of_each_target(spark, workdir):
+    settings = "target STRING, catalog_name STRING, schema_name STRING, raw_prefix STRING"
+    targets = spark.createDataFrame([("dev", "lake", "try_out", None), ("qa", "not-safe", "x", None)], settings)
+    t = target_tables(spark, workdir, targets)
+    rejected_prod = files(spark).where("file_id IN (2, 3)")
+    results = {r.file_id: r for r in ingest_files(spark, rejected_prod, t).collect()}
+    assert results[2].raw_object_key.startswith("dev/try_out/raw/sample_events/load_date=")
+    assert results[3].raw_object_key.startswith("raw/sample_events/load_date=")
+    dev = spark.read.parquet(f"{workdir}/warehouse/lake/try_out/bronze_sample_events/chunks/*")
+    prod = spark.read.parquet(f"{workdir}/warehouse/iceberg/ops_smoke/bronze_sample_events/chunks/*")
+    assert dev.count() == 2 and prod.count() == 0 and prod.columns == dev.columns
+
+
+def test_unsafe_target_is_refused_before_anything_lands(spark, workdir):
+    settings = "target STRING, catalog_name STRING, schema_name STRING, raw_prefix STRING"
+    with pytest.raises(ValueError, match="unsafe"):
+        target_tables(spark, workdir, spark.createDataFrame([("prod", "lake-1", None, None)], settings))
+    assert os.listdir(workdir) == []
