@@ -134,6 +134,24 @@ def test_language_model_prefers_seen_text(spark, documents):
     assert np.mean([r.score > r.base_score for r in long if not r.held_out]) > 0.9
 
 
+@pytest.mark.parametrize("bucket_tokens", [40, language_model.TOKENS_PER_BUCKET])
+def test_language_model_knows_word_order(spark, bucket_tokens):
+    """Each word is as frequent in both kinds of text; only what follows two words tells them apart."""
+    rng = np.random.default_rng(5)
+    follows = rng.permutation(40)
+    rows = []
+    for i in range(300):
+        words = rng.integers(0, 40, 2).tolist()
+        while len(words) < 60:
+            words.append(int(follows[(words[-1] + 3 * words[-2]) % 40]))
+        if i % 2 and language_model.held_out(i):
+            rng.shuffle(words)
+        rows.append((i, " ".join(f"w{w}" for w in words)))
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), bucket_tokens=bucket_tokens).collect()
+    ordered, shuffled = ([r.perplexity for r in found if r.held_out and r.doc_id % 2 == k] for k in (0, 1))
+    assert len(found) == 300 and np.median(ordered) < 3 and np.median(shuffled) > 20
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=40), max_size=5))
 def test_rank_codec_round_trip(lists):
