@@ -11,7 +11,8 @@ compared with other batches. Lines that share a rare word meet in order of size,
 ``STEPS`` others, and a line's ``CLOSEST`` candidates are compared exactly. Lines for which that leaves the answer open meet all
 others in a second step.
 
-Rows that repeat a doc_id count as one document. A null id comes before all others.
+Rows with equal doc_id and text count as one document. Null ids come before all others, and rows
+that share an id are ordered by a hash of their texts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstrata.llm.columns import numbered, pick, position
+from eventstrata.llm.columns import pick, position
+from eventstrata.llm.row_keys import keyed
 from eventstrata.llm.sets import (
     NO_ID,
     ordered_sets,
@@ -233,7 +235,10 @@ def line_sets(texts: DataFrame, wanted) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame:
-    """The lines to remove, each once: doc (NO_ID for a null doc_id) and line (from 0)."""
+    """The lines to remove, each once: doc (NO_ID for a null doc_id) and line (from 0).
+
+    Lines are told apart by doc_id and number, so each doc_id should have one text.
+    """
     share = documents.sparkSession.sparkContext.broadcast
     texts = pick(documents, "doc_id", "text")
     counts = token_counts(texts, words_of)
@@ -262,14 +267,14 @@ def remove_repeated_lines(documents: DataFrame, steps: int = STEPS) -> DataFrame
 
     A document that had words and loses all of them goes; one without words stays as it is.
     """
-    gone = repeated_lines(documents, steps).groupBy("doc").agg(F.collect_set("line").alias("gone"))
-    plain = numbered(documents)
-    doc_id, text = (f"_{position(documents, name)}" for name in ("doc_id", "text"))
-    joined = plain.join(gone, F.coalesce(F.col(doc_id), F.lit(NO_ID)) == F.col("doc"), "left")
+    plain, text = keyed(documents), f"_{position(documents, 'text')}"
+    texts = plain.select(F.col("key").alias("doc_id"), F.col(text).alias("text"))
+    gone = repeated_lines(texts, steps).groupBy("doc").agg(F.collect_set("line").alias("gone"))
+    joined = plain.join(gone, F.col("key") == F.col("doc"), "left")
     kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("gone", i)), "\n")
     out = joined.withColumn(text, F.when(F.col("gone").isNull(), F.col(text)).otherwise(kept))
     out = out.where(F.col("gone").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in documents.columns:
         n_chars = f"_{position(documents, 'n_chars')}"
         out = out.withColumn(n_chars, F.when(F.col("gone").isNull(), F.col(n_chars)).otherwise(F.length(text).cast(plain.schema[n_chars].dataType)))
-    return out.select(*plain.columns).toDF(*documents.columns)
+    return out.select(*plain.drop("key").columns).toDF(*documents.columns)

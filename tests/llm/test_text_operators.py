@@ -73,6 +73,16 @@ def test_repeated_lines_equal_all_pairs(spark, documents, steps):
     assert {r[0] for r in kept.collect()} >= {34, 35, 36}  # nothing to remove from texts without words
 
 
+def test_repeated_lines_go_row_by_row(spark):
+    """Rows without a doc_id, or with the same one, lose their own repeated lines only."""
+    line = lambda name: " ".join(f"{name}{i}" for i in range(8))
+    rows = [(None, f"{line('a')}\n{line('b')}"), (None, f"{line('c')}\n{line('b')}"), (None, f"{line('d')}\n{line('e')}")]
+    rows += [(4, f"{line('f')}\n{line('a')}"), (4, f"{line('g')}\n{line('h')}")]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(x for r in kept for x in r.text.split("\n")) == [line(n) for n in "abcdefgh"]
+    assert len(kept) == 5
+
+
 def test_quality_counts_equal_plain_python(spark, documents):
     for r in quality.quality_report(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), None).collect():
         text = {d[0]: d[1] for d in documents.collect()}[r.doc_id] or ""
