@@ -12,8 +12,8 @@ equal sets are linked by a key of the set, and a batch lists only the first of t
 that more than ``HUBS`` documents list brings each together with the first ``HUBS``; links between the
 components this leaves apart are then searched among those documents without that limit.
 
-``doc_id`` is an integer. Null ids count as one document before all others, and so do repeated
-ones: their sets are joined up by id.
+``doc_id`` is an integer. In the components, null ids count as one document before all others, and
+so do repeated ones: their sets are joined up by id. ``keep_one_per_component`` decides row by row.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstrata.llm.columns import numbered, pick, position
+from eventstrata.llm.columns import pick, position
 from eventstrata.llm.components import smallest_reachable
+from eventstrata.llm.row_keys import keyed, repeats
 from eventstrata.llm.sets import (
     NO_ID,
     SLOT_BITS,
@@ -320,9 +321,16 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, num: int = 4
 
 
 def keep_one_per_component(documents: DataFrame, width: int = 5, num: int = 4, den: int = 5) -> DataFrame:
-    """The documents without near duplicates: of each component the one with the smallest doc_id."""
-    found = near_duplicate_components(documents, width, num, den)
+    """The documents without near duplicates: of each component the one with the smallest doc_id.
+
+    Null ids are smallest, and rows that share an id are ordered by a hash of their texts. Of rows
+    with equal doc_id and text one stays. Documents without words all stay.
+    """
+    plain, text = keyed(documents), F.col(f"_{position(documents, 'text')}")
+    found = near_duplicate_components(plain.select(F.col("key").alias("doc_id"), text.alias("text")), width, num, den)
     extra = found.where("NOT doc_id <=> component_id").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("extra")).distinct()
-    plain = numbered(documents)
-    doc_id = F.coalesce(F.col(f"_{position(documents, 'doc_id')}").cast("long"), F.lit(NO_ID))
-    return plain.join(extra, doc_id == F.col("extra"), "left_anti").toDF(*documents.columns)
+    kept = plain.join(extra, F.col("key") == F.col("extra"), "left_anti")
+    if repeats(plain, "key"):
+        worded = F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        kept = kept.where(worded).dropDuplicates(["key"]).union(kept.where(~worded))
+    return kept.drop("key").toDF(*documents.columns)

@@ -83,6 +83,15 @@ def test_repeated_lines_go_row_by_row(spark):
     assert len(kept) == 5
 
 
+def test_one_row_per_group_of_near_duplicates_stays(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("a")), (None, text("a") + " more"), (None, text("b")), (2, text("c"))]
+    rows += [(7, text("c") + " more"), (7, text("d")), (7, text("d")), (8, text("b")), (9, None), (9, None)]
+    kept = near_duplicates.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "-")[0] for r in kept) == ["-", "-", "a", "b", "c", "d"]
+    assert {(r.doc_id, r.text[0]) for r in kept if r.text} == {(None, "a"), (None, "b"), (2, "c"), (7, "d")}
+
+
 def test_quality_counts_equal_plain_python(spark, documents):
     for r in quality.quality_report(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), None).collect():
         text = {d[0]: d[1] for d in documents.collect()}[r.doc_id] or ""
