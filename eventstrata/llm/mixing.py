@@ -108,9 +108,10 @@ def cell_copies(cells: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def document_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL) -> DataFrame:
-    """Adds source_size, target and ``copies`` to rows of (doc_id, source, size).
+    """Adds source_size, target and ``copies`` to rows with doc_id, source, size and text_key.
 
-    Documents of equal source and size share their copies evenly, the rest by a hash of doc_id.
+    Documents of equal source and size share their copies evenly, the rest by a hash of doc_id,
+    then by ``text_key``, a hash of the text.
     Large groups are dealt into parts of about ``GROUP_ROWS`` rows, and each part gets its share.
     """
     cells = sized.groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
@@ -118,31 +119,29 @@ def document_copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, total:
     targets = source_targets(sources, weights, total)
     copies = cell_copies(cells, balanced_rates(cells, targets)).selectExpr("source AS of", "size AS at", "n", "copies AS all_copies", "rate", "source_size", "target").checkpoint()
     placed = sized.join(copies, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("at"))).drop("of", "at")
-    placed = placed.withColumn("part", F.expr(f"pmod(xxhash64(doc_id), n DIV {GROUP_ROWS} + 1)"))
+    placed = placed.withColumn("part", F.expr(f"pmod(if(doc_id IS NULL, text_key, xxhash64(doc_id)), n DIV {GROUP_ROWS} + 1)"))
     parts = placed.groupBy("source", "size", "part").agg(F.count("*").alias("rows"), F.first("n").alias("n"), F.first("all_copies").alias("all_copies"))
     upto = F.sum("rows").over(Window.partitionBy("source", "size").orderBy("part"))
     extra = F.col("all_copies") % F.col("n")
     share = F.expr("upto * extra DIV n - (upto - rows) * extra DIV n")
     parts = parts.withColumn("upto", upto).withColumn("extra", extra).select(F.col("source").alias("of"), F.col("size").alias("at"), F.col("part").alias("p"), share.alias("share"))
     placed = placed.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("at")) & (F.col("part") == F.col("p")))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "text_key"))
     one_more = (rank <= F.col("share")).cast("long")
     return placed.withColumn("copies", F.expr("all_copies DIV n") + one_more).drop("of", "at", "p", "part", "share", "n", "all_copies")
 
 
 def mix_report(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken, copies, rate, source."""
-    sized = pick(documents, "doc_id", "source", "text").select("doc_id", "source", word_count("text").alias("size")).checkpoint()
+    sized = pick(documents, "doc_id", "source", "text").select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("text_key")).checkpoint()
     mixed = document_copies(sized, weights, total)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate", "source")
 
 
 def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL) -> DataFrame:
-    """The mix itself: every document as many times as it has copies, with all its columns.
-
-    Rows that share a doc_id all get the copies of the one with most.
-    """
-    copies = mix_report(documents, weights, total).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).withColumnRenamed("doc_id", "id")
+    """The mix itself: every document as many times as it has copies, with all its columns."""
     plain = numbered(documents)
-    joined = plain.join(copies, F.col(f"_{position(documents, 'doc_id')}").eqNullSafe(F.col("id"))).where("copies > 0")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*plain.columns).toDF(*documents.columns)
+    doc_id, source, text = (f"_{position(documents, name)}" for name in ("doc_id", "source", "text"))
+    sized = plain.select("*", F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("text_key"))
+    mixed = document_copies(sized, weights, total).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*plain.columns).toDF(*documents.columns)

@@ -129,6 +129,17 @@ def test_mix_meets_targets(spark, documents):
     assert mixing.mix_documents(documents).columns == documents.columns
 
 
+def test_mix_copies_each_row_by_its_own_number(spark):
+    rows = [(None if i % 3 else i % 9, f"s{i % 4}", f"t{i} " * (5 + i % 11)) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken, reported = Counter(), Counter()
+    for r in mixing.mix_documents(documents).collect():
+        taken[r.source] += len(r.text.split())
+    for r in mixing.mix_report(documents).collect():
+        reported[r.source] += r.taken
+    assert taken == reported
+
+
 def test_packing_keeps_texts_and_conflicts_apart(spark, documents):
     rows = packing.pack_documents(documents, capacity=200, per_source=2).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
