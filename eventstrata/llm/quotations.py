@@ -1,11 +1,11 @@
 """Rebuild conversations from messages that quote each other, and remove the quotes.
 
 A line's leading ``>`` signs give its quote level. Successive lines of one level, up to a blank
-line, form a passage; its hash ignores case and white space. Every passage belongs to the first
-message of its scope (a mailing list, a folder) that wrote it itself. A message replies to the
-author of its shallowest quote found that way: of several, the one with most quoted passages,
-then the latest. Originals must be older than the reply, so replies form trees, and the oldest
-message of a tree names the conversation.
+line, form a passage; its hash ignores case and white space. A quoted passage leads to the latest
+older message of its scope (a mailing list, a folder) that wrote it itself. A message replies to
+the one its shallowest quotes lead to: of several, the one with most quoted passages, then the
+latest. Originals are older than the reply, so replies form trees, and the oldest message of a
+tree names the conversation.
 
 A null text is empty and quotes nothing. Messages without a known original begin a conversation.
 Rows that repeat a message_id count as one message and keep their own texts.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
+from eventstrata.operators.sequence import running_max
 
 MARKS = re.compile(r"^(?:[ \t]*>)+")
 ATTRIBUTION = re.compile(r"\bwrote:\s*$")
@@ -77,15 +78,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def reply_links(parsed: DataFrame) -> DataFrame:
     """(message_id, reply_to) for every message whose quotes lead to an older one."""
-    said = parsed.select("message_id", "scope", "sent", F.explode("passages").alias("p")).select("message_id", "scope", "sent", "p.level", "p.hash")
-    first = F.min(F.struct("sent", "message_id")).alias("first")  # one row per passage, however often it is repeated
-    originals = said.where("level = 0 AND message_id IS NOT NULL AND sent IS NOT NULL").groupBy("scope", "hash").agg(first)
-    originals = originals.select(F.col("scope").alias("at"), F.col("hash").alias("said"), "first")
-    quotes = said.where("level > 0").join(originals, F.col("scope").eqNullSafe(F.col("at")) & (F.col("hash") == F.col("said")))
-    older = quotes.where("(first.sent, first.message_id) < (sent, message_id)")
-    counted = older.groupBy("message_id", "level", "first").agg(F.count("*").alias("n"))
-    best = counted.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "n", "first")).alias("best"))
-    return best.select("message_id", F.col("best.first.message_id").alias("reply_to"))
+    said = parsed.where("message_id IS NOT NULL AND sent IS NOT NULL").select("message_id", "scope", "sent", F.explode("passages").alias("p"))
+    # a message's own passages come behind its quotes, which therefore never lead to itself
+    order = ["scope", "hash", "sent", "message_id", "rise"]
+    said = said.select("message_id", "scope", "sent", "p.hash", (-F.col("p.level")).alias("rise")).groupBy(*order).agg(F.count("*").alias("n"))
+    said = said.withColumn("own", F.when(F.col("rise") == 0, F.struct("scope", "hash", "sent", "message_id")))
+    # sorted this way the greatest original so far is the last one, and a frequent passage spreads over many tasks
+    found = running_max(said, order, "own", "last", exclusive=True)
+    quotes = found.where("rise < 0 AND last.scope <=> scope AND last.hash = hash").withColumn("original", F.struct("last.sent", "last.message_id"))
+    counted = quotes.groupBy("message_id", "rise", "original").agg(F.sum("n").alias("n"))
+    best = counted.groupBy("message_id").agg(F.max(F.struct("rise", "n", "original")).alias("best"))
+    return best.select("message_id", F.col("best.original.message_id").alias("reply_to"))
 
 
 def trees(links: DataFrame) -> DataFrame:

@@ -69,3 +69,10 @@ def test_quotes_lead_to_their_originals(spark):
     rows = {r.message_id: r for r in quotations.conversations(spark.createDataFrame(mail, "message_id string, sent int, role string, text string")).collect()}
     assert {i: r.reply_to for i, r in rows.items()} == {"a": None, "b": "a", "c": "b", "d": None, "e": None}
     assert [(rows[i].conversation_id, rows[i].depth, rows[i].text) for i in "bc"] == [("a", 1, "Which one?"), ("a", 2, "The old one.")]
+
+
+def test_quotes_lead_to_the_latest_older_message(spark):
+    # made-up mail in which several people say the same words
+    mail = [("a", 1, "x", "Thanks!"), ("b", 2, "y", "Other news"), ("c", 3, "x", "Thanks!"), ("d", 4, "y", "> Thanks!\nThanks!"), ("e", 5, "z", "Thanks!")]
+    rows = quotations.conversations(spark.createDataFrame(mail, "message_id string, sent int, role string, text string")).collect()
+    assert {r.message_id: r.reply_to for r in rows} == {"a": None, "b": None, "c": None, "d": "c", "e": None}
