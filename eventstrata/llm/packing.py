@@ -2,9 +2,9 @@
 
 Documents are dealt into shards of about ``SHARD_BYTES`` of text and each shard is packed on its
 own. A longer document is cut into full sequences and a remainder. Remainders, longest first, go
-to the sequence with the least room that still fits and has no conflict: it may not hold a copy
-of the same text already (equal lower-cased words), nor ``per_source`` documents of the same
-source. When every open sequence conflicts, a new one begins.
+to the sequence with the least room that still fits and has no conflict: it may not hold a near
+copy of the same text already (linked by 5-word shingles that are four fifths alike, or by equal
+lower-cased words), nor ``per_source`` documents of the same source. When every open sequence conflicts, a new one begins.
 
 All rows appear: a document without words takes no room but has its place. The pieces of a
 document joined in order give its exact text; a null text stays null. Rows that repeat a doc_id
@@ -20,7 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstrata.llm.columns import pick
+from eventstrata.llm.columns import pick, position
+from eventstrata.llm.near_duplicates import near_duplicate_components
+from eventstrata.llm.row_keys import keyed
+from eventstrata.llm.sets import NO_ID
 from eventstrata.llm.words import BASE, blocks, mix, powers
 
 CAPACITY = 2048
@@ -95,6 +98,8 @@ def cut_documents(texts: pa.Array, capacity: int) -> tuple[list[tuple[int, int,
 def pack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("source", "ascending")])
     pieces, keys = cut_documents(shard["text"].combine_chunks(), capacity)
+    if "component" in shard.column_names:
+        keys = shard["component"].to_numpy()
     sources = shard["source"].to_pylist()
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
     distinct, which, count = np.unique(keys, return_inverse=True, return_counts=True)
@@ -122,9 +127,22 @@ def pack_shard(shard: pa.Table, capacity: int, per_source: int) -> pa.Table:
     )
 
 
-def pack_documents(documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
-    """One row per piece: sequence_id, position in it, doc_id, piece, n_words, source, text."""
+def with_components(documents: DataFrame) -> DataFrame:
+    """doc_id, source, text and ``component``, a number that near copies share."""
+    doc_id, source, text = (F.col(f"_{position(documents, name)}").alias(name) for name in ("doc_id", "source", "text"))
+    rows = keyed(documents).select("key", doc_id, source, text)
+    found = near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "text"))
+    linked = found.where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("copy"), F.coalesce("component_id", F.lit(NO_ID)).alias("first")).distinct()
+    return rows.join(linked, F.col("key") == F.col("copy"), "left").select("doc_id", "source", "text", F.coalesce("first", "key").alias("component"))
+
+
+def pack_documents(documents: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, near_copies: bool = True) -> DataFrame:
+    """One row per piece: sequence_id, position in it, doc_id, piece, n_words, source, text.
+
+    Without ``near_copies``, for documents that have none, only equal texts are kept apart.
+    """
     picked = pick(documents, "doc_id", "source", "text")
     size = picked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = picked.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SHARD_BYTES + 1)))
+    rows = with_components(documents) if near_copies else picked
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SHARD_BYTES + 1)))
     return dealt.groupBy("shard").applyInArrow(lambda shard: pack_shard(shard, capacity, per_source), PIECES)

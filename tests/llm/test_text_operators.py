@@ -156,6 +156,13 @@ def test_packing_keeps_texts_and_conflicts_apart(spark, documents):
         assert len(texts) == len(set(texts))
 
 
+def test_packing_keeps_near_copies_apart(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, f"s{i}", text + f" end{i}") for i in range(4)] + [(None, "s", text), (None, "t", "another text")]
+    found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert len({r.sequence_id for r in found if r.n_words > 2}) == 5 and len(found) == 6
+
+
 def test_language_model_prefers_seen_text(spark, documents):
     rows = language_model.score_documents(documents).collect()
     assert len(rows) == documents.count()
