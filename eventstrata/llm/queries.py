@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventstrata.llm import language_model, line_dedup, mixing, near_duplicates, packing, quality, tokens, vector_search, warc
+from eventstrata.llm import (
+    language_model,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    token_alignment,
+    tokens,
+    vector_search,
+    warc,
+)
 from eventstrata.session import new_run_dir
 from eventstrata.sources.tables import read_table
 
@@ -63,3 +75,18 @@ def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a language model trained on six sevenths of them."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens that a byte-level and a sentence-piece tokenizer make of every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        byte_pairs = f.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), byte_pairs, pieces)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
