@@ -35,7 +35,7 @@ from eventstrata.session import new_run_dir
 # Spaces, then visible characters; other white space and what follows it stays in the same word, as
 # does a single space at the end.
 WORD = re.compile(r" +\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 2_000_000
 ENCODED_AT_ONCE = 50_000
 
 CHUNK_TYPE = (
