@@ -36,7 +36,7 @@ from eventstrata.session import new_run_dir
 # does a single space at the end.
 WORD = re.compile(r" +\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
 CHUNK_CHARS = 2_000_000
-ENCODED_AT_ONCE = 50_000
+ENCODED_AT_ONCE = 5_000
 
 CHUNK_TYPE = (
     "chunk long, docs array<struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string,n_words:long>>, "
@@ -52,6 +52,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on as bytes: the width of one number, then all of them."""
+    kind = np.min_scalar_type(int(values.max()) if len(values) else 0)
+    return bytes([kind.itemsize]) + values.astype(kind.newbyteorder("<")).tobytes()
+
+
+def unpacked(body: bytes) -> np.ndarray:
+    return np.frombuffer(body, f"<u{body[0]}", offset=1).astype(np.int64)
+
+
 class BytePairs:
     """A byte-level tokenizer, given by its JSON definition."""
 
@@ -214,7 +224,6 @@ def align_chunk(doc_ids: list, texts: list, a: BytePairs, b: Pieces) -> dict:
     hashes = [hashlib.sha256(";".join([aligned.texts[i] for i in words]).encode()).hexdigest() if words else "" for words in found]
     columns = (doc_ids, *map(total, (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_all_links)), hashes, sizes.tolist())
     names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_words")
-    packed = lambda values: values.astype("<i4").tobytes()
     pairs = zip(aligned.pair_a.tolist(), aligned.pair_b.tolist(), pair_documents(aligned, doc, word).tolist())
     return {
         "docs": [dict(zip(names, row)) for row in zip(*columns)],
@@ -305,7 +314,7 @@ def align_tokens(documents: DataFrame, byte_pairs: str, pieces: bytes, chunk_cha
 
 def scored(chunk: dict, counts: np.ndarray, best: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
     """The documents of a chunk, given the corpus-wide count of each of its id pairs."""
-    word, n_links, links, times = (np.frombuffer(chunk[n].as_buffer(), "<i4").astype(np.int64) for n in ("words", "word_links", "links", "times"))
+    word, n_links, links, times = (unpacked(chunk[n].as_py()) for n in ("words", "word_links", "links", "times"))
     owner = np.repeat(np.arange(len(n_links)), n_links)
 
     def of_words(values: np.ndarray) -> np.ndarray:
