@@ -4,15 +4,19 @@ The copy runs on executors: each task receives a batch of (file_id, key, body) r
 Arrow and writes every body to ``{root}/{key}`` with the filesystem layer of pyarrow. A key
 that already exists is never overwritten. When its bytes equal the body, the earlier copy is
 kept as is (a retried task or a restarted job lands the same file again); when they differ,
-the job fails. A body is written to a unique temporary name first and then moved into place,
-so a killed task never leaves a partial object under a real key.
+the job fails. A body is written to a unique temporary name first and then published under its
+key in one step that fails if the key is taken. So a killed task never leaves a partial object under
+a real key, and of two writers that find a key free at the same time only one gets it.
+
+On local and mounted storage publishing is a hard link, on HDFS a rename, which refuses a taken name.
+Object stores reached through pyarrow offer no such step; there, writers of one key must take turns.
 """
 
 from __future__ import annotations
 
-import uuid
-
+import os
 import sys
+import uuid
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,24 +52,47 @@ def arrow_filesystem(root: str):
     return fs.LocalFileSystem(), root.rstrip("/")
 
 
+def _same_content(filesystem, path: str, body: bytes) -> bool:
+    with filesystem.open_input_stream(path) as stream:
+        if stream.read() != body:
+            raise FileExistsError(f"Raw object {path} already exists with other content")
+    return True
+
+
+def _publish(filesystem, temporary: str, path: str) -> bool:
+    """Give the complete file ``temporary`` its real name; False when that name is taken."""
+    from pyarrow import fs
+
+    if isinstance(filesystem, fs.LocalFileSystem):
+        try:
+            os.link(temporary, path)
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(temporary)
+        return True
+    try:
+        filesystem.move(temporary, path)
+    except OSError:
+        if filesystem.get_file_info(path).type == fs.FileType.NotFound:
+            raise
+        filesystem.delete_file(temporary)
+        return False
+    return True
+
+
 def _store(filesystem, path: str, body: bytes) -> bool:
     """Write ``body`` at ``path`` unless present; returns True when it was already there."""
     from pyarrow import fs
 
-    info = filesystem.get_file_info(path)
-    if info.type != fs.FileType.NotFound:
-        with filesystem.open_input_stream(path) as stream:
-            existing = stream.read()
-        if existing != body:
-            raise FileExistsError(f"Raw object {path} already exists with other content")
-        return True
+    if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+        return _same_content(filesystem, path, body)
     parent = path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temporary = f"{parent}/.landing-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(temporary) as out:
         out.write(body)
-    filesystem.move(temporary, path)
-    return False
+    return not _publish(filesystem, temporary, path) and _same_content(filesystem, path, body)
 
 
 def _copier(root: str):
