@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.operators import models as m
+from eventstrata.operators import versions
 from eventstrata.operators.quality import DataTestFailure, default_data_tests
+from eventstrata.operators.task_runs import runs_failing_tests
 from eventstrata.plans.ingest import ingest_files
 from eventstrata.plans.medallion import REPORT_SCHEMA, VERDICT_SCHEMA, run_dag, run_models, store_models, tests_task
+from eventstrata.plans.upkeep import StoredModels, apply_to_gold, merge_silver, read_silver
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from eventstrata.session import new_run_dir
-from eventstrata.sinks.tables import VersionedTable
+from eventstrata.sinks.compaction import compact
+from eventstrata.sinks.tables import BronzeTable, VersionedTable
 from eventstrata.sources import tables as src
 from eventstrata.jobs.ingest import _tables
 
@@ -75,31 +79,49 @@ def _merge_inputs(spark: SparkSession, tables_dir: str, run: str):
 
 
 def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the newly ingested prod rows into a stored silver table, then read it back."""
+    """Merge the newly ingested prod rows into a stored silver table, then read it back."""
     run = new_run_dir(spark, "silver-merge")
     bronze, new = _merge_inputs(spark, tables_dir, run)
     silver = VersionedTable(spark, f"{run}/warehouse/{SILVER_TABLE}")
     silver.replace(m.silver_events(bronze))
-    silver.replace(m.merge_into_silver(silver.read(), new))
-    return silver.read()
+    merge_silver(silver, new)
+    return read_silver(silver)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh a stored gold table after a silver merge, recomputing only affected types."""
+    """Bring a stored gold table up to date from what a silver merge changed."""
     run = new_run_dir(spark, "gold-refresh")
     bronze, new = _merge_inputs(spark, tables_dir, run)
     silver = VersionedTable(spark, f"{run}/warehouse/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{run}/warehouse/{GOLD_TABLE}")
     silver.replace(m.silver_events(bronze))
     gold.replace(m.event_type_metrics(silver.read()))
-    old_silver = silver.read()
-    silver.replace(m.merge_into_silver(old_silver, new))
-    gold.replace(
-        m.refresh_gold(gold.read(), old_silver, silver.read(), m.touched_ids(new))
-    )
+    changed = merge_silver(silver, new)
+    gold.replace(apply_to_gold(gold.read(), changed, read_silver(silver)))
     return gold.read()
 
 
+def _stored_models(spark: SparkSession, tables_dir: str, run: str) -> StoredModels:
+    """Bronze, silver and gold tables that hold the given bronze rows."""
+    paths = [f"{run}/warehouse/{name}" for name in (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE)]
+    models = StoredModels(BronzeTable(spark, paths[0]), VersionedTable(spark, paths[1]), VersionedTable(spark, paths[2]))
+    models.bronze.add(src.bronze_events(spark, tables_dir))
+    return models
+
+
+def failed_run_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the loads of runs whose data tests failed back out of the stored tables; returns silver afterwards."""
+    models = _stored_models(spark, tables_dir, new_run_dir(spark, "rollback"))
+    models.build()
+    models.undo_runs(runs_failing_tests(src.task_runs(spark, tables_dir)))
+    return read_silver(models.silver)
+
+
+def silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each event has had in silver, with the time it was valid."""
+    return versions.silver_history(src.bronze_events(spark, tables_dir))
+
+
 def test_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every configured data test on bronze and the stored silver and gold; one verdict per test.
 
@@ -118,11 +140,7 @@ def test_medallion_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite bronze into fewer, larger files, committed at once as a new table version."""
-    from eventstrata.sinks.compaction import compact
-
-    run = new_run_dir(spark, "compact")
-    table = VersionedTable(spark, f"{run}/warehouse/{BRONZE_TABLE}")
-    compact(src.bronze_events(spark, tables_dir), table)
-    return table.read()
-
+    """Rewrite the small files of the stored bronze table into fewer, larger ones, replaced at once."""
+    bronze = _stored_models(spark, tables_dir, new_run_dir(spark, "compact")).bronze
+    compact(bronze)
+    return bronze.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.jobs.ingest import _tables
 from eventstrata.plans.ingest import bronze_with_target
+from eventstrata.plans.upkeep import read_silver
 from eventstrata.schemas import SILVER_TABLE
 from eventstrata.session import new_run_dir
 from eventstrata.sinks.tables import VersionedTable
@@ -25,14 +26,22 @@ def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_with_target(tables)
 
 
+# Arrivals into which the silver stream's input is dealt.
+SILVER_ARRIVALS = 4
+
+
 def stream_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maintain silver from bronze read as a stream; returns the stored silver table."""
+    """Maintain silver from bronze loads that arrive as a stream; returns the stored silver table.
+
+    The loads are first dealt by time into a few files, which then arrive one by one.
+    """
     run = new_run_dir(spark, "stream-silver")
     silver = VersionedTable(spark, f"{run}/warehouse/{SILVER_TABLE}")
-    schema = src.bronze_events(spark, tables_dir).schema
-    stream = table_stream(spark, tables_dir, "bronze_events", schema)
+    bronze = src.bronze_events(spark, tables_dir)
+    bronze.repartitionByRange(SILVER_ARRIVALS, "ingested_at").write.parquet(f"{run}/arrivals/bronze_events.parquet")
+    stream = table_stream(spark, f"{run}/arrivals", "bronze_events", bronze.schema, max_files=1)
     start_silver_dedup(stream, silver, f"{run}/checkpoint").awaitTermination()
-    return silver.read()
+    return read_silver(silver)
 
 
 def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

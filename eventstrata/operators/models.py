@@ -61,41 +61,6 @@ def daily_event_type_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_silver(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert bronze rows into an existing silver table, equal to a full rebuild.
-
-    Every current silver row competes with the new versions of its event_id, in one aggregation
-    that reads each side once.
-    """
-    return silver_events(silver.select(*BRONZE_COLUMNS).unionByName(new_rows.select(*BRONZE_COLUMNS)))
-
-
-def touched_ids(new_rows: DataFrame) -> DataFrame:
-    """The distinct event_ids a batch of new bronze rows can change in silver."""
-    return new_rows.select("event_id").distinct()
-
-
-def refresh_gold(
-    gold: DataFrame, old_silver: DataFrame, merged_silver: DataFrame, touched: DataFrame
-) -> DataFrame:
-    """Bring gold up to date after a silver merge, recomputing only the affected event types.
-
-    A type is affected when a touched event_id had a silver row of that type before or after
-    the merge. Counts could be patched by deltas, but first and last event times cannot be
-    taken back when a row leaves a type, so affected types are recomputed from the merged
-    silver and the other types keep their gold rows.
-    """
-    before = old_silver.join(touched, ["event_id"], "left_semi").select("event_type")
-    after = merged_silver.join(touched, ["event_id"], "left_semi").select("event_type")
-    affected = before.unionByName(after).distinct()
-    key = "event_type"
-    recomputed = event_type_metrics(
-        merged_silver.join(affected, merged_silver[key].eqNullSafe(affected[key]), "left_semi")
-    )
-    untouched = gold.join(affected, gold[key].eqNullSafe(affected[key]), "left_anti")
-    return untouched.unionByName(recomputed)
-
-
 def normalized_type_metrics(silver: DataFrame) -> DataFrame:
     """Gold metrics per normal form of event_type (NFKC, trimmed, case-folded).
 

@@ -30,6 +30,13 @@ def stuck_running_tasks(runs: DataFrame, as_of: str, limit_hours: float = 6.0) -
     )
 
 
+def runs_failing_tests(runs: DataFrame) -> DataFrame:
+    """dag_run_id of every run whose last attempt of the tests task failed."""
+    tests = runs.where(F.col("task_id") == TASK_ORDER[-1])
+    last = tests.groupBy("run_id").agg(F.max(F.struct("try_number", "attempt_id", "state")).alias("last"))
+    return last.where(F.col("last.state") == "failed").select(F.col("run_id").alias("dag_run_id"))
+
+
 def run_history_daily(runs: DataFrame) -> DataFrame:
     """Per start date and task: attempts, successes, failures and mean duration in seconds."""
     duration = F.when(F.col("ended_at").isNotNull(), seconds_between(F.col("started_at"), F.col("ended_at")))

@@ -1,37 +1,32 @@
-"""Compaction: rewrite a table into fewer, larger files without changing any row."""
+"""Compaction: rewrite a bronze table into fewer, larger files without changing any row."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from eventstrata.schemas import BRONZE_SCHEMA
+from eventstrata.sinks.tables import BronzeTable
 
-from eventstrata.sinks.tables import VersionedTable
-
-# Target size of one compacted file, in bytes of input.
+# Target size of one compacted file, in bytes.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads.
+def compact(table: BronzeTable, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Replace the table's small data files, at once, by about total/target larger ones; returns how many were small.
 
-    The file list comes from ``inputFiles()`` and the sizes from Spark's binary file source,
-    which lists lengths without reading the contents; the sum is one distributed job.
+    Files of at least half the target stay. ``coalesce`` merges whole input partitions without a
+    shuffle, so rows are copied once. Loads may go on meanwhile, and the lists of loaded files stay,
+    so a restarted ingest loads nothing twice. File names and sizes are all that reaches the driver;
+    Spark's binary file source lists the sizes without reading the contents.
     """
-    files = df.inputFiles()
+    spark, files = table.spark, table.appended().inputFiles()
     if not files:
         return 0
-    spark = df.sparkSession
-    lengths = spark.read.format("binaryFile").load(files).select("length")
-    return int(lengths.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
-
-
-def compact(df: DataFrame, table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Write every row of ``df`` as a new version of ``table`` in about input/target files.
-
-    ``coalesce`` merges whole input partitions without a shuffle, so rows are copied once and
-    never reordered across the network. The new version is committed at once.
-    """
-    files = max(1, math.ceil(input_bytes(df) / target_file_bytes))
-    return table.replace(df.coalesce(files))
+    lengths = spark.read.format("binaryFile").load(files).select("path", "length")
+    small = lengths.where(lengths["length"] < target_file_bytes // 2).collect()
+    if len(small) < 2:
+        return 0
+    count = max(1, math.ceil(sum(r.length for r in small) / target_file_bytes))
+    rows = spark.read.schema(BRONZE_SCHEMA).parquet(*[r.path for r in small])
+    table.replace_files([r.path for r in small], rows.coalesce(count))
+    return len(small)

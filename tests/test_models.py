@@ -2,6 +2,7 @@ from helpers import bronze_row, rows_of
 from pyspark.sql import functions as F
 
 from eventstrata.operators import models as m
+from eventstrata.plans.upkeep import apply_to_gold, changes
 from eventstrata.schemas import BRONZE_SCHEMA
 
 K1, K2 = "raw/sample_events/load_date=2026-01-01/a.csv", "raw/sample_events/load_date=2026-01-02/b.csv"
@@ -39,10 +40,11 @@ def test_merge_and_refresh_equal_rebuild(spark):
     ]
     old_df, new_df = bronze(spark, old), bronze(spark, new)
     silver = m.silver_events(old_df)
-    merged = m.merge_into_silver(silver, new_df)
+    changed = changes(silver, new_df)
+    merged = m.silver_events(silver.unionByName(changed.select(silver.columns)))
     assert rows_of(merged) == rows_of(m.silver_events(old_df.unionByName(new_df)))
     gold = m.event_type_metrics(silver)
-    refreshed = m.refresh_gold(gold, silver, merged, m.touched_ids(new_df))
+    refreshed = apply_to_gold(gold, changed, merged)
     assert rows_of(refreshed) == rows_of(m.event_type_metrics(merged))
     assert "view" not in {r.event_type for r in refreshed.collect()}
 

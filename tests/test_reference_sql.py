@@ -58,7 +58,7 @@ UNEVEN = {
 ORDER_SENSITIVE = [
     "test_history", "silver_changes_per_batch", "stream_hourly_counts", "gold_daily_snapshots",
     "replayed_batches", "silver_events", "data_tests", "run_bronze_reconcile",
-    "raw_bronze_reconcile", "ingest_throughput_daily",
+    "raw_bronze_reconcile", "ingest_throughput_daily", "silver_history", "failed_run_rollback",
 ]
 
 

@@ -7,6 +7,7 @@ from helpers import bronze_row, rows_of
 from pyspark.sql import functions as F
 
 from eventstrata.operators.models import silver_events
+from eventstrata.plans.upkeep import read_silver
 from eventstrata.schemas import BRONZE_SCHEMA
 from eventstrata.sinks.tables import VersionedTable
 from eventstrata.streaming.hourly_counts import COUNT_COLUMNS, start_hourly_counts
@@ -76,8 +77,8 @@ def test_silver_stream_equals_rebuild(spark, workdir):
         feed(spark, source, i, rows)
         start_silver_dedup(stream_of(spark, source), silver, os.path.join(workdir, "cp")).awaitTermination()
     everything = spark.createDataFrame([r for b in BATCHES for r in b], BRONZE_SCHEMA)
-    assert rows_of(silver.read()) == rows_of(silver_events(everything))
-    assert silver.read().where(F.col("event_id") == "a").collect()[0].payload == "q"
+    assert rows_of(read_silver(silver)) == rows_of(silver_events(everything))
+    assert read_silver(silver).where(F.col("event_id") == "a").collect()[0].payload == "q"
 
 
 def test_file_ingest_stream_restarted_between_arrivals(spark, workdir):
