@@ -110,3 +110,9 @@ def event_id_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_throughput_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw-zone prefix and load date: objects and bytes landed, batches and rows in bronze."""
     return rz.ingest_throughput_daily(src.raw_objects(spark, tables_dir), src.bronze_events(spark, tables_dir))
+
+
+def ingest_attempts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest attempts per load date and target, next to the batches they left in bronze."""
+    outputs = src.read_table(spark, tables_dir, "attempt_outputs")
+    return tr.ingest_attempts_daily(src.task_runs(spark, tables_dir), outputs, src.bronze_events(spark, tables_dir))

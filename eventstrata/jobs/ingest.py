@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventstrata.operators.deliveries import duplicate_file_deliveries as _duplicates
 from eventstrata.operators.validation import parsed_records, rejected_records, spread_files, validate_files
@@ -14,6 +15,7 @@ from eventstrata.plans.ingest import (
     land_raw,
     target_tables,
 )
+from eventstrata.plans.salvage import salvage
 from eventstrata.plans.targets import resolve_targets
 from eventstrata.session import new_run_dir
 from eventstrata.sources import tables as src
@@ -86,6 +88,13 @@ def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_until_done(spark, files, lambda: _tables(spark, tables_dir, run), RESTART_STOPS)
 
 
+def rejected_files_salvage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the good records of rejected files into bronze; returns the recovered rows."""
+    run = new_run_dir(spark, "salvage")
+    prod, dev, _ = salvage(spark, src.batch_files(spark, tables_dir), f"{run}/prod", f"{run}/dev", f"{run}/set_aside")
+    return prod.read().withColumn("is_dev", F.lit(False)).unionByName(dev.read().withColumn("is_dev", F.lit(True)))
+
+
 # Archived raw files read back by the range read: prefix and inclusive load dates.
 RANGE_PREFIX = "raw/sample_events"
 RANGE_FIRST_DAY = "2026-03-30"
@@ -114,4 +123,5 @@ __all__ = [
     "bronze_append",
     "ingest_restart",
     "raw_zone_range_read",
+    "rejected_files_salvage",
 ]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventstrata.operators import models as m
 from eventstrata.operators import versions
+from eventstrata.operators.history import run_verdicts
+from eventstrata.operators.payloads import fields_by_type
 from eventstrata.operators.quality import DataTestFailure, default_data_tests
+from eventstrata.operators.sequence import number_rows
 from eventstrata.operators.task_runs import runs_failing_tests
 from eventstrata.plans.ingest import ingest_files
 from eventstrata.plans.medallion import REPORT_SCHEMA, VERDICT_SCHEMA, run_dag, run_models, store_models, tests_task
@@ -71,6 +77,26 @@ def medallion_dag_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(r["test_name"], r["failures"]) for r in rows], REPORT_SCHEMA)
 
 
+def dag_run_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run per delivered file, in order of arrival: the task at which it failed and its test failures.
+
+    The files are loaded together and the models built once per target; what each run would have
+    found follows from the order in which the rows arrived.
+    """
+    run = new_run_dir(spark, "dag-verdicts")
+    files, tables = src.batch_files(spark, tables_dir), _tables(spark, tables_dir, run)
+    order = number_rows(files.select("arrived_at", "file_id"), ["arrived_at", "file_id"], "run_no").select("file_id", "run_no")
+    results = ingest_files(spark, files, tables).join(order, "file_id")
+    verdicts = []
+    for name, table, dev in (("prod", tables.prod, False), ("dev", tables.dev, True)):
+        store_models(spark, table.read(), f"{run}/warehouse/{name}")
+        runs = results.where(F.col("target_is_dev") == dev)
+        loaded = table.appended().join(runs.select("raw_object_key", "run_no"), "raw_object_key")
+        before = [table.base.withColumn("run_no", F.lit(0).cast("bigint"))] if table.base else []
+        verdicts.append(run_verdicts(runs, reduce(DataFrame.unionByName, before, loaded)))
+    return verdicts[0].unionByName(verdicts[1])
+
+
 def _merge_inputs(spark: SparkSession, tables_dir: str, run: str):
     bronze = src.bronze_events(spark, tables_dir)
     tables = _tables(spark, tables_dir, run)
@@ -117,6 +143,11 @@ def failed_run_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(models.silver)
 
 
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON fields that silver payloads carry, by event type and kind."""
+    return fields_by_type(m.silver_events(src.bronze_events(spark, tables_dir)))
+
+
 def silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version that each event has had in silver, with the time it was valid."""
     return versions.silver_history(src.bronze_events(spark, tables_dir))

@@ -77,6 +77,34 @@ def _indicator(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
+def null_changes(changes: DataFrame, step: list[str]) -> DataFrame:
+    """By how much each step changes the null event_ids, event_types and event_ts of silver."""
+    new = F.col("previous").isNull()
+    gained = lambda c: _indicator(F.col(f"winner.{c}").isNull()) - _indicator(~new & F.col(f"previous.{c}").isNull())
+    return changes.groupBy(*step).agg(
+        F.sum(_indicator(new & F.col("event_id").isNull())).alias("d_null_id"),
+        F.sum(gained("event_type")).alias("d_null_type"),
+        F.sum(gained("event_ts")).alias("d_null_ts"),
+    )
+
+
+def run_verdicts(runs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The verdict of every run that loaded one file into a bronze table, after each other.
+
+    ``runs`` has file_id, run_no (1, 2, ... in order) and accepted; ``bronze`` the table's rows with the
+    run_no that loaded them, 0 for those from before. failed_task names the task at which a run ended,
+    and test_failures adds up the default data tests over the table as that run left it. The tests
+    that hold by construction add nothing, as in ``test_history``.
+    """
+    deltas = null_changes(winner_changes(bronze, ["run_no"]), ["run_no"])
+    names = {"d_null_id": "null_id", "d_null_type": "null_type", "d_null_ts": "null_ts"}
+    steps = runs.select("run_no", "file_id", "accepted").join(deltas, "run_no", "full").na.fill(0, list(names))
+    after = running_sums(steps, ["run_no"], names).where("run_no > 0")
+    failures = F.col("null_id") + F.col("null_type") + F.col("null_ts") + _indicator(F.col("null_type") > 0)
+    failed = F.when(~F.col("accepted"), "ingest_sample_events").when(failures > 0, "test_medallion_models")
+    return after.select("file_id", failed.alias("failed_task"), F.when(F.col("accepted"), failures).alias("test_failures"))
+
+
 def test_history(bronze: DataFrame) -> DataFrame:
     """The default data tests after each load batch, replaying bronze in load order.
 
@@ -87,23 +115,7 @@ def test_history(bronze: DataFrame) -> DataFrame:
     """
     batches = load_batches(bronze)
     changes = winner_changes(bronze, BATCH)
-    new = F.col("previous").isNull()
-    deltas = changes.select(
-        *BATCH,
-        _indicator(new & F.col("event_id").isNull()).alias("d_null_id"),
-        (
-            _indicator(F.col("winner.event_type").isNull())
-            - _indicator(~new & F.col("previous.event_type").isNull())
-        ).alias("d_null_type"),
-        (
-            _indicator(F.col("winner.event_ts").isNull())
-            - _indicator(~new & F.col("previous.event_ts").isNull())
-        ).alias("d_null_ts"),
-    ).groupBy(*BATCH).agg(
-        F.sum("d_null_id").alias("d_null_id"),
-        F.sum("d_null_type").alias("d_null_type"),
-        F.sum("d_null_ts").alias("d_null_ts"),
-    )
+    deltas = null_changes(changes, BATCH)
     steps = batches.join(deltas, BATCH, "left").na.fill(0, ["d_null_id", "d_null_type", "d_null_ts"])
     steps = running_sums(
         steps, ["batch_seq"], {"d_null_id": "null_id", "d_null_type": "null_type", "d_null_ts": "null_ts"}

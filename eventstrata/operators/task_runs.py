@@ -37,6 +37,26 @@ def runs_failing_tests(runs: DataFrame) -> DataFrame:
     return last.where(F.col("last.state") == "failed").select(F.col("run_id").alias("dag_run_id"))
 
 
+def ingest_attempts_daily(runs: DataFrame, outputs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per load date and target: ingest attempts, retries, failures and the batches they left in bronze.
+
+    The load date is that of the raw key an attempt wrote, or the day it started when it wrote none.
+    """
+    attempts = runs.where(F.col("task_id") == TASK_ORDER[0]).join(outputs.select("attempt_id", "raw_object_key"), "attempt_id", "left")
+    loaded = bronze.select("raw_object_key").distinct().withColumn("loaded", F.lit(True))
+    day = F.try_to_date(F.nullif(F.regexp_extract("raw_object_key", r"load_date=(\d{4}-\d{2}-\d{2})", 1), F.lit("")))
+    return (
+        attempts.join(loaded, "raw_object_key", "left")
+        .groupBy(F.coalesce(day, F.to_date("started_at")).alias("load_date"), "target")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("try_number") > 1).alias("retries"),
+            F.count_if(F.col("state") == "failed").alias("failures"),
+            F.count_distinct(F.when(F.col("loaded"), F.col("raw_object_key"))).alias("loaded_batches"),
+        )
+    )
+
+
 def run_history_daily(runs: DataFrame) -> DataFrame:
     """Per start date and task: attempts, successes, failures and mean duration in seconds."""
     duration = F.when(F.col("ended_at").isNotNull(), seconds_between(F.col("started_at"), F.col("ended_at")))

@@ -26,6 +26,11 @@ def _bad_ts(record: Column) -> Column:
     return record["event_ts"].isNotNull() & parse_event_ts(record["event_ts"]).isNull()
 
 
+def record_fault(record: Column) -> Column:
+    """Why a record makes its file fail: 'missing_field', 'bad_ts', or null for a good record."""
+    return F.when(_missing_field(record), F.lit("missing_field")).when(_bad_ts(record), F.lit("bad_ts"))
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster before parsing, when the input has few partitions.
 
@@ -84,15 +89,8 @@ def validate_files(files: DataFrame) -> DataFrame:
 def rejected_records(files: DataFrame) -> DataFrame:
     """Every record that makes its file fail, with reason 'missing_field' or 'bad_ts'."""
     records = explode_records(with_records(spread_files(files.select("file_id", "body"))), ["file_id"])
-    rec = F.struct(*[F.col(n) for n in REQUIRED_FIELDS])
-    missing = _missing_field(rec)
-    bad = _bad_ts(rec)
-    return records.where(missing | bad).select(
-        "file_id",
-        "record_no",
-        F.when(missing, F.lit("missing_field")).otherwise(F.lit("bad_ts")).alias("reason"),
-        F.col("event_ts").alias("raw_event_ts"),
-    )
+    found = records.withColumn("reason", record_fault(F.struct(*[F.col(n) for n in REQUIRED_FIELDS])))
+    return found.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason", F.col("event_ts").alias("raw_event_ts"))
 
 
 def require_valid(verdicts: DataFrame) -> None:

@@ -22,8 +22,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from eventstrata.schemas import BRONZE_SCHEMA
 from eventstrata.sinks.filesystem import HadoopFiles
 
 
@@ -109,9 +110,13 @@ LEDGER_SCHEMA = "file_id BIGINT"
 
 
 class BronzeTable:
-    """Append-only bronze rows: an optional base dataset plus committed chunks."""
+    """Append-only bronze rows: an optional base dataset plus committed chunks.
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    ``schema`` names the columns to store and read; chunks may hold more than a reader asks for.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, schema: StructType = BRONZE_SCHEMA):
+        self.schema = schema
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
@@ -149,7 +154,7 @@ class BronzeTable:
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{staging}/{LEDGER}")
         if ledger.isEmpty():
             return False
-        chunk_rows = to_rows(files.join(ledger, ["file_id"], "left_semi")).select(*BRONZE_COLUMNS)
+        chunk_rows = to_rows(files.join(ledger, ["file_id"], "left_semi")).select(*self.schema.names)
         chunk_rows.write.mode("append").parquet(staging)
         if before_commit is not None:
             before_commit()
@@ -160,7 +165,7 @@ class BronzeTable:
         """Append rows that belong to no delivered file, such as those of an older table."""
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         self.spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{staging}/{LEDGER}")
-        rows.select(*BRONZE_COLUMNS).write.mode("append").parquet(staging)
+        rows.select(*self.schema.names).write.mode("append").parquet(staging)
         self.commit(staging)
 
     def create(self) -> None:
@@ -169,7 +174,7 @@ class BronzeTable:
             return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         self.spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(f"{staging}/{LEDGER}")
-        self.spark.createDataFrame([], BRONZE_SCHEMA).write.mode("append").parquet(staging)
+        self.spark.createDataFrame([], self.schema).write.mode("append").parquet(staging)
         self.commit(staging)
 
     def commit(self, staging: str) -> None:
@@ -203,8 +208,8 @@ class BronzeTable:
         """Only the rows committed by appends, without the base dataset."""
         paths = self.data_paths()
         if not paths:
-            return self.spark.createDataFrame([], BRONZE_SCHEMA)
-        return self.spark.read.schema(BRONZE_SCHEMA).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def replace_files(self, old: list[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the data files ``old``, given by their paths, at once.
@@ -214,7 +219,7 @@ class BronzeTable:
         """
         names = ["/".join(path.rsplit("/", 2)[1:]) for path in old]
         added = uuid.uuid4().hex
-        rows.select(*BRONZE_COLUMNS).write.parquet(f"{self.path}/rewritten/{added}")
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/rewritten/{added}")
         log = f"{self.path}/_replaced"
         self.files.mkdirs(log)
         entry = json.dumps({"added": added, "removed": names})
@@ -229,4 +234,4 @@ class BronzeTable:
         appended = self.appended()
         if self.base is None:
             return appended
-        return self.base.select(*BRONZE_COLUMNS).unionByName(appended)
+        return self.base.select(*self.schema.names).unionByName(appended)
