@@ -8,8 +8,7 @@ ids are linked across the corpus tells which of them stand for the same text.
 The groups are intervals that overlap without a break: all tokens are sorted by their first byte,
 and a group opens where a token starts at or behind the furthest end so far.
 
-A text is encoded word by word, each distinct word of a chunk of documents once. Words are cut in
-front of a space that follows a visible character; no token of either tokenizer reaches across.
+A text is encoded word by word, each distinct word of a chunk of documents once.
 
 Defined results: a text that is null or empty, or that a tokenizer changes (so that its tokens do
 not spell the text), has no tokens: zeros and an empty hash. Rows that repeat are aligned and
@@ -20,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
+from eventstrata.llm.texts import CHUNK_CHARS, WORD, chunks
 from eventstrata.session import new_run_dir
 
-# Spaces, then visible characters; other white space and what follows it stays in the same word, as
-# does a single space at the end.
-WORD = re.compile(r" +\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
-CHUNK_CHARS = 2_000_000
 ENCODED_AT_ONCE = 5_000
 
 CHUNK_TYPE = (
@@ -235,22 +230,6 @@ def align_chunk(doc_ids: list, texts: list, a: BytePairs, b: Pieces) -> dict:
     }
 
 
-def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[list, list]]:
-    """The documents in groups of about ``most`` characters; a longer one is alone."""
-    doc_ids, texts, held = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            text = text.as_py()
-            if texts and held + len(text or "") > most:
-                yield doc_ids, texts
-                doc_ids, texts, held = [], [], 0
-            doc_ids.append(doc_id)
-            texts.append(text)
-            held += len(text or "")
-    if texts:
-        yield doc_ids, texts
-
-
 def arrow_type(spark, ddl: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 

@@ -10,7 +10,6 @@ in the order of their texts.
 
 from __future__ import annotations
 
-import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,92 +21,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
+from eventstrata.llm.texts import WORD, chunks
 from eventstrata.llm.token_codec import pack_documents, unpack_documents
-from eventstrata.llm.words import Block, blocks, span_hashes
 from eventstrata.sinks.raw_zone import arrow_filesystem
 
 END_ID = 2
 TOKENS_PER_FILE = 1 << 22
-REMEMBERED = 3_000_000
+REMEMBERED = 500_000
+ENCODED_AT_ONCE = 5_000
+FILES_PER_TASK = 16
 
-#: UTF-8 of white space outside ASCII; a tokenizer may join it with white space that follows.
-WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once as long as it is remembered.
 
-def pieces(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts before the white space that follows a word; returns the starts and ends.
-
-    Byte-level tokenizers never join a visible character with white space behind it, so a text's
-    ids are those of its pieces in a row.
+    Ids are kept as little-endian unsigned 32-bit integers.
     """
-    cut = np.zeros(len(block.data) + 1, np.bool_)
-    cut[block.ends] = True
-    for space in WIDE_SPACES:
-        after = np.flatnonzero(cut[len(space) :]) + len(space)
-        same = np.ones(len(after), np.bool_)
-        for k, byte in enumerate(space):
-            same &= block.data[after - len(space) + k] == byte
-        cut[after[same]] = False
-    cut[block.cuts] = True
-    cut[len(block.data)] = False
-    starts = np.flatnonzero(cut)
-    return starts, np.append(starts[1:], len(block.data))[: len(starts)]
-
-
-class PieceEncoder:
-    """Encodes pieces with a tokenizer, each distinct one once."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self.starts, self.sizes = (
-            np.insert(old, at, new) for old, new in ((self.keys, keys), (self.starts, starts), (self.sizes, sizes))
-        )
-
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts of a block, joined, and the number of each text."""
-        starts, ends = pieces(block)
-        hashes = span_hashes(block.data, starts, ends)
-        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        at = np.searchsorted(self.keys, distinct)
-        new = np.ones(len(distinct), np.bool_)
-        inside = at < len(self.keys)
-        new[inside] = self.keys[at[inside]] != distinct[inside]
-        if new.any():
-            body = block.data.tobytes()
-            self.learn(distinct[new], [body[starts[i] : ends[i]].decode("utf-8") for i in first[new]])
-            at = np.searchsorted(self.keys, distinct)
-        from_, size = self.starts[at][which], self.sizes[at][which]
-        ends_of = np.cumsum(size)
-        ids = self.ids[np.repeat(from_ - ends_of + size, size) + np.arange(size.sum())]
-        before = np.append(0, ends_of)
-        return ids, np.diff(before[np.searchsorted(starts, block.cuts)])
-
-
-def with_ends(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
-    """The same ids with ``end_id`` after each document."""
-    out = np.full(len(ids) + len(counts), end_id, np.uint32)
-    keep = np.ones(len(out), np.bool_)
-    keep[np.cumsum(counts + 1) - 1] = False
-    out[keep] = ids
-    return out
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), ENCODED_AT_ONCE):
+            some = words[i : i + ENCODED_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text; null counts as empty."""
+        words = [WORD.findall(text) if text else [] for text in texts]
+        distinct = set().union(*words)
+        if len(self.known) + len(distinct) > REMEMBERED:
+            self.known.clear()
+        self.learn([w for w in distinct if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, tokens_per_file: int = TOKENS_PER_FILE) -> DataFrame:
@@ -121,32 +71,33 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         if "encoder" not in own:
-            own["encoder"] = PieceEncoder(own["definition"])
+            own["encoder"] = WordEncoder(own["definition"])
         filesystem, base = arrow_filesystem(folder)
         filesystem.create_dir(base, recursive=True)
         part = TaskContext.get().partitionId()
-        doc_ids, counts, ids, written = [], [], [], []
+        end = np.array([end_id], "<u4").tobytes()
+        doc_ids, bodies, written, held = [], [], [], 0
 
         def flush():
             name = f"part-{part:06d}-{len(written):05d}.tokens"
-            sizes = np.concatenate(counts)
+            sizes = np.fromiter(map(len, bodies), np.int64, len(bodies)) // 4
+            ids = np.frombuffer(b"".join(bodies), "<u4")
             hidden = f"{base}/.{uuid.uuid4().hex}"
             with filesystem.open_output_stream(hidden) as out:
-                out.write(pack_documents(doc_ids, sizes, np.concatenate(ids)))
+                out.write(pack_documents(doc_ids, sizes, ids))
             filesystem.move(hidden, f"{base}/{name}")
             written.append((part, len(written), name, len(doc_ids), int(sizes.sum())))
-            for held in (doc_ids, counts, ids):
-                held.clear()
-
-        for batch in batches:
-            names = batch.column("doc_id").to_pylist()
-            for block in blocks(batch.column("text"), lower=False):
-                found, sizes = own["encoder"].encode(block)
-                doc_ids += names[block.first : block.first + block.n_texts]
-                counts.append(sizes + 1)
-                ids.append(with_ends(found, sizes, end_id))
-                if sum(map(len, ids)) >= tokens_per_file:
-                    flush()
+            doc_ids.clear()
+            bodies.clear()
+
+        for names, texts in chunks(batches):
+            doc_ids += names
+            found = [ids + end for ids in own["encoder"].encode(texts)]
+            bodies += found
+            held += sum(map(len, found)) // 4
+            if held >= tokens_per_file:
+                flush()
+                held = 0
         if doc_ids:
             flush()
         columns = list(zip(*written)) or [()] * 5
@@ -185,4 +136,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32", "file"],
                 )
 
-    return files.select("file", "start").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string")
+    n_files, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, -(-n_files // FILES_PER_TASK), min(n_files, cores))
+    return files.select("file", "start").repartition(tasks).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, file string")

@@ -139,17 +139,6 @@ def line_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, texts
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the exact bytes of each span, white space included."""
-    codes = byte_codes(False)
-    codes[[9, 10, 11, 12, 13, 32]] = np.arange(3, 15, 2, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)
-    up, down = powers(len(data) + 1, BASE), powers(len(data) + 1, pow(BASE, -1, 1 << 64))
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * up[:-1], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-
-
 def per_text(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between successive ``cuts``, each sum independent of its neighbours."""
     out = np.zeros(len(cuts) - 1, values.dtype if values.dtype.kind == "f" else np.int64)

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import os
+import random
+import zlib
 
 import numpy as np
 
@@ -53,8 +55,9 @@ def test_token_files_hold_the_tokenizers_ids(spark, workdir):
     files = tokens.write_token_files(frame, workdir, tokenizer.to_str(), tokens_per_file=4)
     rows, start = sorted(tokens.read_token_files(files, workdir).collect()), 0
     for row, doc in zip(rows, sorted(texts), strict=True):
-        n = len(tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids) + 1
-        assert (row.doc_id, row.start, row.n_tokens) == (doc, start, n)
+        ids = tokenizer.encode(texts[doc] or "", add_special_tokens=False).ids + [tokens.END_ID]
+        n, crc32 = len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (doc, start, n, crc32)
         start += n
 
 
