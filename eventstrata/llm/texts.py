@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 # Spaces, then visible characters; other white space and what follows it stays in the same word, as
@@ -12,7 +13,10 @@ import pyarrow as pa
 # character, which byte-level and sentence-piece tokenizers never reach across: the tokens of a text
 # are those of its words.
 WORD = re.compile(r"(?: +|\A)\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
+# One space, then only visible characters: such words can also be encoded as one text.
+PLAIN = re.compile(r" \S+")
 CHUNK_CHARS = 2_000_000
+ENCODED_AT_ONCE, WORDS_PER_TEXT = 10_000, 500
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_CHARS) -> Iterator[tuple[list, list]]:
@@ -29,3 +33,52 @@ def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_CHARS) -> Iterat
             held += len(text or "")
     if texts:
         yield doc_ids, texts
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The characters by which byte-level vocabularies write bytes: visible ones stand for themselves."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class BytePairs:
+    """A byte-level tokenizer, given by its JSON definition, for many words at once.
+
+    Without ``special``, the names of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, special: bool = True):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = not special
+        alphabet, vocabulary = byte_alphabet(), self.tokenizer.get_vocab(with_added_tokens=True)
+        self.bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes[i] = bytes(alphabet[c] for c in token if c in alphabet)
+        self.sizes = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
+
+    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of every word. Plain words are joined, which is faster, and cut again by their bytes."""
+        out: list[list[int]] = [[]] * len(words)
+        plain, others = [], []
+        for i, word in enumerate(words):
+            (plain if PLAIN.fullmatch(word) else others).append(i)
+        for start in range(0, len(others), ENCODED_AT_ONCE):
+            some = others[start : start + ENCODED_AT_ONCE]
+            for i, ids in zip(some, self._encode([words[i] for i in some])):
+                out[i] = ids
+        groups = [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
+        for start in range(0, len(groups), ENCODED_AT_ONCE // WORDS_PER_TEXT):
+            some_groups = groups[start : start + ENCODED_AT_ONCE // WORDS_PER_TEXT]
+            texts = [[words[i] for i in group] for group in some_groups]
+            for group, text, ids in zip(some_groups, texts, self._encode(["".join(text) for text in texts])):
+                ends = np.cumsum(self.sizes[ids])
+                cuts = (np.searchsorted(ends, np.cumsum([len(w.encode()) for w in text])) + 1).tolist()
+                for i, first, end in zip(group, [0, *cuts], cuts):
+                    out[i] = ids[first:end]
+        return out

@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
-from eventstrata.llm.texts import CHUNK_CHARS, WORD, chunks
+from eventstrata.llm.texts import WORD, BytePairs, chunks
 from eventstrata.session import new_run_dir
 
+CHUNK_CHARS = 3_000_000
 ENCODED_AT_ONCE = 5_000
 
 CHUNK_TYPE = (
@@ -40,13 +41,6 @@ CHUNK_TYPE = (
 RESULT_TYPE = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters by which byte-level vocabularies write bytes: visible ones stand for themselves."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def packed(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on as bytes: the width of one number, then all of them."""
     kind = np.min_scalar_type(int(values.max()) if len(values) else 0)
@@ -57,23 +51,6 @@ def unpacked(body: bytes) -> np.ndarray:
     return np.frombuffer(body, f"<u{body[0]}", offset=1).astype(np.int64)
 
 
-class BytePairs:
-    """A byte-level tokenizer, given by its JSON definition."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        alphabet, vocabulary = byte_alphabet(), self.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = bytes(alphabet[c] for c in token if c in alphabet)
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-
 class Pieces:
     """A sentence-piece tokenizer, which puts a space in front of the text itself."""
 
@@ -256,7 +233,7 @@ def align_tokens(documents: DataFrame, byte_pairs: str, pieces: bytes, chunk_cha
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         own = shared.value
         if "tokenizers" not in own:
-            own["tokenizers"] = BytePairs(own["a"]), Pieces(own["b"])
+            own["tokenizers"] = BytePairs(own["a"], special=False), Pieces(own["b"])
         first = TaskContext.get().partitionId() << 32
         for number, (doc_ids, texts) in enumerate(chunks(batches, chunk_chars)):
             row = {"chunk": first + number} | align_chunk(doc_ids, texts, *own["tokenizers"])

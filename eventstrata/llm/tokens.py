@@ -10,6 +10,7 @@ in the order of their texts.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,14 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
-from eventstrata.llm.texts import WORD, chunks
+from eventstrata.llm.texts import WORD, BytePairs, chunks
 from eventstrata.llm.token_codec import pack_documents, unpack_documents
 from eventstrata.sinks.raw_zone import arrow_filesystem
 
 END_ID = 2
 TOKENS_PER_FILE = 1 << 22
-REMEMBERED = 500_000
-ENCODED_AT_ONCE = 5_000
+REMEMBERED = 1_200_000
 FILES_PER_TASK = 16
 
 
@@ -39,16 +39,14 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = BytePairs(definition)
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), ENCODED_AT_ONCE):
-            some = words[i : i + ENCODED_AT_ONCE]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        found = self.tokenizer.encode(words)
+        body = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
+        ends = [4 * n for n in itertools.accumulate(map(len, found))]
+        self.known.update((word, body[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; null counts as empty."""

@@ -44,7 +44,7 @@ def made_up_texts():
 
 
 def test_alignment_equals_a_walk_over_whole_texts(spark, vocabularies):
-    a, b = alignment.BytePairs(vocabularies[0]), alignment.Pieces(vocabularies[1])
+    a, b = alignment.BytePairs(vocabularies[0], special=False), alignment.Pieces(vocabularies[1])
     texts = made_up_texts()
     found = [groups(t, a, b) for t in texts]
     links = [[(i, j) for x, y in g for i in x for j in y] for g in found]
