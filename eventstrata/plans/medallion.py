@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +14,24 @@ from eventstrata.schemas import GOLD_TABLE, SILVER_TABLE
 from eventstrata.sinks.tables import VersionedTable
 
 
-def store_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> tuple[DataFrame, DataFrame]:
+def store_models(spark: SparkSession, bronze: DataFrame | Callable[[], DataFrame], warehouse: str) -> tuple[DataFrame, DataFrame]:
     """Replace silver from the whole of bronze, then gold from the stored silver.
 
+    ``bronze`` may be a function that reads the table. Then runs that load and build at the same
+    time all complete: one that meets another's new version builds again from what bronze then holds.
+
     Returns the stored (silver, gold). Each replacement is committed at once; if building gold
     fails, the new silver is in place and the previous gold stays readable. Reading the models
     back from storage lets any number of tests share them without rebuilding silver.
     """
     silver = VersionedTable(spark, f"{warehouse}/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{warehouse}/{GOLD_TABLE}")
-    silver.replace(silver_events(bronze))
-    gold.replace(event_type_metrics(silver.read()))
+    silver.update(lambda: silver_events(bronze() if callable(bronze) else bronze))
+    gold.update(lambda: event_type_metrics(silver.read()))
     return silver.read(), gold.read()
 
 
-def run_models(spark: SparkSession, bronze: DataFrame, warehouse: str) -> DataFrame:
+def run_models(spark: SparkSession, bronze: DataFrame | Callable[[], DataFrame], warehouse: str) -> DataFrame:
     """The models task: store silver and gold rebuilt from ``bronze``; (model, row_count) each."""
     silver, gold = store_models(spark, bronze, warehouse)
     counts = [(SILVER_TABLE, silver.count()), (GOLD_TABLE, gold.count())]
@@ -66,9 +71,9 @@ def run_dag(spark: SparkSession, files: DataFrame, tables: IngestTables, warehou
     results = ingest_files(spark, files, tables)
     touched = {r.target_is_dev for r in results.where(F.col("accepted")).select("target_is_dev").distinct().collect()}
     prod_warehouse = f"{warehouse}/prod"
-    run_models(spark, tables.prod.read(), prod_warehouse)
+    run_models(spark, tables.prod.read, prod_warehouse)
     if True in touched:
-        run_models(spark, tables.dev.read(), f"{warehouse}/dev")
+        run_models(spark, tables.dev.read, f"{warehouse}/dev")
     return require_passing(test_models(spark, prod_warehouse))
 
 

@@ -38,9 +38,9 @@ def run_namespace(warehouse: Warehouse, bronze_table: str) -> NamespaceRun:
     """Build silver and gold next to a bronze table, test them and store the report there."""
     folder = warehouse.namespace(bronze_table)
     try:
-        silver, gold = store_models(warehouse.spark, warehouse.bronze(bronze_table).read(), folder)
+        silver, gold = store_models(warehouse.spark, warehouse.bronze(bronze_table).read, folder)
         report = VersionedTable(warehouse.spark, f"{folder}/{REPORT_TABLE}")
-        report.replace(default_data_tests(silver, gold))
+        report.update(lambda: default_data_tests(silver, gold))
         failed = failing_tests(report.read())
     except Exception as error:
         return NamespaceRun(bronze_table, "error", [str(error)])

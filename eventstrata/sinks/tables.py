@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,18 @@ class VersionedTable:
         return version
 
 
+    def update(self, build: Callable[[], DataFrame]) -> str:
+        """Commit what ``build`` returns as a new version; if another writer is first, build it again.
+
+        A table built from all of another one is thus never older than the version it replaces.
+        """
+        self.files.mkdirs(self._log())
+        while True:
+            last, version = settled_entry(self.files, self._log()), f"{self.path}/v-{uuid.uuid4().hex}"
+            build().write.parquet(version)
+            if self.files.create_exclusive(f"{self._log()}/{last + 1:012d}", version):
+                return version
+
     def extend(self, df: DataFrame) -> str:
         """Write ``df`` and commit a version that holds the current one's rows and these.
 
