@@ -8,7 +8,7 @@ ids are linked across the corpus tells which of them stand for the same text.
 The groups are intervals that overlap without a break: all tokens are sorted by their first byte,
 and a group opens where a token starts at or behind the furthest end so far.
 
-A text is encoded word by word, each distinct word of a chunk of documents once.
+A text is aligned word by word, each distinct word once as long as a process remembers it.
 
 Defined results: a text that is null or empty, or that a tokenizer changes (so that its tokens do
 not spell the text), has no tokens: zeros and an empty hash. Rows that repeat are aligned and
@@ -18,6 +18,7 @@ counted one by one, with or without a doc_id. No row gives no rows. Other column
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -32,6 +33,7 @@ from eventstrata.llm.texts import WORD, BytePairs, chunks
 from eventstrata.session import new_run_dir
 
 CHUNK_CHARS = 3_000_000
+REMEMBERED = 300_000
 ENCODED_AT_ONCE = 5_000
 
 CHUNK_TYPE = (
@@ -96,11 +98,11 @@ def counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nda
 
 
 class AlignedWords:
-    """The distinct words of a chunk, aligned: counts, groups and links of each.
+    """Some words, aligned: counts, groups and links of each.
 
-    ``valid`` is false for a word that its tokens do not spell. ``links`` holds numbers of id pairs
-    (``pair_a``, ``pair_b``), word after word, ``n_links`` of them for each; ``times`` says how
-    often a word links that pair.
+    ``valid`` is false for a word that its tokens do not spell. ``links`` holds id pairs, each as one
+    number (A id times the size of B's vocabulary, plus B id), word after word, ``n_links`` of them
+    for each; ``times`` says how often a word links that pair.
     """
 
     def __init__(self, words: list[str], a: BytePairs, b: Pieces):
@@ -163,47 +165,78 @@ class AlignedWords:
         width = partners[group]
         left = np.repeat(np.arange(len(a)), width)
         right = spread((np.cumsum(partners) - partners)[group], width)
-        pairs, which = np.unique((a[left] % vocabulary_a) * vocabulary_b + b[right] % vocabulary_b, return_inverse=True)
-        self.pair_a, self.pair_b = pairs // vocabulary_b, pairs % vocabulary_b
-        keys, self.times = counted(word_of[group[left]] * max(len(pairs), 1) + which, times_a[left] * times_b[right])
-        self.links = keys % max(len(pairs), 1)
-        self.n_links = np.bincount(keys // max(len(pairs), 1), minlength=n_words)
-
-
-def pair_documents(aligned: AlignedWords, doc: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """In how many documents each pair of ids is linked, from the words of each document."""
-    n_words, n_pairs = len(aligned.n_links), max(len(aligned.pair_a), 1)
-    distinct = np.unique(doc * max(n_words, 1) + word)
-    doc, word = distinct // max(n_words, 1), distinct % max(n_words, 1)
-    firsts = np.cumsum(aligned.n_links) - aligned.n_links
-    linked = aligned.links[spread(firsts[word], aligned.n_links[word])]
-    held = np.unique(np.repeat(doc, aligned.n_links[word]) * n_pairs + linked)
-    return np.bincount(held % n_pairs, minlength=len(aligned.pair_a))
-
-
-def align_chunk(doc_ids: list, texts: list, a: BytePairs, b: Pieces) -> dict:
+        pairs = (a[left] % vocabulary_a) * vocabulary_b + b[right] % vocabulary_b
+        possible = vocabulary_a * vocabulary_b
+        keys, self.times = counted(word_of[group[left]] * possible + pairs, times_a[left] * times_b[right])
+        self.links = keys % possible
+        self.n_links = np.bincount(keys // possible, minlength=n_words)
+
+
+class KnownWords:
+    """The words that a process has aligned so far; they are forgotten when they become too many."""
+
+    ARRAYS = ("valid", "n_a", "n_b", "n_groups", "n_all_links", "n_links", "links", "times")
+
+    def __init__(self, a: BytePairs, b: Pieces):
+        self.a, self.b = a, b
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.texts: list[str] = []
+        for name in self.ARRAYS:
+            setattr(self, name, np.zeros(0, np.bool_ if name == "valid" else np.int64))
+
+    def number(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of each text's words; new words are aligned."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        numbers = self.numbers
+        found = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(f" {text}")] if text else [] for text in texts]
+        new = AlignedWords(list(itertools.islice(numbers, len(self.texts), None)), self.a, self.b)
+        self.texts += new.texts
+        for name in self.ARRAYS:
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(new, name)]))
+        return found
+
+
+def pair_documents(n_links: np.ndarray, links: np.ndarray, n_pairs: int, doc: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """In how many documents each pair of ids is linked, from the words of each document and their links."""
+    n_words = max(len(n_links), 1)
+    distinct = np.unique(doc * n_words + word)
+    doc, word = distinct // n_words, distinct % n_words
+    linked = links[spread((np.cumsum(n_links) - n_links)[word], n_links[word])]
+    held = np.unique(np.repeat(doc, n_links[word]) * max(n_pairs, 1) + linked)
+    return np.bincount(held % max(n_pairs, 1), minlength=n_pairs)
+
+
+def align_chunk(doc_ids: list, texts: list, known: KnownWords) -> dict:
     """Align some documents; see ``CHUNK_TYPE`` for what is kept of them."""
-    numbers: dict[str, int] = {}
-    found = [[numbers.setdefault(w, len(numbers)) for w in WORD.findall(f" {text}")] if text else [] for text in texts]
-    aligned = AlignedWords(list(numbers), a, b)
-    if not aligned.valid.all():
-        wrong = set(np.flatnonzero(~aligned.valid).tolist())
+    found = known.number(texts)
+    if not known.valid.all():
+        wrong = set(np.flatnonzero(~known.valid).tolist())
         found = [[] if wrong.intersection(words) else words for words in found]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
-    word = np.fromiter((i for words in found for i in words), np.int64, int(sizes.sum()))
+    numbers = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes.sum()))
     doc = np.repeat(np.arange(len(found)), sizes)
-    total = lambda values: np.bincount(doc, values[word], len(found)).astype(np.int64).tolist()
-    hashes = [hashlib.sha256(";".join([aligned.texts[i] for i in words]).encode()).hexdigest() if words else "" for words in found]
-    columns = (doc_ids, *map(total, (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_all_links)), hashes, sizes.tolist())
+    total = lambda values: np.bincount(doc, values[numbers], len(found)).astype(np.int64).tolist()
+    hashes = [hashlib.sha256(";".join([known.texts[i] for i in words]).encode()).hexdigest() if words else "" for words in found]
+    columns = (doc_ids, *map(total, (known.n_a, known.n_b, known.n_groups, known.n_all_links)), hashes, sizes.tolist())
     names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_words")
-    pairs = zip(aligned.pair_a.tolist(), aligned.pair_b.tolist(), pair_documents(aligned, doc, word).tolist())
+    own, word = np.unique(numbers, return_inverse=True)
+    n_links = known.n_links[own]
+    places = spread((np.cumsum(known.n_links) - known.n_links)[own], n_links)
+    pairs, links = np.unique(known.links[places], return_inverse=True)
+    n_docs = pair_documents(n_links, links, len(pairs), doc, word)
+    vocabulary_b = len(known.b.bytes)
+    rows = zip((pairs // vocabulary_b).tolist(), (pairs % vocabulary_b).tolist(), n_docs.tolist())
     return {
         "docs": [dict(zip(names, row)) for row in zip(*columns)],
         "words": packed(word),
-        "word_links": packed(aligned.n_links),
-        "links": packed(aligned.links),
-        "times": packed(aligned.times),
-        "pairs": [{"a": x, "b": y, "n_docs": n} for x, y, n in pairs],
+        "word_links": packed(n_links),
+        "links": packed(links),
+        "times": packed(known.times[places]),
+        "pairs": [{"a": x, "b": y, "n_docs": n} for x, y, n in rows],
     }
 
 
@@ -232,11 +265,11 @@ def align_tokens(documents: DataFrame, byte_pairs: str, pieces: bytes, chunk_cha
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         own = shared.value
-        if "tokenizers" not in own:
-            own["tokenizers"] = BytePairs(own["a"], special=False), Pieces(own["b"])
+        if "known" not in own:
+            own["known"] = KnownWords(BytePairs(own["a"], special=False), Pieces(own["b"]))
         first = TaskContext.get().partitionId() << 32
         for number, (doc_ids, texts) in enumerate(chunks(batches, chunk_chars)):
-            row = {"chunk": first + number} | align_chunk(doc_ids, texts, *own["tokenizers"])
+            row = {"chunk": first + number} | align_chunk(doc_ids, texts, own["known"])
             yield pa.RecordBatch.from_pylist([row], chunk_schema)
 
     folder = new_run_dir(spark, "alignment")
