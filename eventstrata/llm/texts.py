@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -16,7 +17,8 @@ WORD = re.compile(r"(?: +|\A)\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
 # One space, then only visible characters: such words can also be encoded as one text.
 PLAIN = re.compile(r" \S+")
 CHUNK_CHARS = 2_000_000
-ENCODED_AT_ONCE, WORDS_PER_TEXT = 10_000, 500
+# So many texts are encoded at once, and so many plain words make one text.
+ENCODED_AT_ONCE, WORDS_PER_TEXT = 2_000, 200
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_CHARS) -> Iterator[tuple[list, list]]:
@@ -59,26 +61,26 @@ class BytePairs:
             self.bytes[i] = bytes(alphabet[c] for c in token if c in alphabet)
         self.sizes = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
 
-    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
-        return (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    def each(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of every word, encoded by itself."""
+        for start in range(0, len(words), ENCODED_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(words[start : start + ENCODED_AT_ONCE], add_special_tokens=False):
+                yield found.ids
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The ids of every word. Plain words are joined, which is faster, and cut again by their bytes."""
-        out: list[list[int]] = [[]] * len(words)
-        plain, others = [], []
-        for i, word in enumerate(words):
-            (plain if PLAIN.fullmatch(word) else others).append(i)
-        for start in range(0, len(others), ENCODED_AT_ONCE):
-            some = others[start : start + ENCODED_AT_ONCE]
-            for i, ids in zip(some, self._encode([words[i] for i in some])):
-                out[i] = ids
+    def joined(self, plain: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Groups of plain words, the ids of the whole group, and where each word's ids end.
+
+        This is faster than word by word; the ids are cut again by the words' bytes.
+        """
         groups = [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
-        for start in range(0, len(groups), ENCODED_AT_ONCE // WORDS_PER_TEXT):
-            some_groups = groups[start : start + ENCODED_AT_ONCE // WORDS_PER_TEXT]
-            texts = [[words[i] for i in group] for group in some_groups]
-            for group, text, ids in zip(some_groups, texts, self._encode(["".join(text) for text in texts])):
-                ends = np.cumsum(self.sizes[ids])
-                cuts = (np.searchsorted(ends, np.cumsum([len(w.encode()) for w in text])) + 1).tolist()
-                for i, first, end in zip(group, [0, *cuts], cuts):
-                    out[i] = ids[first:end]
-        return out
+        for group, ids in zip(groups, self.each(["".join(group) for group in groups])):
+            ends = np.cumsum(self.sizes[ids])
+            cuts = np.searchsorted(ends, np.cumsum(list(map(len, map(str.encode, group))))) + 1
+            yield group, ids, cuts.tolist()
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of every word."""
+        plain = list(map(bool, map(PLAIN.fullmatch, words)))
+        joined = (ids[s:e] for _, ids, cuts in self.joined(list(itertools.compress(words, plain))) for s, e in zip([0, *cuts], cuts))
+        others = self.each([w for w, p in zip(words, plain) if not p])
+        return [next(joined if p else others) for p in plain]

@@ -10,7 +10,6 @@ in the order of their texts.
 
 from __future__ import annotations
 
-import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.columns import pick
-from eventstrata.llm.texts import WORD, BytePairs, chunks
+from eventstrata.llm.texts import PLAIN, WORD, BytePairs, chunks
 from eventstrata.llm.token_codec import pack_documents, unpack_documents
 from eventstrata.sinks.raw_zone import arrow_filesystem
 
@@ -42,11 +41,13 @@ class WordEncoder:
         self.tokenizer = BytePairs(definition)
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(words)
-        body = np.fromiter(itertools.chain.from_iterable(found), "<u4").tobytes()
-        ends = [4 * n for n in itertools.accumulate(map(len, found))]
-        self.known.update((word, body[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+    def learn(self, words: set[str]) -> None:
+        plain = list(filter(PLAIN.fullmatch, words))
+        for group, ids, cuts in self.tokenizer.joined(plain):
+            body = np.array(ids, "<u4").tobytes()
+            self.known.update((word, body[4 * start : 4 * end]) for word, start, end in zip(group, [0, *cuts], cuts))
+        others = list(words.difference(plain))
+        self.known.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(others, self.tokenizer.each(others)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; null counts as empty."""
@@ -54,7 +55,7 @@ class WordEncoder:
         distinct = set().union(*words)
         if len(self.known) + len(distinct) > REMEMBERED:
             self.known.clear()
-        self.learn([w for w in distinct if w not in self.known])
+        self.learn(distinct.difference(self.known))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
