@@ -44,13 +44,17 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def bronze_duplicate_report(bronze: DataFrame) -> DataFrame:
-    """Every event_id with at least two bronze rows: batches, distinct versions and load span."""
+    """Every event_id with at least two bronze rows: batches, distinct versions and load span.
+
+    Payloads are told apart by their SHA-256, so that the texts need not be shuffled.
+    """
+    version = F.struct("event_type", "event_ts", F.unhex(F.sha2("payload", 256)))
     return (
         bronze.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("raw_object_key").alias("n_batches"),
-            F.count_distinct(F.struct("event_type", "event_ts", "payload")).alias("n_versions"),
+            F.count_distinct(version).alias("n_versions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )

@@ -3,7 +3,7 @@
 The dialect is the one the ingest task reads, which is that of Python's ``csv`` module with
 its default settings: comma separator, double-quote quoting with doubled quotes inside, no
 escape character (backslashes are ordinary), quoted fields that may hold commas and line
-breaks (kept byte for byte), spaces kept, records ending at LF or CRLF, empty lines skipped.
+breaks (kept byte for byte), spaces kept, records ending at LF, CRLF or a lone CR, empty lines skipped.
 A quote opens a quoted field only at the start of a field, and text after a closing quote is
 appended to the field.
 

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import unicodedata
@@ -95,7 +96,16 @@ def test_event_volume_anomalies_match_python(spark, data_root):
         far = abs(n - median) / mad > 3.5 if mad > 0 else n != median
         row = got[(day, etype)]
         assert (row.n_events, row.median_events) == (n, median)
-        assert row.is_anomaly == (len(counts) >= 7 and far)
+        assert (row.n_days, row.is_anomaly) == (len(counts), far)
+
+
+def test_types_seen_on_few_days_are_judged_too(spark):
+    from eventstrata.operators.audits import event_volume_anomalies
+
+    # made-up volumes of one type: 2, 2 and 9 events on three days
+    rows = [(f"{day}-{i}", "new", datetime.datetime(2026, 1, day)) for day, n in ((1, 2), (2, 2), (3, 9)) for i in range(n)]
+    found = event_volume_anomalies(spark.createDataFrame(rows, "event_id string, event_type string, event_ts timestamp_ntz"))
+    assert {r.event_date.day: (r.n_days, r.is_anomaly) for r in found.collect()} == {1: (3, False), 2: (3, False), 3: (3, True)}
 
 
 def test_normalized_gold_adds_spellings_together(spark, data_root):
