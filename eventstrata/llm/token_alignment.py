@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -263,7 +262,6 @@ def align_tokens(documents: DataFrame, byte_pairs: str, pieces: bytes, chunk_cha
     chunk_schema, result_schema = arrow_type(spark, CHUNK_TYPE), arrow_type(spark, RESULT_TYPE)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         own = shared.value
         if "known" not in own:
             own["known"] = KnownWords(BytePairs(own["a"], special=False), Pieces(own["b"]))
