@@ -55,8 +55,8 @@ def test_near_duplicates_equal_all_pairs(spark, documents, width, num, den, hubs
     assert {(r.doc_id, r.component_id) for r in got} == set(want.items())
 
 
-@pytest.mark.parametrize("steps", [1, 5000])
-def test_repeated_lines_equal_all_pairs(spark, documents, steps):
+@pytest.mark.parametrize("steps, hot", [(1, 100_000), (5000, 100_000), (1, 2), (5000, 2)])
+def test_repeated_lines_equal_all_pairs(spark, documents, steps, hot):
     seen, want = [], set()
     rows = sorted({(r[0], r[1]) for r in documents.collect()}, key=lambda r: (r[0] is not None, r[0] or 0))
     for doc, text in rows:
@@ -66,7 +66,7 @@ def test_repeated_lines_equal_all_pairs(spark, documents, steps):
                 if any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                     want.add((doc, number))
                 seen.append(words)
-    got = {(None if r.doc == line_dedup.NO_ID else r.doc, r.line) for r in line_dedup.repeated_lines(documents, steps).collect()}
+    got = {(None if r.doc == line_dedup.NO_ID else r.doc, r.line) for r in line_dedup.repeated_lines(documents, steps, hot).collect()}
     assert got == want
     kept = line_dedup.remove_repeated_lines(documents)
     assert kept.columns == documents.columns
