@@ -16,6 +16,7 @@ from eventstrata.operators.sequence import number_rows
 from eventstrata.operators.task_runs import runs_failing_tests
 from eventstrata.plans.ingest import ingest_files
 from eventstrata.plans.medallion import REPORT_SCHEMA, VERDICT_SCHEMA, run_dag, run_models, store_models, tests_task
+from eventstrata.plans.publishing import publish_audited, published
 from eventstrata.plans.upkeep import StoredModels, apply_to_gold, merge_silver, read_silver
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE
 from eventstrata.session import new_run_dir
@@ -143,6 +144,13 @@ def failed_run_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(models.silver)
 
 
+def audited_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver and gold from the load batches that pass all data tests; returns the published silver."""
+    run = new_run_dir(spark, "publish")
+    publish_audited(src.bronze_events(spark, tables_dir), run)
+    return published(spark, run)[0]
+
+
 def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON fields that silver payloads carry, by event type and kind."""
     return fields_by_type(m.silver_events(src.bronze_events(spark, tables_dir)))
