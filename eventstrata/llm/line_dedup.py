@@ -48,7 +48,7 @@ from eventstrata.llm.words import BASE, Block, blocks, line_spans, mix
 
 NUM, DEN = 4, 5
 STEPS = 5000
-CLOSEST = 64
+CLOSEST = 16
 HOT = 100_000
 WORDS_PER_BUCKET = 1_000_000
 POSTINGS_AT_ONCE = 300_000
