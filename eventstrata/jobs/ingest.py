@@ -17,6 +17,7 @@ from eventstrata.plans.ingest import (
 )
 from eventstrata.plans.salvage import salvage
 from eventstrata.plans.targets import resolve_targets
+from eventstrata.schemas import BRONZE_COLUMNS, EXTRA_FIELDS, WIDE_BRONZE_SCHEMA
 from eventstrata.session import new_run_dir
 from eventstrata.sources import tables as src
 from eventstrata.sources.csv_records import scan_csv
@@ -77,6 +78,15 @@ def bronze_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_with_target(tables)
 
 
+def bronze_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both bronze tables after the existing one is widened, so that loads keep the files' other columns."""
+    run = new_run_dir(spark, "bronze-widened")
+    target_tables(spark, run).prod.add(src.bronze_events(spark, tables_dir))
+    tables = target_tables(spark, run, schema=WIDE_BRONZE_SCHEMA)
+    ingest_files(spark, src.batch_files(spark, tables_dir), tables)
+    return bronze_with_target(tables).select(*BRONZE_COLUMNS, "is_dev", EXTRA_FIELDS.name)
+
+
 # Points at which the restart job is stopped, once each, before it runs to completion.
 RESTART_STOPS = ["landed", "validated", "staged:prod", "committed:prod", "staged:dev"]
 

@@ -56,9 +56,12 @@ def parsed_records(files: DataFrame) -> DataFrame:
     )
 
 
-def with_verdicts(files: DataFrame) -> DataFrame:
-    """Add ``records``, ``utf8_ok``, the three counts and ``accepted`` to each file row."""
-    scanned = with_records(files)
+def with_verdicts(files: DataFrame, extra: bool = False) -> DataFrame:
+    """Add ``records``, ``utf8_ok``, the three counts and ``accepted`` to each file row.
+
+    With ``extra``, records keep their other columns too; these never decide whether a file is accepted.
+    """
+    scanned = with_records(files, extra=extra)
     records = F.col("records")
     return scanned.withColumns(
         {

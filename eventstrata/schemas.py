@@ -28,6 +28,13 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of a file beyond the required ones, as names and values; null where they were never read.
+EXTRA_FIELDS = T.StructField(
+    "extra_fields",
+    T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])),
+)
+WIDE_BRONZE_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, EXTRA_FIELDS])
+
 BRONZE_DDL = ", ".join(
     f"{f.name} {f.dataType.simpleString().upper()}" for f in BRONZE_SCHEMA.fields
 )

@@ -27,15 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventstrata.schemas import REQUIRED_FIELDS
+from eventstrata.schemas import EXTRA_FIELDS, REQUIRED_FIELDS
 
 RECORD_TYPE = T.StructType(
     [T.StructField("record_no", T.LongType())] + [T.StructField(n, T.StringType()) for n in REQUIRED_FIELDS]
 )
-RECORDS_TYPE = T.ArrayType(RECORD_TYPE)
 
 _ARROW_RECORD = pa.struct([pa.field("record_no", pa.int64())] + [pa.field(n, pa.string()) for n in REQUIRED_FIELDS])
 
+_ARROW_EXTRA = pa.field(EXTRA_FIELDS.name, pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())])))
+
 # Input bytes after which a batch's output is cut, to bound the memory of one output batch.
 _SLICE_BYTES = 32 << 20
 
@@ -46,8 +47,16 @@ def _positions(header: list[str]) -> list[int]:
     return [last.get(name, -1) for name in REQUIRED_FIELDS]
 
 
-def _scan_body(body: bytes | None, columns: list[list]) -> bool:
-    """Append the records of one body to ``columns``; False when it is not valid UTF-8."""
+def _extra_positions(header: list[str]) -> list[tuple[str, int]]:
+    """Each other header name, in code point order, with its last position."""
+    return sorted((name, i) for name, i in {n: i for i, n in enumerate(header)}.items() if name not in REQUIRED_FIELDS)
+
+
+def _scan_body(body: bytes | None, columns: list[list], extras: list | None = None) -> bool:
+    """Append the records of one body to ``columns``; False when it is not valid UTF-8.
+
+    The values of other columns are appended to ``extras`` where it is given.
+    """
     if body is None:
         return False
     try:
@@ -61,32 +70,37 @@ def _scan_body(body: bytes | None, columns: list[list]) -> bool:
         if not row:
             continue
         if positions is None:
-            positions = _positions(row)
+            positions, others = _positions(row), _extra_positions(row)
             continue
         number += 1
         record_nos.append(number)
         width = len(row)
         for values, position in zip(fields, positions):
             values.append(row[position] if 0 <= position < width else None)
+        if extras is not None:
+            extras.append([(name, row[i] if i < width else None) for name, i in others])
     return True
 
 
-def _records_batch(bodies: list, start: int, stop: int):
+def _records_batch(bodies: list, start: int, stop: int, extra: bool):
     """(utf8_ok, records) Arrow arrays for bodies[start:stop]."""
     columns: list[list] = [[] for _ in range(len(REQUIRED_FIELDS) + 1)]
+    extras = [] if extra else None
     offsets = [0]
     valid = []
     for body in bodies[start:stop]:
-        valid.append(_scan_body(body, columns))
+        valid.append(_scan_body(body, columns, extras))
         offsets.append(len(columns[0]))
-    records = pa.StructArray.from_arrays(
-        [pa.array(columns[0], pa.int64())] + [pa.array(v, pa.string()) for v in columns[1:]],
-        fields=list(_ARROW_RECORD),
-    )
+    arrays = [pa.array(columns[0], pa.int64())] + [pa.array(v, pa.string()) for v in columns[1:]]
+    fields = list(_ARROW_RECORD)
+    if extra:
+        arrays.append(pa.array(extras, _ARROW_EXTRA.type))
+        fields.append(_ARROW_EXTRA)
+    records = pa.StructArray.from_arrays(arrays, fields=fields)
     return pa.array(valid, pa.bool_()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), records)
 
 
-def _scanner(body_col: str, names: list[str]):
+def _scanner(body_col: str, names: list[str], extra: bool):
     def scan(batches):
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
@@ -97,7 +111,7 @@ def _scanner(body_col: str, names: list[str]):
                 while stop < len(bodies) and (stop == start or size < _SLICE_BYTES):
                     size += len(bodies[stop] or b"")
                     stop += 1
-                valid, records = _records_batch(bodies, start, stop)
+                valid, records = _records_batch(bodies, start, stop, extra)
                 part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(n) for n in names] + [valid, records], names=names + ["utf8_ok", "records"]
@@ -107,7 +121,7 @@ def _scanner(body_col: str, names: list[str]):
     return scan
 
 
-def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
+def with_records(files: DataFrame, body_col: str = "body", extra: bool = False) -> DataFrame:
     """Replace the bodies by ``utf8_ok`` and ``records``, keeping the other columns.
 
     ``records`` is ARRAY<STRUCT<record_no, event_id, event_type, event_ts, payload>>: one
@@ -116,13 +130,17 @@ def with_records(files: DataFrame, body_col: str = "body") -> DataFrame:
     fields are ignored; when a header name repeats, its last position wins. A byte-order mark
     stays part of the first header name. A body that is not valid UTF-8 has no records and
     ``utf8_ok`` false.
+
+    With ``extra``, each record also has ``extra_fields``: the values of all other header names,
+    read by the same rules, in code point order of the names.
     """
+    record = T.StructType([*RECORD_TYPE.fields, *([EXTRA_FIELDS] if extra else [])])
     names = [c for c in files.columns if c != body_col]
     schema = T.StructType(
         [files.schema[n] for n in names]
-        + [T.StructField("utf8_ok", T.BooleanType()), T.StructField("records", RECORDS_TYPE)]
+        + [T.StructField("utf8_ok", T.BooleanType()), T.StructField("records", T.ArrayType(record))]
     )
-    return files.mapInArrow(_scanner(body_col, names), schema)
+    return files.mapInArrow(_scanner(body_col, names, extra), schema)
 
 
 def explode_records(files_with_records: DataFrame, keep: list[str]) -> DataFrame:

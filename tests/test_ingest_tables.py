@@ -4,6 +4,8 @@ The Python version reads every body with the csv module, checks timestamps field
 builds the expected bronze rows one file at a time, the way the ingest task is specified.
 """
 
+import csv
+import io
 import datetime
 import re
 
@@ -77,6 +79,24 @@ def test_bronze_append_matches_python(spark, small, expected):
     assert rows_of(ingest.bronze_append(spark, small)) == bronze
 
 
+def test_widened_bronze_keeps_other_columns(spark, data_root):
+    """Each loaded row has its record's other columns; without them it is that of a plain ingest."""
+    tables = f"{data_root}/sf0.1"
+    files = spark.read.parquet(f"{tables}/batch_files.parquet").collect()
+    verdicts, loaded = python_ingest(files)
+    extras = []
+    for f in sorted(files, key=lambda r: (r.arrived_at, r.file_id)):
+        if verdicts[f.file_id][4]:
+            header, *records = [r for r in csv.reader(io.StringIO(bytes(f.body).decode(), newline="")) if r]
+            last = {n: i for i, n in enumerate(header) if n not in ("event_id", "event_type", "event_ts", "payload")}
+            extras += [tuple((n, r[last[n]] if last[n] < len(r) else None) for n in sorted(last)) for r in records]
+    got = ingest.bronze_schema_evolution(spark, tables)
+    assert any(extras) and rows_of(got.where("extra_fields IS NOT NULL")) == sorted(((*r, x) for r, x in zip(loaded, extras, strict=True)), key=repr)
+    stored = spark.read.parquet(f"{tables}/bronze_events.parquet")
+    kept = got.where("extra_fields IS NULL").select(*stored.columns)
+    assert kept.count() == stored.count() and kept.exceptAll(stored).isEmpty()
+
+
 def test_restart_and_stream_end_as_the_batch_ingest(spark, small, expected):
     _, bronze = expected
     assert rows_of(ingest.ingest_restart(spark, small)) == bronze
