@@ -20,15 +20,23 @@ def store_models(spark: SparkSession, bronze: DataFrame | Callable[[], DataFrame
     ``bronze`` may be a function that reads the table. Then runs that load and build at the same
     time all complete: one that meets another's new version builds again from what bronze then holds.
 
-    Returns the stored (silver, gold). Each replacement is committed at once; if building gold
+    Returns (silver, gold): the stored gold and the silver version it was built from, which belong together even if
+    another run has stored newer ones meanwhile. Each replacement is committed at once; if building gold
     fails, the new silver is in place and the previous gold stays readable. Reading the models
     back from storage lets any number of tests share them without rebuilding silver.
     """
     silver = VersionedTable(spark, f"{warehouse}/{SILVER_TABLE}")
     gold = VersionedTable(spark, f"{warehouse}/{GOLD_TABLE}")
     silver.update(lambda: silver_events(bronze() if callable(bronze) else bronze))
-    gold.update(lambda: event_type_metrics(silver.read()))
-    return silver.read(), gold.read()
+    source = None
+
+    def metrics() -> DataFrame:
+        nonlocal source
+        source = silver.read()
+        return event_type_metrics(source)
+
+    version = gold.update(metrics)
+    return source, spark.read.parquet(version)
 
 
 def run_models(spark: SparkSession, bronze: DataFrame | Callable[[], DataFrame], warehouse: str) -> DataFrame:
