@@ -1,9 +1,12 @@
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from helpers import reference_records
 
-from eventstrata.sources.csv_records import scan_csv
+from eventstrata.sinks.raw_zone import _copier
+from eventstrata.sources.csv_records import _scanner, scan_csv
 from eventstrata.operators.validation import rejected_records, validate_files
 
 FILES_SCHEMA = "file_id BIGINT, body BINARY"
@@ -67,3 +70,21 @@ def test_require_valid_raises_for_a_rejected_file(spark):
     require_valid(validate_files(files.where("file_id IN (1, 3, 5)")))
     with pytest.raises(ValueError, match="not accepted"):
         require_valid(validate_files(files))
+
+
+@pytest.mark.parametrize("step", ["scan", "land"])
+def test_memory_does_not_grow_with_the_files_of_a_batch(step, workdir):
+    body = b"event_id,event_type,event_ts,payload,made_up\n" + b"1,click,2026-01-02 03:04:05,{},x\n" * 8000
+
+    def peak(n):
+        batch = pa.record_batch({"file_id": range(n), "raw_object_key": [f"{n}/{i}" for i in range(n)], "body": [body] * n})
+        work = _copier(workdir) if step == "land" else _scanner("body", ["file_id"], extra=True)
+        tracemalloc.start()
+        rows = sum(part.num_rows for part in work([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == n
+        return most
+
+    peak(1)
+    assert peak(32) < 1.5 * peak(8)
