@@ -5,7 +5,8 @@ event_ts, raw_object_key, dag_run_id, event_type and payload, all descending wit
 all values. That is the maximum of a struct of those columns (Spark orders a null field below
 every value), so the winner is found with ``max`` in an aggregation with a partial step: each
 task reduces its rows to one candidate per id before the shuffle. A hot id that holds a large
-share of bronze therefore costs one partial row per task, not one giant group in one task.
+share of bronze therefore costs one partial row per task, not one giant group in one task. Only
+events that may have several rows are aggregated; the others are taken as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.text import normal_event_type
+from eventstrata.operators.repeats import repeated_bitmap, sift
 from eventstrata.schemas import BRONZE_COLUMNS
 
 # Ranking of bronze versions of one event_id, most significant first (all descending).
@@ -27,9 +29,10 @@ def version_struct() -> Column:
 
 def silver_events(bronze: DataFrame) -> DataFrame:
     """One row per exact event_id: the most recently loaded version, all columns unchanged."""
-    winners = bronze.groupBy("event_id").agg(F.max(version_struct()).alias("v"))
-    return winners.select(
-        *[F.col("event_id") if c == "event_id" else F.col("v")[c].alias(c) for c in BRONZE_COLUMNS]
+    repeated, single = sift(bronze, repeated_bitmap(bronze))
+    winners = repeated.groupBy("event_id").agg(F.max(version_struct()).alias("v"))
+    return single.select(*BRONZE_COLUMNS).unionByName(
+        winners.select(*[F.col("event_id") if c == "event_id" else F.col("v")[c].alias(c) for c in BRONZE_COLUMNS])
     )
 
 

@@ -18,37 +18,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.operators.models import event_type_metrics, silver_events, version_struct
+from eventstrata.operators.repeats import event_bitmap, repeated_bitmap, sift
 from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from eventstrata.sinks.tables import BronzeTable, VersionedTable
 
 MOST_FOLDERS = 20
 
 
+def stored_rows(silver: VersionedTable) -> DataFrame:
+    """The rows of all folders, among them older versions of events that were changed since."""
+    return silver.spark.read.schema(BRONZE_SCHEMA).parquet(*silver.folders())
+
+
 def read_silver(silver: VersionedTable) -> DataFrame:
     """The current silver rows, one per event_id."""
-    folders = silver.folders()
-    rows = silver.spark.read.schema(BRONZE_SCHEMA).parquet(*folders)
-    return silver_events(rows) if len(folders) > 1 else rows
+    rows = stored_rows(silver)
+    return silver_events(rows) if len(silver.folders()) > 1 else rows
 
 
 def changes(silver: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Silver rows that new bronze rows add or change, each with the type and time of the row it replaces.
 
-    ``replaces`` is false for an event that is new. Silver is only read for the events in the batch.
+    ``replaces`` is false for an event that is new. ``silver`` may hold several versions of an event.
+    Only rows whose event has others, in silver or in the batch, are brought together.
     """
-    best = silver_events(new_rows)
-    ids = best.select(F.col("event_id").alias("id"))
-    held = silver.join(ids, F.col("event_id").eqNullSafe(F.col("id")), "left_semi").withColumn("held", F.lit(True))
-    both = held.unionByName(best.withColumn("held", F.lit(False)))
+    new = new_rows.select(*BRONZE_COLUMNS).withColumn("held", F.lit(False))
+    held = sift(silver.select(*BRONZE_COLUMNS), event_bitmap(new))[0].withColumn("held", F.lit(True))
+    both = held.unionByName(new)
+    repeated = repeated_bitmap(both)
     version = version_struct()
-    merged = both.groupBy("event_id").agg(F.max(version).alias("v"), F.max(F.when(F.col("held"), version)).alias("old"))
-    changed = merged.where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("v")))
-    return changed.select(
+    merged = sift(both, repeated)[0].groupBy("event_id").agg(F.max(version).alias("v"), F.max(F.when(F.col("held"), version)).alias("old"))
+    changed = merged.where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("v"))).select(
         *[F.col("event_id") if c == "event_id" else F.col("v")[c].alias(c) for c in BRONZE_COLUMNS],
         F.col("old").isNotNull().alias("replaces"),
         F.col("old.event_type").alias("old_event_type"),
         F.col("old.event_ts").alias("old_event_ts"),
     )
+    added = sift(new, repeated)[1].select(
+        *BRONZE_COLUMNS,
+        F.lit(False).alias("replaces"),
+        F.lit(None).cast("string").alias("old_event_type"),
+        F.lit(None).cast("timestamp_ntz").alias("old_event_ts"),
+    )
+    return added.unionByName(changed)
 
 
 def merge_silver(silver: VersionedTable, new_rows: DataFrame) -> DataFrame:
@@ -59,7 +71,7 @@ def merge_silver(silver: VersionedTable, new_rows: DataFrame) -> DataFrame:
     """
     if not silver.exists():
         silver.replace(silver_events(new_rows.limit(0)))
-    folder = silver.extend(changes(read_silver(silver), new_rows))
+    folder = silver.extend(changes(stored_rows(silver), new_rows))
     if len(silver.folders()) > MOST_FOLDERS:
         silver.replace(read_silver(silver))
     return silver.spark.read.parquet(folder)
