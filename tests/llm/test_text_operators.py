@@ -55,6 +55,26 @@ def test_near_duplicates_equal_all_pairs(spark, documents, width, num, den, hubs
     assert {(r.doc_id, r.component_id) for r in got} == set(want.items())
 
 
+@pytest.mark.parametrize("num,den", [(1, 2), (4, 5), (9, 10)])
+def test_linked_sets_share_a_segment(num, den):
+    rng, segments = np.random.default_rng(5), near_duplicates.Segments(num, den)
+    for size in [1, 2, 9, 10, 11, 40, 41, 61, 200, 314, 900] * 4:
+        kept = -(-num * size // den)  # the smallest subset that still links
+        whole = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        spread = np.concatenate([np.sort(whole), np.sort(rng.permutation(whole)[:kept])])
+        keys, owner = segments.keys(np.repeat([0, 1], [size, kept]), spread, np.array([size, kept]))
+        assert set(keys[owner == 0]) & set(keys[owner == 1])
+
+
+def test_frequent_phrases_alone_make_few_candidates(spark):
+    """Made-up texts that share all their sentences with many others, but are not alike as a whole."""
+    rng = np.random.default_rng(6)
+    sentences = [" ".join(f"w{w}" for w in rng.integers(0, 5000, 12)) for _ in range(60)]
+    rows = [(i, " ".join(rng.permutation(sentences)[:20])) for i in range(300)]
+    join = near_duplicates.Join(spark.createDataFrame(rows, "doc_id long, text string"), 3, 9, 10)
+    assert join.candidates(join.postings(join.texts, 16), join.hubs).count() < 60  # of 44,850 pairs, nearly all with a common phrase
+
+
 @pytest.mark.parametrize("steps, hot", [(1, 100_000), (5000, 100_000), (1, 2), (5000, 2)])
 def test_repeated_lines_equal_all_pairs(spark, documents, steps, hot):
     seen, want = [], set()
