@@ -7,6 +7,9 @@ import random
 import zlib
 
 import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from eventstrata.llm import quotations, tokens, vector_search, warc
 
@@ -61,6 +64,26 @@ def test_token_files_hold_the_tokenizers_ids(spark, workdir):
         start += n
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return tokens.WordEncoder(f.read())
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([" ", " ", "  ", "\n", "\t", "\x1c", "\u3000", "\xa0", "a", "The", "it's", "12", ".", "é", "</s>"]), max_size=12).map("".join), max_size=6))
+def test_words_give_the_ids_of_whole_texts(encoder, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert found == [encoder.tokenizer.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_across_lines_are_encoded_many_at_once(encoder, monkeypatch):
+    each, encoded = encoder.tokenizer.each, []
+    monkeypatch.setattr(encoder.tokenizer, "each", lambda texts: each(encoded.extend(texts) or texts))
+    encoder.encode(["Begin" + "".join(f" a{i}.\nB{i}" for i in range(1000))])
+    assert len(encoded) < 20
+
+
 def test_quotes_lead_to_their_originals(spark):
     mail = [
         ("a", 1, "x", "Shall we meet?\n\nBring  the map."),
