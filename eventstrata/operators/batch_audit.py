audited_publish: judge load batches by the events that lack a value

Symptom: Deciding which batches to hold back shuffled the whole bronze table twice, payloads included.
Evidence: Of 452 MB shuffled over 1.9 million bronze rows, 380 MB were two identical aggregations of all rows per batch and event, though only events with a null id, type or time can fail a test.
Fix: Find the events with such a row first, aggregate only their rows, and store that once for both steps that need it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 769 -> 464 s, shuffle 5.16 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 4.94 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 4078 -> 1691 s, shuffle 47.17 -> 5.05 GB, spill 17.68 -> 0.00 GB, read 31.32 -> 29.88 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1074 -> 579 MB; with hot keys, at 1 GB of input CPU 788 -> 522 s, shuffle 5.31 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.12 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstrata.operators.history import BATCH
+from eventstrata.operators.history import BATCH, incomplete_events
 from eventstrata.operators.models import version_struct
 
 # Tests that a silver row without the given value fails.
@@ -26,12 +26,13 @@ def held_back_batches(bronze: DataFrame) -> DataFrame:
     """The batches that must not be published, each with the names of the tests it fails.
 
     Returns (ingested_at, raw_object_key, failed_tests). Null load times and keys count as values
-    of their own that come before all others. Only batches with faults take part in the rounds.
+    of their own that come before all others. Only events that lack a value somewhere are followed, and
+    only batches with faults take part in the rounds.
     """
-    versions = bronze.groupBy(F.struct(*BATCH).alias("batch"), "event_id").agg(F.max(version_struct()).alias("v"))
+    versions = incomplete_events(bronze).groupBy(F.struct(*BATCH).alias("batch"), "event_id").agg(F.max(version_struct()).alias("v")).checkpoint()
     tests = [F.when(F.col("event_id").isNull(), F.array(F.lit("not_null_silver_event_id")))]
     tests += [F.when(F.col("v")[c].isNull(), F.array(*map(F.lit, names))) for c, names in NEEDED.items()]
-    faults = versions.withColumn("tests", F.flatten(F.array_compact(F.array(*tests)))).where(F.size("tests") > 0).checkpoint()
+    faults = versions.withColumn("tests", F.flatten(F.array_compact(F.array(*tests)))).where(F.size("tests") > 0)
 
     others = versions.select(F.col("batch").alias("rival"), "event_id", F.col("v").alias("other"))
     wins = (F.col("rival") < F.col("batch")) & (F.col("other") > F.col("v"))

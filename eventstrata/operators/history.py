@@ -22,11 +22,20 @@ from pyspark.sql import functions as F
 
 from eventstrata.operators.models import version_struct
 from eventstrata.operators.quality import DEFAULT_TESTS
+from eventstrata.operators.repeats import event_bitmap, sift
 from eventstrata.operators.sequence import number_rows, running_sums
 
 BATCH = ["ingested_at", "raw_object_key"]
 
 
+def incomplete_events(bronze: DataFrame) -> DataFrame:
+    """All rows of the events that lack an id, a type or a time in some row, and perhaps of a few others.
+
+    No other event can ever fail a not-null test, so those tests need not follow the rest of bronze.
+    """
+    return sift(bronze, event_bitmap(bronze.where("event_id IS NULL OR event_type IS NULL OR event_ts IS NULL")))[0]
+
+
 def load_batches(bronze: DataFrame) -> DataFrame:
     """Distinct (raw_object_key, ingested_at) with rows, numbered batch_seq in load order."""
     batches = bronze.groupBy(*BATCH).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))

@@ -4,11 +4,15 @@ import os
 
 import pytest
 from helpers import bronze_row, rows_of
+from pyspark.sql import functions as F
 from test_configured_tests import python_silver
+from test_repeats import long_rows, shuffled_so_far
 
 from eventstrata.jobs import models
+from eventstrata.operators.batch_audit import held_back_batches
+from eventstrata.operators.history import incomplete_events
 from eventstrata.plans.publishing import publish_audited, published
-from eventstrata.schemas import BRONZE_COLUMNS
+from eventstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 
 def replayed(rows):
@@ -64,3 +68,25 @@ def test_nothing_is_published_when_every_batch_fails(spark, workdir):
     publish_audited(bronze, workdir)
     silver, gold, held = published(spark, workdir)
     assert (silver.count(), gold.count(), held.count()) == (0, 0, 1)
+
+
+def test_events_are_followed_only_if_a_row_of_theirs_lacks_a_value(spark):
+    """Made-up rows, some of them twice."""
+    at = "2026-01-01 00:00:00"
+    rows = [
+        *[bronze_row("whole", "view", at, None, "a", at)] * 2,
+        *[bronze_row("typeless", t, at, "p", "a", at) for t in ("view", None, None)],
+        *[bronze_row("timeless", "", t, "p", "b", at) for t in (at, None)],
+        *[bronze_row(None, "view", at, "p", "b", at)] * 2,
+        bronze_row("", "view", at, "p", "b", at),
+    ]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    assert rows_of(incomplete_events(bronze)) == sorted(rows[2:9], key=repr)
+    assert incomplete_events(bronze.limit(0)).isEmpty()
+
+
+def test_batches_are_judged_without_moving_events_that_lack_nothing(spark):
+    rows = long_rows(spark, [f"e{i}" for i in range(600)]).withColumn("event_ts", F.when(F.col("event_id") != "e7", F.col("ingested_at")))
+    before = shuffled_so_far(spark)
+    assert [r.failed_tests for r in held_back_batches(rows).collect()] == [["not_null_silver_event_ts"]]
+    assert shuffled_so_far(spark) - before < 600 * 800 / 4  # bytes; the payloads take 800 each, if well compressed

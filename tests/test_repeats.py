@@ -16,14 +16,19 @@ def long_rows(spark, ids, day=1):
     return spark.createDataFrame([bronze_row(i, "a", None, f"{rng.getrandbits(6640):02000d}", "k", f"2026-01-{day:02d} 00:00:00") for i in ids], BRONZE_SCHEMA)
 
 
-def shuffled_bytes(spark, df):
-    """Bytes that computing ``df`` writes to shuffles."""
+def shuffled_so_far(spark):
+    """Bytes that the session has written to shuffles."""
     sc = spark.sparkContext
     doubles, states = sc._gateway.new_array(sc._jvm.double, 0), sc._jvm.java.util.ArrayList()
-    total = lambda: sum(s.shuffleWriteBytes() for s in sc._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sc._jsc.sc().statusStore().stageList(states, False, False, doubles, states)))
-    before = total()
+    stages = sc._jsc.sc().statusStore().stageList(states, False, False, doubles, states)
+    return sum(s.shuffleWriteBytes() for s in sc._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+
+
+def shuffled_bytes(spark, df):
+    """Bytes that computing ``df`` writes to shuffles."""
+    before = shuffled_so_far(spark)
     df.write.format("noop").mode("overwrite").save()
-    return total() - before
+    return shuffled_so_far(spark) - before
 
 
 def test_rows_are_parted_by_whether_their_event_comes_again(spark):
