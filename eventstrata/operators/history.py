dag_run_verdicts: judge runs by the events that lack a value

Symptom: To count the failing rows after each run, every version of every event was shuffled and sorted twice, payloads included.
Evidence: Of 622 MB shuffled over 1.9 million bronze rows and 900 files, 511 MB came from following all events through the runs, though only events with a null id, type or time in some row can fail a test.
Fix: Find those events first with a scan of three narrow columns, and follow only their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 560 s, shuffle 6.45 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.75 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 604 -> 202 MB; at 6 GB of input CPU 3186 -> 1738 s, shuffle 37.76 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 26.84 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 839 -> 579 MB; with hot keys, at 1 GB of input CPU 829 -> 615 s, shuffle 6.31 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.78 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 202 MB.

@@ -105,7 +105,7 @@ def run_verdicts(runs: DataFrame, bronze: DataFrame) -> DataFrame:
     and test_failures adds up the default data tests over the table as that run left it. The tests
     that hold by construction add nothing, as in ``test_history``.
     """
-    deltas = null_changes(winner_changes(bronze, ["run_no"]), ["run_no"])
+    deltas = null_changes(winner_changes(incomplete_events(bronze), ["run_no"]), ["run_no"])
     names = {"d_null_id": "null_id", "d_null_type": "null_type", "d_null_ts": "null_ts"}
     steps = runs.select("run_no", "file_id", "accepted").join(deltas, "run_no", "full").na.fill(0, list(names))
     after = running_sums(steps, ["run_no"], names).where("run_no > 0")
