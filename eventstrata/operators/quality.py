audited_publish: count silver once for its default data tests

Symptom: The eight default tests read the stored silver table four times before a release.
Evidence: Three of these reads only counted rows by event type or by null values; they were 3.8 of the 17.1 million rows that a publish over 1.9 million bronze rows read.
Fix: Count silver once per event type, store these few rows, and let the null, reference and count tests use them. Unique ids still take a read of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 769 -> 464 s, shuffle 5.16 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 4.94 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 4078 -> 1691 s, shuffle 47.17 -> 5.05 GB, spill 17.68 -> 0.00 GB, read 31.32 -> 29.88 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1074 -> 579 MB; with hot keys, at 1 GB of input CPU 788 -> 522 s, shuffle 5.31 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.12 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -7,9 +7,11 @@ references of silver and gold. Tests run as aggregations that Spark evaluates wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventstrata.session import checkpoint_root
+
 # The default suite, in report order.
 DEFAULT_TESTS = [
     "not_null_silver_event_id",
@@ -39,30 +41,32 @@ def unique_failures(table: DataFrame, column: str) -> DataFrame:
     return dupes.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
 
 
-def relationship_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str, rows: Column | None = None) -> DataFrame:
     """Child rows with a non-null ``column`` value that occurs nowhere in the parent column.
 
     The child is first reduced to one count per value (a partial aggregation), so only the
-    distinct values meet the parent in the anti join.
+    distinct values meet the parent in the anti join. If the child holds counts already, ``rows``
+    is how many rows each of its rows stands for.
     """
     per_value = (
         child.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.lit(1) if rows is None else rows).alias("n"))
     )
     parents = parent.select(F.col(parent_column).alias("value")).where(F.col("value").isNotNull()).distinct()
     orphans = per_value.join(parents, ["value"], "left_anti")
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures"))
 
 
-def reconcile_failures(table: DataFrame, column: str, counted: DataFrame) -> DataFrame:
+def reconcile_failures(table: DataFrame, column: str, counted: DataFrame, rows: Column | None = None) -> DataFrame:
     """Absolute difference between the sum of ``column`` and the row count of ``counted``.
 
     Both sides become rows of one union (the column's values, and a 1 per counted row) that a
-    single aggregation reduces, so each table is read once and partially aggregated.
+    single aggregation reduces, so each table is read once and partially aggregated. If ``counted``
+    holds counts already, ``rows`` is how many rows each of its rows stands for.
     """
     values = table.select(F.col(column).cast("bigint").alias("s"), F.lit(0).cast("bigint").alias("c"))
-    ones = counted.select(F.lit(0).cast("bigint").alias("s"), F.lit(1).cast("bigint").alias("c"))
+    ones = counted.select(F.lit(0).cast("bigint").alias("s"), (F.lit(1) if rows is None else rows).cast("bigint").alias("c"))
     total = F.coalesce(F.sum("s"), F.lit(0)) - F.coalesce(F.sum("c"), F.lit(0))
     return values.unionByName(ones).agg(F.abs(total).cast("bigint").alias("failures"))
 
@@ -74,12 +78,20 @@ def _named(name: str, result: DataFrame) -> DataFrame:
 def default_data_tests(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """The eight default tests of silver and gold, one row of (test_name, failures) each.
 
-    The three not-null counts of silver share one aggregation pass.
+    Silver is read once for its counts per event type, which are stored as they are far smaller and
+    serve all tests of silver but the one for unique ids.
     """
-    nulls = silver.agg(
-        F.count_if(F.col("event_id").isNull()).cast("bigint").alias("not_null_silver_event_id"),
-        F.count_if(F.col("event_type").isNull()).cast("bigint").alias("not_null_silver_event_type"),
-        F.count_if(F.col("event_ts").isNull()).cast("bigint").alias("not_null_silver_event_ts"),
+    checkpoint_root(silver.sparkSession)
+    types = silver.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("event_id").isNull()).alias("null_ids"),
+        F.count_if(F.col("event_ts").isNull()).alias("null_times"),
+    ).checkpoint()
+    total = lambda counts: F.coalesce(F.sum(counts), F.lit(0)).cast("bigint")
+    nulls = types.agg(
+        total(F.col("null_ids")).alias("not_null_silver_event_id"),
+        total(F.when(F.col("event_type").isNull(), F.col("n"))).alias("not_null_silver_event_type"),
+        total(F.col("null_times")).alias("not_null_silver_event_ts"),
     )
     silver_nulls = nulls.select(
         F.inline(
@@ -98,9 +110,9 @@ def default_data_tests(silver: DataFrame, gold: DataFrame) -> DataFrame:
         _named("unique_gold_event_type", unique_failures(gold, "event_type")),
         _named(
             "relationships_silver_event_type",
-            relationship_failures(silver, "event_type", gold, "event_type"),
+            relationship_failures(types, "event_type", gold, "event_type", F.col("n")),
         ),
-        _named("reconcile_gold_event_count", reconcile_failures(gold, "event_count", silver)),
+        _named("reconcile_gold_event_count", reconcile_failures(gold, "event_count", types, F.col("n"))),
     ]
     report = parts[0]
     for part in parts[1:]:

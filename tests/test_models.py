@@ -2,6 +2,7 @@ from helpers import bronze_row, rows_of
 from pyspark.sql import functions as F
 
 from eventstrata.operators import models as m
+from eventstrata.operators.quality import default_data_tests
 from eventstrata.plans.upkeep import apply_to_gold, changes
 from eventstrata.schemas import BRONZE_SCHEMA
 
@@ -103,3 +104,29 @@ def test_failed_test_stops_the_run_and_keeps_the_tables(spark, workdir):
     silver, gold = stored_models(spark, f"{workdir}/warehouse/prod")
     assert sorted(r.event_id for r in silver.collect()) == ["1", "2"]
     assert gold.count() == 2
+
+
+def test_default_tests_count_failing_rows_and_read_silver_twice(spark, workdir):
+    """Made-up tables that break every test."""
+    at = "2026-01-01 00:00:00"
+    silver = [("e1", "a", at), ("e1", "a", at), ("e2", "orphan", None), ("e3", "orphan", None), (None, "a", at), (None, None, None), ("e4", None, at)]
+    gold = [("a", 3), ("a", 1), (None, 2), (None, None)]
+    for name, rows, schema in (("silver", silver, "event_id string, event_type string, event_ts string"), ("gold", gold, "event_type string, event_count bigint")):
+        for part, kept in (("full", rows), ("empty", [])):
+            spark.createDataFrame(kept, schema).write.parquet(f"{workdir}/{name}-{part}")
+    read = lambda part: [spark.read.parquet(f"{workdir}/{name}-{part}") for name in ("silver", "gold")]
+    report = default_data_tests(*read("full"))
+    want = {
+        "not_null_silver_event_id": 2,
+        "not_null_silver_event_type": 2,
+        "not_null_silver_event_ts": 3,
+        "not_null_gold_event_type": 2,
+        "unique_silver_event_id": 1,
+        "unique_gold_event_type": 1,
+        "relationships_silver_event_type": 2,
+        "reconcile_gold_event_count": 1,
+    }
+    assert {r.test_name: r.failures for r in report.collect()} == want
+    assert {r.test_name: r.failures for r in default_data_tests(*read("empty")).collect()} == dict.fromkeys(want, 0)
+    scans = report._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("event_id#")
+    assert scans == 1  # besides the one for the stored counts
